@@ -102,3 +102,75 @@ SELECT Property_Area, COUNT(*) AS applications,
        COUNT(*) FILTER (WHERE Fraud_Flag = 'Fraud') / COUNT(*) AS fraud_share
 FROM f GROUP BY Property_Area
 """
+
+
+def message_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Messages counted by parse outcome: not JSON, no loan id, or key spelling.
+
+    Key presence comes from a second parse of the body as a string map, which
+    keeps keys whose value is null; the outcome itself needs no driver step.
+    """
+    from pyspark.sql import types as T
+
+    from lendcraft import schemas
+    from lendcraft.functions import wire
+
+    body = wire.decode_body(F.col("body"))
+    parsed = wire.parse_raw(body)
+    keys = F.map_keys(F.from_json(body, T.MapType(T.StringType(), T.StringType())))
+    consumer = F.arrays_overlap(keys, F.array(*[F.lit(k) for k in schemas.CONSUMER_KEYS]))
+    producer = F.arrays_overlap(keys, F.array(*[F.lit(k) for k in schemas.PRODUCER_KEYS]))
+    loan_id = F.coalesce(parsed["Loan_ID"], parsed["LoanID"])
+    outcome = (
+        F.when(~wire.is_json_object(parsed), "not_json")
+        .when(loan_id.isNull(), "no_loan_id")
+        .when(F.coalesce(consumer, F.lit(False)) & F.coalesce(producer, F.lit(False)), "mixed")
+        .when(F.coalesce(consumer, F.lit(False)), "consumer")
+        .otherwise("producer")
+    )
+    messages = tables.read_table(spark, root, "application_messages")
+    return messages.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+# Producer key of each loan column, in message order.
+PRODUCER_FIELDS = [
+    ("LoanID", "Loan_ID"),
+    ("ApplicantIncome", "Applicant_Income"),
+    ("LoanAmount", "Loan_Amount"),
+    ("CIBILScore", "CIBIL_Score"),
+    ("DebtToIncomeRatio", "Debt_to_Income_Ratio"),
+    ("EmploymentYears", "Employment_Length_Years"),
+    ("PreviousLoans", "Number_of_Previous_Loans"),
+    ("DefaultHistory", "Default_History_Count"),
+    ("PropertyArea", "Property_Area"),
+]
+
+
+def encode_application_events(loans: DataFrame) -> DataFrame:
+    """One JSON message per loan row with the producer's keys.
+
+    Numbers are JSON numbers; a NULL or NaN value leaves its key out, as
+    ``to_json`` drops NULL fields. A distributed replacement for replaying a
+    file row by row from one machine.
+    """
+    fields = []
+    for key, column in PRODUCER_FIELDS:
+        c = F.col(column)
+        if column == "Debt_to_Income_Ratio":
+            c = F.when(~F.isnan(c), c)
+        fields.append(c.alias(key))
+    return loans.select("Application_Key", F.to_json(F.struct(*fields)).alias("body"))
+
+
+def application_event_encoding(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Encode every distinct application and write the bodies as replayable text files."""
+    loans = tables.read_distinct(spark, root, "loan_applications")
+    events = encode_application_events(loans)
+    folder = publish.output_folder(spark, "application_event_encoding", out)
+    events.select("body").write.mode("overwrite").text(f"{folder}/application_events")
+    return events
+
+
+def read_replayed_events(spark: SparkSession, path: str) -> DataFrame:
+    """The replay files as a message stream with a binary ``body``."""
+    return spark.readStream.text(path).select(F.col("value").cast("binary").alias("body"))
