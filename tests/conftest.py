@@ -18,6 +18,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
@@ -39,6 +40,5 @@ def root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
