@@ -3,7 +3,8 @@
 - ``heavy_hitters``: keys holding at least a given share of rows. Counts are
   combined map-side, so a dominant key is reduced to one row per partition
   before the shuffle; the total is one scalar.
-- ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``) per group.
+- ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``) per group;
+  ``distinct_per_group`` is the exact two-shuffle count.
 - ``approx_quantiles``: Greenwald-Khanna (``percentile_approx``) per group.
 - ``bernoulli_sample``: each row kept independently with a probability, by a
   seeded hash of its key, so the sample never depends on partitioning.
@@ -26,6 +27,12 @@ def approx_distinct(df: DataFrame, group: list, column: str, rsd: float = 0.01,
     return df.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias(out))
 
 
+def distinct_per_group(df: DataFrame, group: list, column: str, out: str = "distinct") -> DataFrame:
+    """Exact distinct non-NULL values per group, by deduplicating pairs first."""
+    pairs = df.where(F.col(column).isNotNull()).select(*group, column).distinct()
+    return pairs.groupBy(*group).agg(F.count(F.lit(1)).alias(out))
+
+
 def approx_quantiles(
     df: DataFrame, group: list[str], column: str, quantiles: dict[str, float], accuracy: int = 10_000
 ) -> DataFrame:

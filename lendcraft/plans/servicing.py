@@ -137,10 +137,17 @@ def heavy_hitter_borrowers(spark: SparkSession, root: str, min_share: float = 0.
 
 
 def approx_distinct_borrowers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct borrowers per UTC day of arrival.
+
+    The count is exact: (day, borrower) pairs are deduplicated map-side and
+    then counted per day, two shuffles of at most one row per pair. A
+    HyperLogLog sketch (``sketches.approx_distinct``) needs no pair shuffle but
+    can miss by one on a small day, which is more than 5% of a dozen.
+    """
     rows = tables.read_table(spark, root, "servicing_events").select(
         timeutil.utc_date(F.col("received_at")).alias("day"), "Borrower_ID"
     )
-    return sketches.approx_distinct(rows, ["day"], "Borrower_ID", rsd=0.01, out="active_borrowers")
+    return sketches.distinct_per_group(rows, ["day"], "Borrower_ID", out="active_borrowers")
 
 
 def repayment_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
