@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lendcraft.functions import numeric, timeutil
 
 FEATURE_COLUMNS = ["payments", "missed_payments", "total_paid"]
+# Repayment columns the per-loan history reads.
+HISTORY_COLUMNS = ["Application_Key", "status", "amount_paid"]
 
 
 def is_missed(status: Column) -> Column:

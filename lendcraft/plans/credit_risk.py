@@ -18,11 +18,13 @@ from lendcraft.operators import repayment, risk
 from lendcraft.sources import jdbc, publish, tables
 
 MODEL_ID = "risk_lr_refit"
+# Loan columns the risk jobs read.
+MODEL_COLUMNS = ["Application_Key", "Borrower_ID", "Loan_ID", *schemas.FEATURES, "Loan_Status"]
 
 
 def loans(spark: SparkSession, root: str) -> DataFrame:
     """The processed loan table, read with its explicit schema, repeats dropped."""
-    return tables.read_distinct(spark, root, "loan_applications")
+    return tables.read_distinct(spark, root, "loan_applications", MODEL_COLUMNS)
 
 
 def training_split(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +113,7 @@ def risk_model_with_repayment_features(spark: SparkSession, root: str) -> DataFr
     """Refit with payments, missed payments and total paid added, and score the test rows."""
     book = loans(spark, root)
     history = repayment.repayment_features(
-        book.select("Application_Key"), tables.read_distinct(spark, root, "repayments")
+        book.select("Application_Key"), tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS)
     )
     rows = risk.model_rows(book).join(history, "Application_Key", "left").fillna(
         0, subset=repayment.FEATURE_COLUMNS

@@ -24,7 +24,7 @@ def fraud_features(loans: DataFrame, rules: fraud.FraudRules = fraud.DEFAULT_RUL
 
 def curated_fraud_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the curated ``fraud_features`` table, replacing the previous version."""
-    loans = tables.read_distinct(spark, root, "loan_applications")
+    loans = tables.read_distinct(spark, root, "loan_applications", FRAUD_COLUMNS[:6])
     rows = fraud_features(loans).select(*FRAUD_COLUMNS)
     folder = publish.output_folder(spark, "curated_fraud_features", out)
     return publish.publish_parquet(rows, f"{folder}/fraud_features")
@@ -77,7 +77,7 @@ def top_fraud_alerts(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def fraud_rate_by_property_area(spark: SparkSession, root: str) -> DataFrame:
     """Screened and fraud shares of the identified loan book per property area."""
-    loans = tables.read_distinct(spark, root, "loan_applications")
+    loans = tables.read_distinct(spark, root, "loan_applications", FRAUD_COLUMNS[:6] + ["Property_Area"])
     flagged = fraud_features(loans)
     return flagged.groupBy("Property_Area").agg(
         F.count(F.lit(1)).alias("applications"),

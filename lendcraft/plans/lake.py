@@ -72,7 +72,7 @@ def loan_features(loans: DataFrame) -> DataFrame:
 
 def curated_loan_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish ``loan_features``: complete applications, eleven features and the label."""
-    rows = loan_features(tables.read_distinct(spark, root, "loan_applications"))
+    rows = loan_features(tables.read_distinct(spark, root, "loan_applications", schemas.FEATURES + ["Loan_Status"]))
     folder = publish.output_folder(spark, "curated_loan_features", out)
     return publish.publish_parquet(rows, f"{folder}/loan_features")
 
@@ -95,7 +95,7 @@ WHERE Applicant_Income IS NOT NULL AND Coapplicant_Income IS NOT NULL AND Loan_A
 def curated_repayment_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish per-application repayment features next to ``loan_features``."""
     keys = tables.read_table(spark, root, "loan_applications").select("Application_Key")
-    rows = repayment.repayment_features(keys, tables.read_distinct(spark, root, "repayments"))
+    rows = repayment.repayment_features(keys, tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
     folder = publish.output_folder(spark, "repayment_features", out)
     return publish.publish_parquet(rows, f"{folder}/repayment_features")
 
@@ -132,7 +132,7 @@ def upsert_processed_loans(spark: SparkSession, batch: DataFrame, table: str, ve
 def processed_zone_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = publish.output_folder(spark, "processed_zone_upsert", out)
     table = f"{folder}/current_loans"
-    upsert_processed_loans(spark, tables.read_distinct(spark, root, "loan_applications"), table)
+    upsert_processed_loans(spark, tables.read_distinct(spark, root, "loan_applications", CURRENT_LOAN_COLUMNS), table)
     return merge.read_current(spark, table).select(*CURRENT_LOAN_COLUMNS)
 
 

@@ -21,14 +21,15 @@ from lendcraft.sources import tables
 APPROVED, REJECTED = "Approved", "Rejected"
 
 
-def _loans(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_distinct(spark, root, "loan_applications")
+def _loans(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct applications with the key and ``columns`` only."""
+    return tables.read_distinct(spark, root, "loan_applications", list(columns))
 
 
 def approval_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Applications, approval rate and mean amount by area and purpose, with
     per-area subtotals (level 1) and a grand total (level 3)."""
-    agg = _loans(spark, root).rollup("Property_Area", "Purpose_of_Loan").agg(
+    agg = _loans(spark, root, "Property_Area", "Purpose_of_Loan", "Loan_Status", "Loan_Amount").rollup("Property_Area", "Purpose_of_Loan").agg(
         F.grouping_id().cast("int").alias("level"),
         F.count(F.lit(1)).alias("applications"),
         F.count_if(F.col("Loan_Status") == APPROVED).alias("_approved"),
@@ -55,7 +56,7 @@ GROUP BY ROLLUP (Property_Area, Purpose_of_Loan)
 
 def monthly_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     approved = F.col("Loan_Status") == APPROVED
-    return _loans(spark, root).groupBy(timeutil.utc_month(F.col("Submitted_At")).alias("month")).agg(
+    return _loans(spark, root, "Submitted_At", "Loan_ID", "Loan_Status", "Loan_Amount").groupBy(timeutil.utc_month(F.col("Submitted_At")).alias("month")).agg(
         F.count(F.lit(1)).alias("applications"),
         F.count_distinct(F.when(F.col("Loan_ID") != "", F.col("Loan_ID"))).alias("distinct_loans"),
         F.count_if(approved).alias("approved"),
@@ -92,7 +93,7 @@ def score_band(score):
 
 def approval_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
     decided = F.col("Loan_Status").isin(APPROVED, REJECTED)
-    agg = _loans(spark, root).groupBy(score_band(F.col("CIBIL_Score")).alias("band_low")).agg(
+    agg = _loans(spark, root, "CIBIL_Score", "Loan_Status").groupBy(score_band(F.col("CIBIL_Score")).alias("band_low")).agg(
         F.count(F.lit(1)).alias("applications"),
         F.count_if(decided).alias("decided"),
         F.count_if(F.col("Loan_Status") == REJECTED).alias("_rejected"),
@@ -130,7 +131,7 @@ def score_population_stability(spark: SparkSession, root: str, expected_year: in
         band = F.when(cond, low) if band is None else band.when(cond, low)
     year = timeutil.utc_year(F.col("Submitted_At"))
     counts = (
-        _loans(spark, root)
+        _loans(spark, root, "CIBIL_Score", "Submitted_At")
         .where((score >= 300) & (score <= 900) & year.isin(expected_year, actual_year))
         .groupBy(band.alias("band_low"))
         .agg(F.count_if(year == expected_year).alias("_e"), F.count_if(year == actual_year).alias("_a"))
@@ -152,7 +153,7 @@ def score_population_stability(spark: SparkSession, root: str, expected_year: in
 
 def borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Approved amount per borrower and its share of the whole approved book."""
-    approved = _loans(spark, root).where((F.col("Loan_Status") == APPROVED) & F.col("Loan_Amount").isNotNull())
+    approved = _loans(spark, root, "Borrower_ID", "Loan_Status", "Loan_Amount").where((F.col("Loan_Status") == APPROVED) & F.col("Loan_Amount").isNotNull())
     per_borrower = approved.groupBy("Borrower_ID").agg(
         F.count(F.lit(1)).alias("approved_loans"),
         F.sum(F.col("Loan_Amount").cast("long")).alias("approved_amount"),
@@ -187,7 +188,7 @@ def borrower_profile_360(spark: SparkSession, root: str) -> DataFrame:
     apps = sentiment_jobs.labelled_applications(spark, root).select(
         "Application_Key", "Borrower_ID", "Loan_Status", "Predicted_Sentiment"
     )
-    pay = repayment.history_per_loan(tables.read_distinct(spark, root, "repayments"))
+    pay = repayment.history_per_loan(tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
     per_app = apps.join(pay, "Application_Key", "left")
     app_side = per_app.groupBy("Borrower_ID").agg(
         F.count(F.lit(1)).alias("applications"),
@@ -196,7 +197,7 @@ def borrower_profile_360(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.coalesce(F.col("missed_payments"), F.lit(0))).cast("long").alias("missed"),
         F.count_if(F.col("Predicted_Sentiment") == text.NEGATIVE).alias("negative_feedback"),
     )
-    events = tables.read_distinct(spark, root, "servicing_events")
+    events = tables.read_distinct(spark, root, "servicing_events", ["Borrower_ID", "event_type"])
     interactions = events.where(kinds.event_kind(F.col("event_type")) == "interaction").groupBy(
         "Borrower_ID"
     ).agg(F.count(F.lit(1)).alias("interactions"))
@@ -213,7 +214,7 @@ def borrower_profile_360(spark: SparkSession, root: str) -> DataFrame:
 def loan_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Loan numbers held by two or more distinct submissions."""
     return (
-        _loans(spark, root)
+        _loans(spark, root, "Loan_ID", "Borrower_ID", "Submitted_At")
         .where(F.col("Loan_ID").isNotNull())
         .groupBy("Loan_ID")
         .agg(
@@ -241,12 +242,12 @@ def loan_data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_zscore(spark: SparkSession, root: str) -> DataFrame:
-    loans = _loans(spark, root)
+    loans = _loans(spark, root, *schemas.FEATURES)
     return normalize.zscore(loans, schemas.FEATURES, keys=["Application_Key"])
 
 
 def feature_minmax(spark: SparkSession, root: str) -> DataFrame:
-    loans = _loans(spark, root)
+    loans = _loans(spark, root, *schemas.FEATURES)
     return normalize.minmax(loans, schemas.FEATURES, keys=["Application_Key"])
 
 
@@ -273,7 +274,7 @@ FEATURE_MINMAX_SQL = _scaled_sql("minmax")
 
 
 def approx_amount_quantiles_by_purpose(spark: SparkSession, root: str) -> DataFrame:
-    loans = _loans(spark, root).where(F.col("Loan_Amount").isNotNull())
+    loans = _loans(spark, root, "Purpose_of_Loan", "Loan_Amount").where(F.col("Loan_Amount").isNotNull())
     return sketches.approx_quantiles(loans, ["Purpose_of_Loan"], "Loan_Amount",
                                      {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
@@ -285,7 +286,7 @@ def stratified_review_sample(spark: SparkSession, root: str, fraction: float = 0
     every stratum is sampled at that rate; the choice is a seeded hash of the
     key, so the same seed gives the same sample on any layout.
     """
-    sample = sketches.bernoulli_sample(_loans(spark, root), "Application_Key", fraction, seed)
+    sample = sketches.bernoulli_sample(_loans(spark, root, "Loan_Status"), "Application_Key", fraction, seed)
     return sample.select("Application_Key", "Loan_Status")
 
 
@@ -295,7 +296,7 @@ def income_outliers_by_purpose(spark: SparkSession, root: str, threshold: float
 
     Group statistics are one small row per purpose, joined back null-safely.
     """
-    loans = _loans(spark, root).where(F.col("Applicant_Income").isNotNull()).select(
+    loans = _loans(spark, root, "Purpose_of_Loan", "Applicant_Income").where(F.col("Applicant_Income").isNotNull()).select(
         "Application_Key", "Purpose_of_Loan", "Applicant_Income"
     )
     stats = loans.groupBy(F.col("Purpose_of_Loan").alias("_purpose")).agg(
@@ -320,7 +321,7 @@ WHERE sd > 0 AND ABS((Applicant_Income - m) / sd) > 3
 
 def application_velocity(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Applications per borrower in the ``days`` up to each application, ``(t - days, t]``."""
-    loans = _loans(spark, root).select("Application_Key", "Borrower_ID", "Submitted_At")
+    loans = _loans(spark, root, "Borrower_ID", "Submitted_At")
     counted = windows.rolling_count(loans, "Borrower_ID", "Submitted_At", days * MICROS_PER_DAY - 1,
                                     out="apps_30d")
     return counted.select("Application_Key", "Borrower_ID", "Submitted_At", "apps_30d")
@@ -337,11 +338,13 @@ FROM a
 
 def repayment_features(spark: SparkSession, root: str) -> DataFrame:
     keys = tables.read_table(spark, root, "loan_applications").select("Application_Key")
-    return repayment.repayment_features(keys, tables.read_distinct(spark, root, "repayments"))
+    return repayment.repayment_features(keys, tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
 
 
 def delinquency_buckets(spark: SparkSession, root: str, as_of: str = "2024-06-30") -> DataFrame:
-    return repayment.delinquency(tables.read_distinct(spark, root, "repayments"), as_of)
+    return repayment.delinquency(
+        tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at", "amount_due"]), as_of
+    )
 
 
 DELINQUENCY_BUCKETS_SQL = """
@@ -360,7 +363,10 @@ FROM d GROUP BY 1
 
 
 def vintage_missed_curve(spark: SparkSession, root: str) -> DataFrame:
-    return repayment.vintage_curve(tables.read_distinct(spark, root, "repayments"), _loans(spark, root))
+    return repayment.vintage_curve(
+        tables.read_distinct(spark, root, "repayments", ["Application_Key", "installment_no", "status"]),
+        _loans(spark, root, "Submitted_At"),
+    )
 
 
 VINTAGE_MISSED_CURVE_SQL = """

@@ -163,7 +163,7 @@ def repayment_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         payload.integer_field(col, "installment_no", "bigint").alias("installment_no"),
         payload.integer_field(col, "amount", "bigint").alias("amount"),
     )
-    ledger = tables.read_distinct(spark, root, "repayments").groupBy(
+    ledger = tables.read_distinct(spark, root, "repayments", ["Application_Key", "installment_no", "amount_paid"]).groupBy(
         "Application_Key", F.col("installment_no").cast("long").alias("installment_no")
     ).agg(F.collect_set(F.col("amount_paid").cast("long")).alias("_paid"), F.lit(True).alias("_known"))
     joined = updates.join(ledger, ["Application_Key", "installment_no"], "left")

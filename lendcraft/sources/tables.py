@@ -23,18 +23,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
+def distinct_rows(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
     """Drop exact repeats of a table's rows.
 
-    Rows equal in a table's identifying columns are copies, so the repeat check
-    shuffles on those few columns instead of the whole row.
+    Rows equal in a table's identifying columns are copies. With ``columns``,
+    only the key and those columns are read and deduplicated with ``distinct``,
+    which plans as a hash aggregation over just those columns; without them
+    the repeat check keys on the identifying columns and keeps every column.
     """
     keys = schemas.ROW_KEYS.get(name)
+    if columns is not None:
+        wanted = list(dict.fromkeys((keys or []) + list(columns)))
+        return df.select(*wanted).distinct()
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
 
 
-def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return distinct_rows(read_table(spark, root, name), name)
+def read_distinct(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Table ``name`` with exact repeats dropped; ``columns`` limits what is read."""
+    return distinct_rows(read_table(spark, root, name), name, columns)
 
 
 def read_stream(

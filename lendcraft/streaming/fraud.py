@@ -154,7 +154,7 @@ def anomaly_columns(stats: dict[str, tuple], threshold: float = 3.0) -> list:
 
 def start_anomaly_scores(spark: SparkSession, root: str, sink: str, checkpoint: str,
                          threshold: float = 3.0, available_now: bool = True):
-    stats = history_statistics(tables.read_distinct(spark, root, "loan_applications"))
+    stats = history_statistics(tables.read_distinct(spark, root, "loan_applications", ANOMALY_FIELDS))
     alerts = alert_stream(spark, root)
     scored = alerts.select("Loan_ID", *ANOMALY_FIELDS, *anomaly_columns(stats, threshold))
     return runner.append_parquet(scored, sink, checkpoint, available_now=available_now)
