@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendcraft.functions import kinds, payload, text, timeutil
 from lendcraft.functions.timeutil import MICROS_PER_SECOND
-from lendcraft.operators import sketches, windows
+from lendcraft.operators import sentiment, sketches, windows
 from lendcraft.sources import publish, tables
 from lendcraft.streaming import servicing as streams
 
@@ -72,8 +72,8 @@ FROM n GROUP BY Borrower_ID, sid
 """
 
 
-def lexicon(spark: SparkSession, root: str) -> text.Lexicon:
-    return text.Lexicon.from_table(tables.read_table(spark, root, "sentiment_lexicon"))
+def lexicon(spark: SparkSession, root: str) -> "text.Lexicon | sentiment.LexiconTable":
+    return sentiment.load_lexicon(tables.read_table(spark, root, "sentiment_lexicon"))
 
 
 def labelled_interactions(spark: SparkSession, root: str) -> DataFrame:

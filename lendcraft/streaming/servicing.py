@@ -7,7 +7,9 @@ Every job keeps a checkpoint:
   ``kind=<kind>`` with Spark's exactly-once file sink, so downstream jobs prune
   to the one kind they read.
 - ``interaction_sentiment_stream`` labels interaction texts as they arrive, with
-  the lexicon inlined into the plan.
+  the lexicon inlined into the plan; a lexicon too large to inline is joined
+  with each micro-batch, whose labelled rows overwrite that batch's own folder,
+  so a retried batch is written once.
 - ``orphan_application_events`` anti-joins application events with the loan
   table (a stream-static join, re-planned per micro-batch).
 - ``servicing_events_hourly`` and ``borrower_activity_counts`` drop repeated
@@ -46,27 +48,46 @@ def servicing_event_routing(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(sink).select(*EVENT_COLUMNS)
 
 
-def interaction_rows(events: DataFrame, lexicon: text.Lexicon, extra: list[str] | None = None) -> DataFrame:
-    """Interaction events with topic, text (and ``extra`` payload fields) and their label."""
+def interaction_texts(events: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Interaction events with topic, text and ``extra`` payload fields."""
     parsed = payload.parse_text_fields(F.col("payload"))
     fields = ["topic", "text"] + list(extra or [])
-    rows = events.where(F.col("kind") == "interaction").select(
+    return events.where(F.col("kind") == "interaction").select(
         "event_id", "Borrower_ID", "event_time", *[payload.text_field(parsed, f).alias(f) for f in fields]
     )
-    return sentiment.label_feedback(rows, lexicon, text_col="text")
 
 
-def interaction_sentiment_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def interaction_rows(
+    events: DataFrame, lexicon: "text.Lexicon | sentiment.LexiconTable", extra: list[str] | None = None
+) -> DataFrame:
+    """Interaction events with topic, text (and ``extra`` payload fields) and their label."""
+    return sentiment.label_feedback(interaction_texts(events, extra), lexicon, text_col="text")
+
+
+INTERACTION_SENTIMENT_COLUMNS = ["event_id", "Borrower_ID", "topic", "Predicted_Sentiment"]
+
+
+def interaction_sentiment_stream(
+    spark: SparkSession, root: str, out: str | None = None, max_inline_terms: int = text.MAX_LEXICON_TERMS
+) -> DataFrame:
     folder = publish.output_folder(spark, "interaction_sentiment_stream", out)
-    sink = f"{folder}/interaction_sentiment"
-    lexicon = text.Lexicon.from_table(tables.read_table(spark, root, "sentiment_lexicon"))
-    labelled = interaction_rows(event_stream(spark, root), lexicon).select(
-        "event_id", "Borrower_ID", "topic", "Predicted_Sentiment"
-    )
-    runner.finish(runner.append_parquet(labelled, sink, f"{folder}/_checkpoint"))
-    return spark.read.schema(
-        "event_id BIGINT, Borrower_ID BIGINT, topic STRING, Predicted_Sentiment STRING"
-    ).parquet(sink)
+    schema = "event_id BIGINT, Borrower_ID BIGINT, topic STRING, Predicted_Sentiment STRING"
+    lexicon = sentiment.load_lexicon(tables.read_table(spark, root, "sentiment_lexicon"), max_inline_terms)
+    if isinstance(lexicon, text.Lexicon):
+        sink = f"{folder}/interaction_sentiment"
+        labelled = interaction_rows(event_stream(spark, root), lexicon).select(*INTERACTION_SENTIMENT_COLUMNS)
+        runner.finish(runner.append_parquet(labelled, sink, f"{folder}/_checkpoint"))
+        return spark.read.schema(schema).parquet(sink)
+
+    sink = f"{folder}/interaction_sentiment_batches"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        labelled = sentiment.label_feedback(batch, lexicon, text_col="text").select(*INTERACTION_SENTIMENT_COLUMNS)
+        labelled.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    texts = interaction_texts(event_stream(spark, root))
+    runner.finish(runner.for_each_batch(texts, write_batch, f"{folder}/_checkpoint_batches"))
+    return spark.read.schema(schema).parquet(sink).select(*INTERACTION_SENTIMENT_COLUMNS)
 
 
 def orphan_application_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

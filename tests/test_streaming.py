@@ -95,3 +95,12 @@ def test_hourly_counts_equal_batch(spark, root):
     expected = ev.groupBy(timeutil.utc_hour(F.col("event_time")).alias("hour_start"),
                           kinds.event_kind(F.col("event_type")).alias("kind")).count()
     assert _bag(got) == _bag(expected)
+
+
+def test_interaction_stream_with_joined_lexicon_equals_inline(spark, root):
+    inline = servicing_streams.interaction_sentiment_stream(spark, root, out=_scratch())
+    out = _scratch()
+    joined = servicing_streams.interaction_sentiment_stream(spark, root, out=out, max_inline_terms=0)
+    again = servicing_streams.interaction_sentiment_stream(spark, root, out=out, max_inline_terms=0)
+    assert inline.count() > 0
+    assert _bag(joined) == _bag(inline) == _bag(again)
