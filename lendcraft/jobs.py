@@ -54,6 +54,9 @@ BATCH_JOBS = {
     "application_velocity": reports.application_velocity,
     "delinquency_buckets": reports.delinquency_buckets,
     "vintage_missed_curve": reports.vintage_missed_curve,
+    "repayment_roll_rates": reports.repayment_roll_rates,
+    "borrower_segment_drift": reports.borrower_segment_drift,
+    "score_drift_by_channel": credit_risk.score_drift_by_channel,
     "late_event_report": servicing.late_event_report,
     "interaction_sessions": servicing.interaction_sessions,
     "repeat_complainers": servicing.repeat_complainers,

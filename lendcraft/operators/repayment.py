@@ -7,7 +7,9 @@ never fans out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcraft.functions import numeric, timeutil
@@ -90,3 +92,87 @@ def vintage_curve(repayments: DataFrame, loans: DataFrame) -> DataFrame:
     return joined.groupBy("vintage_month", "installment_no").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("missed").cast("long").alias("missed")
     ).withColumn("missed_share", F.col("missed") / F.col("loans"))
+
+
+CLOSED = "closed"
+
+
+def month_index(d: Column) -> Column:
+    """Months since year 0 of a date: consecutive months differ by one."""
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def month_end(index: Column) -> Column:
+    """Last day of the month numbered ``index`` by ``month_index``."""
+    return F.last_day(F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)))
+
+
+def horizon_month(repayments: DataFrame) -> int | None:
+    """``month_index`` of the last month-end on or before the latest due date."""
+    latest = repayments.agg(F.max("due_date")).first()[0]
+    if latest is None:
+        return None
+    index = latest.year * 12 + latest.month - 1
+    is_month_end = (latest + datetime.timedelta(days=1)).month != latest.month
+    return index if is_month_end else index - 1
+
+
+def roll_rates(repayments: DataFrame, horizon: int) -> DataFrame:
+    """Loans moving between delinquency buckets from one month-end to the next.
+
+    At each month-end ``D`` a loan is on the book from the month of its first
+    due installment through the month of its last due installment, and for as
+    long after that as an installment stays unpaid. Its bucket is that of
+    ``delinquency`` as of ``D``: installments due on or before ``D`` that were
+    not paid by the end of ``D`` are unpaid, and days past due count from the
+    oldest of them. A loan that leaves the book moves to ``closed``.
+
+    Each installment is expanded only over the month-ends at which it is
+    unpaid, and each loan over the month-ends it is on the book, so the
+    fan-out is bounded by the months in the data, not by any group's size. The
+    transitions come from ``lead`` over a loan's month-ends, at most one row
+    per month.
+    """
+    due_month = month_index(F.col("due_date"))
+    paid_day = timeutil.utc_date(F.col("paid_at"))
+    last_unpaid = F.least(
+        F.lit(horizon), F.when(F.col("paid_at").isNull(), F.lit(horizon)).otherwise(month_index(paid_day) - 1)
+    )
+    rows = repayments.where(due_month <= horizon).select(
+        "Application_Key", "due_date", due_month.alias("_due_m"), last_unpaid.alias("_unpaid_to")
+    )
+    unpaid = (
+        rows.where(F.col("_unpaid_to") >= F.col("_due_m"))
+        .select("Application_Key", "due_date", F.explode(F.sequence("_due_m", "_unpaid_to")).alias("_m"))
+        .groupBy("Application_Key", "_m")
+        .agg(F.min("due_date").alias("_oldest"))
+    )
+    book = rows.groupBy("Application_Key").agg(
+        F.min("_due_m").alias("_first"),
+        F.max(F.greatest(F.col("_due_m"), F.col("_unpaid_to"))).alias("_last"),
+    )
+    grid = book.select(
+        "Application_Key", "_last",
+        F.explode(F.sequence("_first", F.least(F.col("_last") + 1, F.lit(horizon)))).alias("_m"),
+    )
+    snapshots = grid.join(unpaid, ["Application_Key", "_m"], "left")
+    dpd = F.datediff(month_end(F.col("_m")), F.col("_oldest"))
+    bucket = (
+        F.when(F.col("_m") > F.col("_last"), F.lit(CLOSED))
+        .when(F.col("_oldest").isNull(), F.lit(DPD_BUCKETS[0][2]))
+        .otherwise(dpd_bucket(dpd))
+    )
+    by_loan = Window.partitionBy("Application_Key").orderBy("_m")
+    moves = snapshots.select("Application_Key", "_m", bucket.alias("from_bucket")).withColumn(
+        "to_bucket", F.lead("from_bucket").over(by_loan)
+    )
+    counts = (
+        moves.where(F.col("to_bucket").isNotNull() & (F.col("from_bucket") != CLOSED))
+        .groupBy("_m", "from_bucket", "to_bucket")
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+    from_total = F.sum("loans").over(Window.partitionBy("_m", "from_bucket"))
+    return counts.select(
+        month_end(F.col("_m")).alias("month_end"), "from_bucket", "to_bucket", "loans",
+        (F.col("loans") / from_total).alias("share_of_from"),
+    )

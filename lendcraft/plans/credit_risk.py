@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
-from lendcraft.functions import scoring
+from lendcraft.functions import scoring, timeutil
 from lendcraft.operators import repayment, risk
 from lendcraft.sources import jdbc, publish, tables
 
@@ -261,3 +261,67 @@ def manual_review_queue(spark: SparkSession, root: str) -> DataFrame:
     return flagged.where(is_fraud | is_risk).withColumn(
         "reason", F.when(is_fraud & is_risk, "both").when(is_fraud, "fraud").otherwise("risk")
     )
+
+
+def score_drift_by_channel(spark: SparkSession, root: str, expected_year: int = 2023,
+                           actual_year: int = 2024) -> DataFrame:
+    """Population stability of stored-model default probabilities per application channel.
+
+    Complete applications are scored with the stored model and counted per
+    channel and 0.1-wide probability band in each of the two UTC submission
+    years. Every band of every channel appears, empty ones included; ``psi``
+    is the channel's sum of ``psi_term``.
+    """
+    coefs = stored_model(spark, root)
+    year = timeutil.utc_year(F.col("Submitted_At"))
+    complete = tables.read_distinct(
+        spark, root, "loan_applications", ["Channel", "Submitted_At", *schemas.FEATURES]
+    ).where(
+        scoring.all_features_present() & year.isin(expected_year, actual_year)
+    )
+    counts = complete.groupBy(
+        "Channel", scoring.probability_band(scoring.probability(coefs)).alias("band")
+    ).agg(F.count_if(year == expected_year).alias("_e"), F.count_if(year == actual_year).alias("_a"))
+    bands = counts.select("Channel").distinct().select(
+        "Channel", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("_k")
+    ).select("Channel", (F.col("_k").cast("double") / F.lit(10.0)).alias("band"))
+    joined = bands.join(counts, ["Channel", "band"], "left").fillna(0, subset=["_e", "_a"])
+    from pyspark.sql import Window
+
+    channel = Window.partitionBy("Channel")
+    e_total, a_total = F.sum("_e").over(channel), F.sum("_a").over(channel)
+    shares = joined.select(
+        "Channel", "band", F.col("_e").alias("expected_count"), F.col("_a").alias("actual_count"),
+        F.when(e_total > 0, F.col("_e") / e_total).otherwise(F.lit(0.0)).alias("expected_share"),
+        F.when(a_total > 0, F.col("_a") / a_total).otherwise(F.lit(0.0)).alias("actual_share"),
+    )
+    e, a = F.col("expected_share"), F.col("actual_share")
+    term = F.when((e > 0) & (a > 0), (a - e) * F.log(a / e)).otherwise(F.lit(0.0))
+    return shares.withColumn("psi_term", term).withColumn("psi", F.sum("psi_term").over(channel))
+
+
+SCORE_DRIFT_BY_CHANNEL_SQL = f"""
+WITH s AS (
+  SELECT Channel, year(Submitted_At AT TIME ZONE 'UTC') AS y, {_stored_probability_sql()}
+  FROM (SELECT DISTINCT * FROM loan_applications)
+  WHERE {_COMPLETE_SQL} AND year(Submitted_At AT TIME ZONE 'UTC') IN (2023, 2024)
+), c AS (
+  SELECT Channel, LEAST(FLOOR(p * 10), 9) / 10.0 AS band,
+         COUNT(*) FILTER (WHERE y = 2023) AS e, COUNT(*) FILTER (WHERE y = 2024) AS a
+  FROM s GROUP BY ALL
+), g AS (
+  SELECT ch.Channel, k / 10.0 AS band, COALESCE(c.e, 0) AS e, COALESCE(c.a, 0) AS a
+  FROM (SELECT DISTINCT Channel FROM c) ch, range(10) r(k)
+  LEFT JOIN c ON c.Channel IS NOT DISTINCT FROM ch.Channel AND c.band = k / 10.0
+), sh AS (
+  SELECT Channel, band, e AS expected_count, a AS actual_count,
+         CASE WHEN SUM(e) OVER w > 0 THEN e / SUM(e) OVER w ELSE 0.0 END AS expected_share,
+         CASE WHEN SUM(a) OVER w > 0 THEN a / SUM(a) OVER w ELSE 0.0 END AS actual_share
+  FROM g WINDOW w AS (PARTITION BY Channel)
+), t AS (
+  SELECT *, CASE WHEN expected_share > 0 AND actual_share > 0
+                 THEN (actual_share - expected_share) * ln(actual_share / expected_share) ELSE 0.0 END AS psi_term
+  FROM sh
+)
+SELECT *, SUM(psi_term) OVER (PARTITION BY Channel) AS psi FROM t
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
-from lendcraft.functions import timeutil
+from lendcraft.functions import numeric, timeutil
 from lendcraft.functions.timeutil import MICROS_PER_DAY
 from lendcraft.operators import normalize, quality, repayment, sketches, windows
 from lendcraft.sources import tables
@@ -384,6 +384,61 @@ FROM j GROUP BY vintage_month, installment_no
 """
 
 
+def repayment_roll_rates(spark: SparkSession, root: str, through: str | None = None) -> DataFrame:
+    """Month-over-month moves of loans between delinquency buckets.
+
+    One row per month-end, bucket at that month-end and bucket at the next:
+    the loans that made the move and their share of the loans in the first
+    bucket. Snapshots run through the month-end ``through`` (``YYYY-MM-DD``),
+    by default the last month-end on or before the latest due date.
+    """
+    rows = tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at"])
+    if through is None:
+        horizon = repayment.horizon_month(rows)
+    else:
+        day = F.lit(through).cast("date")
+        horizon = spark.range(1).select(repayment.month_index(day) - F.when(F.last_day(day) == day, 0).otherwise(1)).first()[0]
+    if horizon is None:
+        return spark.createDataFrame(
+            [], "month_end DATE, from_bucket STRING, to_bucket STRING, loans BIGINT, share_of_from DOUBLE"
+        )
+    return repayment.roll_rates(rows, horizon)
+
+
+def borrower_segment_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each customer segment among applications, per UTC submission month.
+
+    Segments compare without case or surrounding white space (``SALARIED`` is
+    ``salaried``); a NULL segment and a borrower missing from the borrower
+    table both count under a NULL segment. Applications are counted per
+    borrower and month before the join, so the busy shared kiosk account is a
+    few rows by then, and the borrower side holds one row per borrower.
+    """
+    per_borrower = _loans(spark, root, "Borrower_ID", "Submitted_At").groupBy(
+        "Borrower_ID", timeutil.utc_month(F.col("Submitted_At")).alias("month")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    segments = tables.read_table(spark, root, "borrowers").select(
+        "Borrower_ID", F.lower(numeric.trim_whitespace(F.col("Customer_Segment"))).alias("segment")
+    )
+    counts = per_borrower.join(segments, "Borrower_ID", "left").groupBy("month", "segment").agg(
+        F.sum("_n").alias("applications")
+    )
+    month_total = F.sum("applications").over(Window.partitionBy("month"))
+    return counts.select("month", "segment", "applications", (F.col("applications") / month_total).alias("share"))
+
+
+BORROWER_SEGMENT_DRIFT_SQL = r"""
+WITH a AS (SELECT DISTINCT Application_Key, Borrower_ID, Submitted_At FROM loan_applications),
+g AS (
+  SELECT CAST(date_trunc('month', a.Submitted_At AT TIME ZONE 'UTC') AS DATE) AS month,
+         lower(regexp_replace(b.Customer_Segment, '^\s+|\s+$', '', 'g')) AS segment, COUNT(*) AS applications
+  FROM a LEFT JOIN borrowers b ON a.Borrower_ID = b.Borrower_ID
+  GROUP BY ALL
+)
+SELECT month, segment, applications, applications / SUM(applications) OVER (PARTITION BY month) AS share FROM g
+"""
+
+
 # Reports refreshed by the nightly run, each a function (spark, root).
 NIGHTLY_REPORTS = {
     "approval_rollup": approval_rollup,

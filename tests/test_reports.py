@@ -276,3 +276,121 @@ def test_manual_review_reasons(spark, root):
             assert got[r["Application_Key"]]["reason"] == ("both" if is_fraud and is_risk else "fraud" if is_fraud else "risk")
         else:
             assert r["Application_Key"] not in got
+
+
+def _month_end(d):
+    nxt = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return nxt - dt.timedelta(days=1)
+
+
+def _next_month_end(d):
+    return _month_end(d + dt.timedelta(days=1))
+
+
+def _dpd_bucket(dpd):
+    if dpd == 0:
+        return "current"
+    for high, name in ((30, "1-30"), (60, "31-60"), (90, "61-90")):
+        if dpd <= high:
+            return name
+    return "90+"
+
+
+def brute_roll_rates(rows, horizon):
+    """Roll-rate counts in plain Python.
+
+    ``rows`` are distinct (payment_id, Application_Key, due_date, paid_day) with
+    ``paid_day`` the UTC day of payment or None; ``horizon`` is the last month-end.
+    """
+    by_loan = defaultdict(list)
+    for _, key, due, paid in rows:
+        if _month_end(due) <= horizon:
+            by_loan[key].append((due, paid))
+    moves = Counter()
+    for inst in by_loan.values():
+        last_due = _month_end(max(d for d, _ in inst))
+
+        def state(day):
+            unpaid = [d for d, p in inst if d <= day and (p is None or p > day)]
+            if day > last_due and not unpaid:
+                return "closed"
+            return _dpd_bucket((day - min(unpaid)).days) if unpaid else "current"
+
+        day = _month_end(min(d for d, _ in inst))
+        while day < horizon:
+            here, nxt = state(day), state(_next_month_end(day))
+            moves[(day, here, nxt)] += 1
+            if nxt == "closed":
+                break
+            day = _next_month_end(day)
+    return moves
+
+
+def _repayment_days(spark, root):
+    from pyspark.sql import functions as F
+
+    df = tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at"])
+    rows = df.select("payment_id", "Application_Key", "due_date",
+                     F.unix_micros("paid_at").alias("paid_us")).collect()
+    epoch = dt.date(1970, 1, 1)
+    return [(r[0], r[1], r[2], None if r[3] is None else epoch + dt.timedelta(days=r[3] // 86_400_000_000))
+            for r in rows]
+
+
+def _check_roll_rates(got, expected):
+    got_moves = {(r["month_end"], r["from_bucket"], r["to_bucket"]): r["loans"] for r in got}
+    assert got_moves == dict(expected)
+    totals = Counter()
+    for (day, frm, _), n in expected.items():
+        totals[(day, frm)] += n
+    for r in got:
+        assert abs(r["share_of_from"] - r["loans"] / totals[(r["month_end"], r["from_bucket"])]) < 1e-12
+
+
+def test_roll_rates_match_brute_force(spark, root):
+    rows = _repayment_days(spark, root)
+    latest = max(r[2] for r in rows)
+    horizon = latest if _month_end(latest) == latest else _month_end(latest.replace(day=1) - dt.timedelta(days=1))
+    got = reports.repayment_roll_rates(spark, root).collect()
+    assert got
+    _check_roll_rates(got, brute_roll_rates(rows, horizon))
+
+
+def test_roll_rates_on_odd_tables(spark, odd_root):
+    rows = _repayment_days(spark, odd_root)
+    got = reports.repayment_roll_rates(spark, odd_root, through="2024-06-30").collect()
+    _check_roll_rates(got, brute_roll_rates(rows, dt.date(2024, 6, 30)))
+
+
+def test_roll_rates_edge_days(spark, tmp_path):
+    """Payment on a month-end, the day after, never, and a repeated row."""
+    from lendcraft import schemas
+
+    def ts(day):
+        return dt.datetime(day.year, day.month, day.day, 12, tzinfo=dt.timezone.utc)
+
+    d = dt.date
+    made_up = [  # invented installments, not real loans
+        (1, 10, 1, d(2024, 1, 15), 100, 100, ts(d(2024, 1, 31)), "PAID"),
+        (2, 10, 2, d(2024, 2, 15), 100, 100, ts(d(2024, 3, 1)), "LATE"),
+        (3, 11, 1, d(2024, 1, 31), 50, None, None, "MISSED"),
+        (3, 11, 1, d(2024, 1, 31), 50, None, None, "MISSED"),
+        (4, 12, 1, d(2024, 4, 30), 70, 70, ts(d(2024, 4, 30)), "paid"),
+    ]
+    full = [r + (r[6] or ts(r[3]), "online") for r in made_up]
+    spark.createDataFrame(full, schemas.TABLES["repayments"]).write.parquet(str(tmp_path / "repayments.parquet"))
+    got = reports.repayment_roll_rates(spark, str(tmp_path), through="2024-06-30").collect()
+    rows = [(r[0], r[1], r[3], None if r[6] is None else r[6].date()) for r in set(made_up)]
+    expected = brute_roll_rates(rows, d(2024, 6, 30))
+    _check_roll_rates(got, expected)
+    # loan 10: paid on its month-end, then one installment paid a day after the month-end
+    # loan 11: never paid, so it rolls through every bucket; loan 12: paid on its due month-end
+    assert dict(expected) == {
+        (d(2024, 1, 31), "current", "1-30"): 2,
+        (d(2024, 2, 29), "1-30", "closed"): 1,
+        (d(2024, 2, 29), "1-30", "31-60"): 1,
+        (d(2024, 3, 31), "31-60", "61-90"): 1,
+        (d(2024, 4, 30), "61-90", "90+"): 1,
+        (d(2024, 4, 30), "current", "closed"): 1,
+        (d(2024, 5, 31), "90+", "90+"): 1,
+    }
