@@ -107,14 +107,17 @@ def month_end(index: Column) -> Column:
     return F.last_day(F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)))
 
 
+def last_month_end_index(day: datetime.date) -> int:
+    """``month_index`` of the last month-end on or before ``day``."""
+    index = day.year * 12 + day.month - 1
+    is_month_end = (day + datetime.timedelta(days=1)).month != day.month
+    return index if is_month_end else index - 1
+
+
 def horizon_month(repayments: DataFrame) -> int | None:
     """``month_index`` of the last month-end on or before the latest due date."""
     latest = repayments.agg(F.max("due_date")).first()[0]
-    if latest is None:
-        return None
-    index = latest.year * 12 + latest.month - 1
-    is_month_end = (latest + datetime.timedelta(days=1)).month != latest.month
-    return index if is_month_end else index - 1
+    return None if latest is None else last_month_end_index(latest)
 
 
 def roll_rates(repayments: DataFrame, horizon: int) -> DataFrame:

@@ -9,6 +9,8 @@ aggregated result or a single scalar total.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -396,8 +398,7 @@ def repayment_roll_rates(spark: SparkSession, root: str, through: str | None = N
     if through is None:
         horizon = repayment.horizon_month(rows)
     else:
-        day = F.lit(through).cast("date")
-        horizon = spark.range(1).select(repayment.month_index(day) - F.when(F.last_day(day) == day, 0).otherwise(1)).first()[0]
+        horizon = repayment.last_month_end_index(datetime.date.fromisoformat(through))
     if horizon is None:
         return spark.createDataFrame(
             [], "month_end DATE, from_bucket STRING, to_bucket STRING, loans BIGINT, share_of_from DOUBLE"
