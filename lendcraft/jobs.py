@@ -55,6 +55,7 @@ BATCH_JOBS = {
     "delinquency_buckets": reports.delinquency_buckets,
     "vintage_missed_curve": reports.vintage_missed_curve,
     "repayment_roll_rates": reports.repayment_roll_rates,
+    "collections_cure_rates": reports.collections_cure_rates,
     "borrower_segment_drift": reports.borrower_segment_drift,
     "score_drift_by_channel": credit_risk.score_drift_by_channel,
     "late_event_report": servicing.late_event_report,

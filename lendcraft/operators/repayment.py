@@ -120,21 +120,20 @@ def horizon_month(repayments: DataFrame) -> int | None:
     return None if latest is None else last_month_end_index(latest)
 
 
-def roll_rates(repayments: DataFrame, horizon: int) -> DataFrame:
-    """Loans moving between delinquency buckets from one month-end to the next.
+def monthly_buckets(repayments: DataFrame, horizon: int) -> DataFrame:
+    """``(Application_Key, month, bucket)`` at every month-end a loan is on the book.
 
-    At each month-end ``D`` a loan is on the book from the month of its first
-    due installment through the month of its last due installment, and for as
-    long after that as an installment stays unpaid. Its bucket is that of
-    ``delinquency`` as of ``D``: installments due on or before ``D`` that were
-    not paid by the end of ``D`` are unpaid, and days past due count from the
-    oldest of them. A loan that leaves the book moves to ``closed``.
+    ``month`` is a ``month_index``. At each month-end ``D`` a loan is on the
+    book from the month of its first due installment through the month of its
+    last due installment, and for as long after that as an installment stays
+    unpaid. Its bucket is that of ``delinquency`` as of ``D``: installments due
+    on or before ``D`` that were not paid by the end of ``D`` are unpaid, and
+    days past due count from the oldest of them. The month after a loan leaves
+    the book, while still within ``horizon``, it is ``closed``.
 
     Each installment is expanded only over the month-ends at which it is
     unpaid, and each loan over the month-ends it is on the book, so the
-    fan-out is bounded by the months in the data, not by any group's size. The
-    transitions come from ``lead`` over a loan's month-ends, at most one row
-    per month.
+    fan-out is bounded by the months in the data, not by any group's size.
     """
     due_month = month_index(F.col("due_date"))
     paid_day = timeutil.utc_date(F.col("paid_at"))
@@ -146,8 +145,8 @@ def roll_rates(repayments: DataFrame, horizon: int) -> DataFrame:
     )
     unpaid = (
         rows.where(F.col("_unpaid_to") >= F.col("_due_m"))
-        .select("Application_Key", "due_date", F.explode(F.sequence("_due_m", "_unpaid_to")).alias("_m"))
-        .groupBy("Application_Key", "_m")
+        .select("Application_Key", "due_date", F.explode(F.sequence("_due_m", "_unpaid_to")).alias("month"))
+        .groupBy("Application_Key", "month")
         .agg(F.min("due_date").alias("_oldest"))
     )
     book = rows.groupBy("Application_Key").agg(
@@ -156,26 +155,66 @@ def roll_rates(repayments: DataFrame, horizon: int) -> DataFrame:
     )
     grid = book.select(
         "Application_Key", "_last",
-        F.explode(F.sequence("_first", F.least(F.col("_last") + 1, F.lit(horizon)))).alias("_m"),
+        F.explode(F.sequence("_first", F.least(F.col("_last") + 1, F.lit(horizon)))).alias("month"),
     )
-    snapshots = grid.join(unpaid, ["Application_Key", "_m"], "left")
-    dpd = F.datediff(month_end(F.col("_m")), F.col("_oldest"))
+    dpd = F.datediff(month_end(F.col("month")), F.col("_oldest"))
     bucket = (
-        F.when(F.col("_m") > F.col("_last"), F.lit(CLOSED))
+        F.when(F.col("month") > F.col("_last"), F.lit(CLOSED))
         .when(F.col("_oldest").isNull(), F.lit(DPD_BUCKETS[0][2]))
         .otherwise(dpd_bucket(dpd))
     )
-    by_loan = Window.partitionBy("Application_Key").orderBy("_m")
-    moves = snapshots.select("Application_Key", "_m", bucket.alias("from_bucket")).withColumn(
-        "to_bucket", F.lead("from_bucket").over(by_loan)
+    return grid.join(unpaid, ["Application_Key", "month"], "left").select(
+        "Application_Key", "month", bucket.alias("bucket")
+    )
+
+
+def roll_rates(repayments: DataFrame, horizon: int) -> DataFrame:
+    """Loans moving between delinquency buckets from one month-end to the next.
+
+    Buckets are those of ``monthly_buckets``; a loan that leaves the book moves
+    to ``closed``. The next bucket comes from ``lead`` over a loan's
+    month-ends, at most one row per month.
+    """
+    by_loan = Window.partitionBy("Application_Key").orderBy("month")
+    moves = monthly_buckets(repayments, horizon).select(
+        "month", F.col("bucket").alias("from_bucket"), F.lead("bucket").over(by_loan).alias("to_bucket")
     )
     counts = (
         moves.where(F.col("to_bucket").isNotNull() & (F.col("from_bucket") != CLOSED))
-        .groupBy("_m", "from_bucket", "to_bucket")
+        .groupBy("month", "from_bucket", "to_bucket")
         .agg(F.count(F.lit(1)).alias("loans"))
     )
-    from_total = F.sum("loans").over(Window.partitionBy("_m", "from_bucket"))
+    from_total = F.sum("loans").over(Window.partitionBy("month", "from_bucket"))
     return counts.select(
-        month_end(F.col("_m")).alias("month_end"), "from_bucket", "to_bucket", "loans",
+        month_end(F.col("month")).alias("month_end"), "from_bucket", "to_bucket", "loans",
         (F.col("loans") / from_total).alias("share_of_from"),
     )
+
+
+def cure_rates(repayments: DataFrame, horizon: int, months: int = 3) -> DataFrame:
+    """Share of delinquent loans back to current (or paid off) within 1..``months`` month-ends.
+
+    One row per month-end and delinquent bucket: the loans in it and, for each
+    ``k``, the share that is ``current`` or ``closed`` at one of the next ``k``
+    month-ends. A share is NULL when month-end ``D + k`` lies past ``horizon``.
+    A loan that is closed has no later rows, so a cure is looked for in the
+    next ``k`` rows of the loan with ``lead``.
+    """
+    by_loan = Window.partitionBy("Application_Key").orderBy("month")
+    good = [DPD_BUCKETS[0][2], CLOSED]
+    snap = monthly_buckets(repayments, horizon)
+    cured = None
+    cols = []
+    for k in range(1, months + 1):
+        hit = F.coalesce(F.lead("bucket", k).over(by_loan).isin(*good), F.lit(False))
+        cured = hit if cured is None else (cured | hit)
+        cols.append(cured.cast("int").alias(f"_c{k}"))
+    delinquent = snap.select("month", "bucket", *cols).where(~F.col("bucket").isin(*good))
+    counts = delinquent.groupBy("month", "bucket").agg(
+        F.count(F.lit(1)).alias("loans"), *[F.sum(f"_c{k}").alias(f"_c{k}") for k in range(1, months + 1)]
+    )
+    shares = [
+        F.when(F.col("month") + k <= horizon, F.col(f"_c{k}") / F.col("loans")).alias(f"cured_within_{k}m")
+        for k in range(1, months + 1)
+    ]
+    return counts.select(month_end(F.col("month")).alias("month_end"), "bucket", "loans", *shares)

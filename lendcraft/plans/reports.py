@@ -386,19 +386,26 @@ FROM j GROUP BY vintage_month, installment_no
 """
 
 
+def _repayment_days(spark: SparkSession, root: str, through: str | None) -> tuple[DataFrame, int | None]:
+    """Distinct repayment rows for month-end snapshots, and the last snapshot month.
+
+    Snapshots run through the month-end ``through`` (``YYYY-MM-DD``), by
+    default the last month-end on or before the latest due date.
+    """
+    rows = tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at"])
+    if through is None:
+        return rows, repayment.horizon_month(rows)
+    return rows, repayment.last_month_end_index(datetime.date.fromisoformat(through))
+
+
 def repayment_roll_rates(spark: SparkSession, root: str, through: str | None = None) -> DataFrame:
     """Month-over-month moves of loans between delinquency buckets.
 
     One row per month-end, bucket at that month-end and bucket at the next:
     the loans that made the move and their share of the loans in the first
-    bucket. Snapshots run through the month-end ``through`` (``YYYY-MM-DD``),
-    by default the last month-end on or before the latest due date.
+    bucket.
     """
-    rows = tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at"])
-    if through is None:
-        horizon = repayment.horizon_month(rows)
-    else:
-        horizon = repayment.last_month_end_index(datetime.date.fromisoformat(through))
+    rows, horizon = _repayment_days(spark, root, through)
     if horizon is None:
         return spark.createDataFrame(
             [], "month_end DATE, from_bucket STRING, to_bucket STRING, loans BIGINT, share_of_from DOUBLE"
@@ -406,6 +413,18 @@ def repayment_roll_rates(spark: SparkSession, root: str, through: str | None = N
     return repayment.roll_rates(rows, horizon)
 
 
+def collections_cure_rates(spark: SparkSession, root: str, through: str | None = None) -> DataFrame:
+    """Share of loans in each delinquent bucket that are current or paid off again
+    within one, two and three month-ends."""
+    rows, horizon = _repayment_days(spark, root, through)
+    if horizon is None:
+        return spark.createDataFrame(
+            [], "month_end DATE, bucket STRING, loans BIGINT, cured_within_1m DOUBLE, cured_within_2m DOUBLE, "
+                "cured_within_3m DOUBLE"
+        )
+    return repayment.cure_rates(rows, horizon)
+
+
 def borrower_segment_drift(spark: SparkSession, root: str) -> DataFrame:
     """Share of each customer segment among applications, per UTC submission month.
 

@@ -296,18 +296,19 @@ def _dpd_bucket(dpd):
     return "90+"
 
 
-def brute_roll_rates(rows, horizon):
-    """Roll-rate counts in plain Python.
+def brute_states(rows, horizon):
+    """Each loan's bucket at consecutive month-ends, in plain Python.
 
     ``rows`` are distinct (payment_id, Application_Key, due_date, paid_day) with
     ``paid_day`` the UTC day of payment or None; ``horizon`` is the last month-end.
+    A loan's list ends at its first ``closed`` month-end or at the horizon.
     """
     by_loan = defaultdict(list)
     for _, key, due, paid in rows:
         if _month_end(due) <= horizon:
             by_loan[key].append((due, paid))
-    moves = Counter()
-    for inst in by_loan.values():
+    states = {}
+    for key, inst in by_loan.items():
         last_due = _month_end(max(d for d, _ in inst))
 
         def state(day):
@@ -316,16 +317,54 @@ def brute_roll_rates(rows, horizon):
                 return "closed"
             return _dpd_bucket((day - min(unpaid)).days) if unpaid else "current"
 
-        day = _month_end(min(d for d, _ in inst))
-        while day < horizon:
-            here, nxt = state(day), state(_next_month_end(day))
-            moves[(day, here, nxt)] += 1
-            if nxt == "closed":
+        seq, day = [], _month_end(min(d for d, _ in inst))
+        while day <= horizon:
+            seq.append((day, state(day)))
+            if seq[-1][1] == "closed":
                 break
             day = _next_month_end(day)
+        states[key] = seq
+    return states
+
+
+def brute_roll_rates(rows, horizon):
+    moves = Counter()
+    for seq in brute_states(rows, horizon).values():
+        for (day, here), (_, nxt) in zip(seq, seq[1:]):
+            moves[(day, here, nxt)] += 1
     return moves
 
 
+def brute_cure_rates(rows, horizon, months=3):
+    loans, cured = Counter(), Counter()
+    for seq in brute_states(rows, horizon).values():
+        for i, (day, here) in enumerate(seq):
+            if here in ("current", "closed"):
+                continue
+            loans[(day, here)] += 1
+            for k in range(1, months + 1):
+                if any(s in ("current", "closed") for _, s in seq[i + 1:i + 1 + k]):
+                    cured[(day, here, k)] += 1
+    out = {}
+    for (day, here), n in loans.items():
+        ends, shares = day, []
+        for k in range(1, months + 1):
+            ends = _next_month_end(ends)
+            shares.append(cured[(day, here, k)] / n if ends <= horizon else None)
+        out[(day, here)] = (n, shares)
+    return out
+
+
+def _check_cure_rates(got, expected):
+    got_map = {(r["month_end"], r["bucket"]): (r["loans"], [r[f"cured_within_{k}m"] for k in (1, 2, 3)])
+               for r in got}
+    assert set(got_map) == set(expected)
+    for key, (n, shares) in expected.items():
+        assert got_map[key][0] == n, key
+        for a, b in zip(got_map[key][1], shares):
+            assert (a is None and b is None) or abs(a - b) < 1e-12, (key, got_map[key], shares)
+
+
 def _repayment_days(spark, root):
     from pyspark.sql import functions as F
 
@@ -354,12 +393,17 @@ def test_roll_rates_match_brute_force(spark, root):
     got = reports.repayment_roll_rates(spark, root).collect()
     assert got
     _check_roll_rates(got, brute_roll_rates(rows, horizon))
+    cures = reports.collections_cure_rates(spark, root).collect()
+    assert cures
+    _check_cure_rates(cures, brute_cure_rates(rows, horizon))
 
 
 def test_roll_rates_on_odd_tables(spark, odd_root):
     rows = _repayment_days(spark, odd_root)
     got = reports.repayment_roll_rates(spark, odd_root, through="2024-06-30").collect()
     _check_roll_rates(got, brute_roll_rates(rows, dt.date(2024, 6, 30)))
+    cures = reports.collections_cure_rates(spark, odd_root, through="2024-06-30").collect()
+    _check_cure_rates(cures, brute_cure_rates(rows, dt.date(2024, 6, 30)))
 
 
 def test_roll_rates_edge_days(spark, tmp_path):
@@ -394,3 +438,7 @@ def test_roll_rates_edge_days(spark, tmp_path):
         (d(2024, 4, 30), "current", "closed"): 1,
         (d(2024, 5, 31), "90+", "90+"): 1,
     }
+    cures = reports.collections_cure_rates(spark, str(tmp_path), through="2024-06-30").collect()
+    _check_cure_rates(cures, brute_cure_rates(rows, d(2024, 6, 30)))
+    # loan 10 is late at the end of February and paid off by the end of March
+    assert brute_cure_rates(rows, d(2024, 6, 30))[(d(2024, 2, 29), "1-30")] == (2, [0.5, 0.5, 0.5])
