@@ -1,14 +1,21 @@
-"""Keyed tables maintained by merging batches, on plain Parquet.
-
-A merge table is a folder of versions, ``v=<n>``, each a complete Parquet copy of
-the table; a version counts once its ``_SUCCESS`` marker exists. Merging batch
-``n`` reads the newest version below ``n``, reduces it together with the batch
-to one row per key, and writes version ``n``. Retrying batch ``n`` therefore
-rewrites the same version from the same inputs, so a streaming job that uses
-its micro-batch id as ``n`` is exactly-once without any transaction log.
-
-The reduction is one ``groupBy(key)`` with ``max_by``, which combines map-side,
-so a hot key is pre-aggregated before the shuffle.
+"""Keyed tables maintained by merging batches, as a change log on plain Parquet.
+
+A merge table is a folder of change sets, ``batch=<n>``, and snapshots,
+``snapshot=<n>``; either counts once its ``_SUCCESS`` marker exists. Merging
+batch ``n`` writes only that batch, reduced to one row per key, to
+``batch=<n>``, so a micro-batch costs as much as the batch and not as much as
+the table. Every row carries its key (``_k``) and its merge order (``_o``).
+
+The current table is, per key, the row greatest in ``_o`` over the newest
+snapshot and the change sets after it. Every ``compact_every`` batches the
+merge also folds them into a new snapshot, so a read never has more than
+``compact_every`` change sets to fold. Both folders are written from the same
+inputs each time, so retrying batch ``n`` rewrites the same folders and a
+streaming job that uses its micro-batch id as ``n`` is exactly-once without
+any transaction log.
+
+Every reduction is one ``groupBy(key)`` with ``max_by``, which combines
+map-side, so a hot key is pre-aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,35 +25,23 @@ from pyspark.sql import functions as F
 
 from lendcraft.sources import workspace
 
-_PREFIX = "v="
+BATCH, SNAPSHOT = "batch=", "snapshot="
+KEY, ORDER = "_k", "_o"
+# Change sets folded into a new snapshot; a read folds at most this many.
+COMPACT_EVERY = 32
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _committed(spark: SparkSession, path: str, prefix: str) -> list[int]:
     found = []
     for name in workspace.list_children(spark, path):
-        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            version = int(name[len(_PREFIX):])
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
             if workspace.path_exists(spark, f"{path}/{name}/_SUCCESS"):
-                found.append(version)
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path}/{_PREFIX}{version:012d}"
-
-
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    versions = [v for v in _versions(spark, path) if below is None or v < below]
-    return versions[-1] if versions else None
-
-
-def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest committed version, or None for a table never written."""
-    version = latest_version(spark, path)
-    if version is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(path, version))
+def _folder(path: str, prefix: str, n: int) -> str:
+    return f"{path}/{prefix}{n:012d}"
 
 
 def reduce_latest(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
@@ -60,6 +55,45 @@ def reduce_latest(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
+def _fold(parts: DataFrame) -> DataFrame:
+    """Tagged rows reduced to the greatest ``_o`` per ``_k``, tags kept."""
+    return reduce_latest(parts, [KEY], [ORDER]).select(*parts.columns)
+
+
+def _tagged_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
+    """The newest snapshot at or below ``upto`` and the change sets after it, unreduced."""
+    snapshots = [s for s in _committed(spark, path, SNAPSHOT) if upto is None or s <= upto]
+    base = snapshots[-1] if snapshots else -1
+    batches = [b for b in _committed(spark, path, BATCH) if b > base and (upto is None or b <= upto)]
+    folders = ([_folder(path, SNAPSHOT, base)] if snapshots else []) + [_folder(path, BATCH, b) for b in batches]
+    if not folders:
+        return None
+    return spark.read.parquet(*folders)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current table, or None for a table never written."""
+    rows = _tagged_rows(spark, path)
+    if rows is None:
+        return None
+    return _fold(rows).drop(KEY, ORDER)
+
+
+def compact(spark: SparkSession, path: str, upto: int) -> None:
+    """Fold the table as of change set ``upto`` into ``snapshot=<upto>``."""
+    rows = _tagged_rows(spark, path, upto)
+    if rows is not None:
+        _fold(rows).write.mode("overwrite").parquet(_folder(path, SNAPSHOT, upto))
+
+
+def _write_changes(
+    spark: SparkSession, path: str, tagged: DataFrame, version: int, compact_every: int | None
+) -> None:
+    _fold(tagged).write.mode("overwrite").parquet(_folder(path, BATCH, version))
+    if compact_every and version % compact_every == compact_every - 1:
+        compact(spark, path, version)
+
+
 def merge_batch(
     spark: SparkSession,
     path: str,
@@ -67,39 +101,42 @@ def merge_batch(
     version: int,
     keys: list[str],
     order: list[Column | str],
+    compact_every: int | None = COMPACT_EVERY,
 ) -> None:
-    """Merge ``batch`` into the table at ``path`` as version ``version``.
+    """Merge ``batch`` into the table at ``path`` as change set ``version``.
 
     For each key the row greatest in ``order`` wins, whether it comes from the
     table or the batch, so an older row never replaces a newer one and merging
     the same rows again changes nothing.
     """
-    prev_version = latest_version(spark, path, below=version)
-    combined = batch
-    if prev_version is not None:
-        prev = spark.read.schema(batch.schema).parquet(version_path(path, prev_version))
-        combined = prev.unionByName(batch)
-    reduce_latest(combined, keys, order).write.mode("overwrite").parquet(version_path(path, version))
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    tagged = batch.select(
+        *batch.columns, F.struct(*[F.col(k) for k in keys]).alias(KEY), F.struct(*order_cols).alias(ORDER)
+    )
+    _write_changes(spark, path, tagged, version, compact_every)
 
 
 def merge_replace(
-    spark: SparkSession, path: str, batch: DataFrame, version: int, keys: list[str]
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    version: int,
+    keys: list[str],
+    compact_every: int | None = COMPACT_EVERY,
 ) -> None:
     """Merge where a batch row always replaces the stored row of its key.
 
-    Used for running aggregates, whose newest value supersedes older ones.
+    Used for running aggregates, whose newest value supersedes older ones: the
+    order is the change set's number, so a later batch wins.
     """
-    rank = "_merge_rank"
-    prev_version = latest_version(spark, path, below=version)
-    combined = batch.withColumn(rank, F.lit(1))
-    if prev_version is not None:
-        prev = spark.read.schema(batch.schema).parquet(version_path(path, prev_version))
-        combined = prev.withColumn(rank, F.lit(0)).unionByName(combined)
-    reduce_latest(combined, keys, [rank]).drop(rank).write.mode("overwrite").parquet(
-        version_path(path, version)
+    tagged = batch.select(
+        *batch.columns,
+        F.struct(*[F.col(k) for k in keys]).alias(KEY),
+        F.struct(F.lit(version).cast("long").alias("batch")).alias(ORDER),
     )
+    _write_changes(spark, path, tagged, version, compact_every)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    latest = latest_version(spark, path)
-    return 0 if latest is None else latest + 1
+    done = _committed(spark, path, BATCH)
+    return done[-1] + 1 if done else 0

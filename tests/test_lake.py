@@ -125,3 +125,39 @@ def test_duplicate_lines_brute_force(spark, root):
     expected = sorted((k[0], k[1], len(v), min(v), sorted(v)[1:]) for k, v in groups.items() if len(v) >= 2)
     got = sorted((r[0], r[1], r[2], r[3], list(r[4])) for r in lake.intake_duplicate_lines(spark, root).collect())
     assert got == expected
+
+
+def test_merge_log_compaction_and_retry(spark):
+    """Folding change sets into snapshots, and rewriting a change set, give the same table."""
+    # invented keyed rows: (key, order, value)
+    batches = [
+        [(1, 5, "a"), (2, 1, "b"), (None, 3, "n")],
+        [(1, 4, "older"), (3, 2, "c")],
+        [(2, 9, "b2"), (1, 5, "a"), (None, 7, "n2")],
+        [(3, 1, "stale"), (4, 0, "d")],
+        [(4, 8, "d2"), (2, 2, "late")],
+    ]
+    schema = "k int, o int, v string"
+    frames = [spark.createDataFrame(b, schema) for b in batches]
+    expected = {(r["k"], r["o"], r["v"]) for r in merge.reduce_latest(
+        spark.createDataFrame([row for b in batches for row in b], schema), ["k"], ["o"]).collect()}
+    for every in (None, 1, 2, 3):
+        table = os.path.join(_scratch(), "t")
+        for n, df in enumerate(frames):
+            merge.merge_batch(spark, table, df, n, keys=["k"], order=["o"], compact_every=every)
+            if n == 2:  # a retried batch rewrites the same change set
+                merge.merge_batch(spark, table, df, n, keys=["k"], order=["o"], compact_every=every)
+        got = {(r["k"], r["o"], r["v"]) for r in merge.read_current(spark, table).collect()}
+        assert got == expected, every
+    assert merge.next_version(spark, table) == len(frames)
+
+
+def test_merge_replace_keeps_latest_batch(spark):
+    table = os.path.join(_scratch(), "running")
+    schema = "k string, total long"
+    merge.merge_replace(spark, table, spark.createDataFrame([("a", 5), ("b", 1)], schema), 0, keys=["k"],
+                        compact_every=2)
+    merge.merge_replace(spark, table, spark.createDataFrame([("a", 3)], schema), 1, keys=["k"], compact_every=2)
+    merge.merge_replace(spark, table, spark.createDataFrame([("b", 7)], schema), 2, keys=["k"], compact_every=2)
+    got = {tuple(r) for r in merge.read_current(spark, table).collect()}
+    assert got == {("a", 3), ("b", 7)}
