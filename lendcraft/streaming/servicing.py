@@ -15,8 +15,13 @@ Every job keeps a checkpoint:
 - ``servicing_events_hourly`` and ``borrower_activity_counts`` drop repeated
   event ids with streaming state and keep running aggregates, merged into a
   keyed table per batch. Hours are bucketed by event time, so a late event
-  updates the hour in which it happened. The dedup state holds every event id
-  seen; on a cluster give it the RocksDB state store.
+  updates the hour in which it happened. Copies of an event are exact
+  repeats, so they share ``received_at``, and the stream arrives in
+  ``received_at`` order: a watermark on ``received_at`` with
+  ``arrival_slack`` of delay lets the dedup state forget an id once no copy
+  can still follow, so state holds about ``arrival_slack`` of ids instead of
+  every id ever seen. A copy that comes later than that is older than the
+  watermark and is dropped as late, so it still counts once.
 - ``repayment_status_upsert`` merges each batch by installment; the latest
   event time wins, so arrival order and batch boundaries do not matter.
 """
@@ -106,12 +111,20 @@ def orphan_application_events(spark: SparkSession, root: str, out: str | None =
     return spark.read.schema("event_id BIGINT, Borrower_ID BIGINT, Loan_ID STRING").parquet(sink)
 
 
-def servicing_events_hourly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+ARRIVAL_SLACK = "1 day"
+
+
+def distinct_events(events: DataFrame, arrival_slack: str = ARRIVAL_SLACK) -> DataFrame:
+    """The stream with repeated event ids dropped, dedup state bounded by ``arrival_slack``."""
+    return events.withWatermark("received_at", arrival_slack).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def servicing_events_hourly(spark: SparkSession, root: str, out: str | None = None,
+                            arrival_slack: str = ARRIVAL_SLACK, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = publish.output_folder(spark, "servicing_events_hourly", out)
     table = f"{folder}/events_hourly"
     counts = (
-        event_stream(spark, root)
-        .dropDuplicates(["event_id"])
+        distinct_events(event_stream(spark, root, max_files_per_trigger), arrival_slack)
         .where(F.col("event_time").isNotNull())
         .groupBy(timeutil.utc_hour(F.col("event_time")).alias("hour_start"), "kind")
         .agg(F.count(F.lit(1)).alias("events"))
@@ -124,12 +137,12 @@ def servicing_events_hourly(spark: SparkSession, root: str, out: str | None = No
     return merge.read_current(spark, table).select("hour_start", "kind", "events")
 
 
-def borrower_activity_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def borrower_activity_counts(spark: SparkSession, root: str, out: str | None = None,
+                             arrival_slack: str = ARRIVAL_SLACK, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = publish.output_folder(spark, "borrower_activity_counts", out)
     table = f"{folder}/borrower_activity"
     totals = (
-        event_stream(spark, root)
-        .dropDuplicates(["event_id"])
+        distinct_events(event_stream(spark, root, max_files_per_trigger), arrival_slack)
         .groupBy("Borrower_ID")
         .agg(
             F.count(F.lit(1)).alias("events"),

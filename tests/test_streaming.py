@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendcraft.operators import fraud
@@ -104,3 +105,42 @@ def test_interaction_stream_with_joined_lexicon_equals_inline(spark, root):
     again = servicing_streams.interaction_sentiment_stream(spark, root, out=out, max_inline_terms=0)
     assert inline.count() > 0
     assert _bag(joined) == _bag(inline) == _bag(again)
+
+
+def _events_in_arrival_files(spark, root, parts=4):
+    """A tables folder whose servicing events arrive as several files in received_at order,
+    followed by a last file of late copies of early events."""
+    import time
+
+    folder = _scratch()
+    path = os.path.join(folder, "servicing_events.parquet")
+    events = tables.read_table(spark, root, "servicing_events")
+    ranked = events.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at", "event_id")))
+    for k in range(1, parts + 1):
+        ranked.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(path)
+        time.sleep(1.1)
+    early = events.orderBy("received_at", "event_id").limit(200)
+    early.coalesce(1).write.mode("append").parquet(path)
+    return folder
+
+
+def test_bounded_dedup_counts_each_event_once_across_batches(spark, root):
+    from lendcraft.functions import kinds, timeutil
+
+    folder = _events_in_arrival_files(spark, root)
+    ev = tables.read_distinct(spark, root, "servicing_events")
+    expected_hourly = ev.where(F.col("event_time").isNotNull()).groupBy(
+        timeutil.utc_hour(F.col("event_time")).alias("hour_start"),
+        kinds.event_kind(F.col("event_type")).alias("kind")).count()
+    kind = kinds.event_kind(F.col("event_type"))
+    expected_activity = ev.groupBy("Borrower_ID").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(kind == "application").alias("applications"),
+        F.count_if(kind == "repayment").alias("repayments"), F.count_if(kind == "interaction").alias("interactions"),
+        F.max("received_at").alias("last_received_at"))
+    for slack in ("1 second", "1 day"):
+        hourly = servicing_streams.servicing_events_hourly(spark, folder, out=_scratch(), arrival_slack=slack,
+                                                           max_files_per_trigger=1)
+        assert _bag(hourly) == _bag(expected_hourly), slack
+        activity = servicing_streams.borrower_activity_counts(spark, folder, out=_scratch(), arrival_slack=slack,
+                                                              max_files_per_trigger=1)
+        assert _bag(activity) == _bag(expected_activity), slack
