@@ -2,19 +2,22 @@
 
 The model predicts rejection: ``label`` is 1 when ``Loan_Status`` is exactly
 ``Rejected`` (other spellings count as 0), so ``Default_Probability`` is the
-probability of rejection. Fitting uses Spark ML's logistic regression without a
-penalty, which is the maximum-likelihood fit; Spark standardizes internally for
-the optimizer and reports coefficients on the raw feature scale. Only the
-coefficients ever reach the driver.
+probability of rejection. The model is the unpenalized maximum-likelihood
+logistic regression, fitted with Spark ML's generalized linear regression
+(binomial family, logit link) by iteratively reweighted least squares: each
+iteration is one pass that aggregates the small normal equations, and the
+method converges quadratically, so the exact fit takes about ten passes over
+the data where a quasi-Newton optimizer with line searches takes several times
+more. Coefficients are on the raw feature scale; only they ever reach the
+driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,26 +67,25 @@ def split_train_test(
 def logistic_regression(
     features_col: str = "features",
     label_col: str = "label",
-    max_iter: int = 1000,
+    max_iter: int = 100,
     tol: float = 1e-12,
-) -> LogisticRegression:
-    """Unpenalized logistic regression with intercept.
+) -> GeneralizedLinearRegression:
+    """Unpenalized logistic regression with intercept, fitted by IRLS.
 
-    ``regParam`` is 0, so the fit is maximum likelihood and standardization only
-    conditions the optimizer. The tolerance is tighter than Spark's default so
+    ``regParam`` is 0, so the fit is maximum likelihood. The tolerance is far
+    tighter than Spark's default; IRLS reaches it in a few more passes, so
     probabilities match an exact Newton solution closely.
     """
-    return LogisticRegression(
+    return GeneralizedLinearRegression(
         featuresCol=features_col,
         labelCol=label_col,
+        family="binomial",
+        link="logit",
+        solver="irls",
         maxIter=max_iter,
         tol=tol,
         regParam=0.0,
-        elasticNetParam=0.0,
         fitIntercept=True,
-        standardization=True,
-        threshold=0.5,
-        family="binomial",
     )
 
 
@@ -97,13 +99,15 @@ def fit_risk_model(train: DataFrame, features: list[str] | None = None, **lr_par
 
 
 def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Adds ``Default_Probability`` (probability of label 1) and ``Risk_Flag``."""
+    """Adds ``Default_Probability`` (probability of label 1) and ``Risk_Flag``.
+
+    The model's prediction is the fitted mean, the probability itself; the
+    flag is 1 above one half, the usual classification threshold.
+    """
     scored = model.transform(rows)
-    return scored.withColumn(
-        "Default_Probability", vector_to_array(F.col("probability"))[1]
-    ).withColumn("Risk_Flag", F.col("prediction").cast("double")).drop(
-        "features", "rawPrediction", "probability", "prediction"
-    )
+    return scored.withColumn("Default_Probability", F.col("prediction")).withColumn(
+        "Risk_Flag", F.when(F.col("Default_Probability") > 0.5, 1.0).otherwise(0.0)
+    ).drop("features", "prediction")
 
 
 def coefficients(model: PipelineModel, features: list[str] | None = None) -> list[tuple[str, float]]:

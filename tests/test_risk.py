@@ -58,8 +58,8 @@ def test_fit_matches_newton(spark, root):
     scored = risk.score_risk(model, rows.where(F.col("split") == "test")).select(
         "Application_Key", "Default_Probability"
     ).toPandas().set_index("Application_Key").loc[test["Application_Key"]]
-    assert np.abs(scored["Default_Probability"].to_numpy() - p_exact).max() < 1e-4
-    assert np.allclose(got, exact, rtol=1e-3, atol=1e-6)
+    assert np.abs(scored["Default_Probability"].to_numpy() - p_exact).max() < 1e-8
+    assert np.allclose(got, exact, rtol=1e-6, atol=1e-6)
 
 
 def brute_auc(scores, labels) -> float:
