@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,29 +180,46 @@ def loan_csv_scan(spark: SparkSession, root: str, out: str | None = None) -> Dat
 LOAN_CSV_SCAN_SQL = "SELECT * FROM loan_applications"
 
 
-def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+# Independent outputs of the nightly run written at the same time.
+PARALLEL_WRITES = 4
+
+
+def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
+                         parallel_writes: int = PARALLEL_WRITES) -> DataFrame:
     """Ingest intake, publish the curated tables and refresh every batch report.
 
     Each output goes to its own folder under the run folder; the result lists
     every table written with its folder and row count, counted from the
-    written files.
+    written files. The outputs do not depend on each other, so up to
+    ``parallel_writes`` of them run as concurrent Spark jobs, which keeps the
+    cluster busy while a small report finishes.
     """
     from lendcraft.plans import credit_risk, fraud, reports, sentiment
 
     folder = publish.output_folder(spark, "nightly_lake_refresh", out)
-    written: dict[str, DataFrame] = {}
-    processed, rejects = ingest_intake(spark, root, folder)
-    written["processed/loans"] = processed
-    written["quarantine/loan_rejects"] = rejects
-    written["curated/loan_features"] = curated_loan_features(spark, root, f"{folder}/curated")
-    written["curated/customer_sentiment"] = sentiment.curated_customer_sentiment(spark, root, f"{folder}/curated")
-    written["curated/fraud_features"] = fraud.curated_fraud_features(spark, root, f"{folder}/curated")
-    written["curated/repayment_features"] = curated_repayment_features(spark, root, f"{folder}/curated")
-    for name, job in reports.NIGHTLY_REPORTS.items():
-        written[f"reports/{name}"] = publish.publish_parquet(job(spark, root), f"{folder}/reports/{name}")
-    written["reports/risk_distribution_by_segment"] = publish.publish_parquet(
-        credit_risk.risk_distribution_by_segment(spark, root), f"{folder}/reports/risk_distribution_by_segment"
-    )
+
+    def report(job, name):
+        return lambda: publish.publish_parquet(job(spark, root), f"{folder}/reports/{name}")
+
+    steps = {
+        "intake": lambda: ingest_intake(spark, root, folder),
+        "curated/loan_features": lambda: curated_loan_features(spark, root, f"{folder}/curated"),
+        "curated/customer_sentiment": lambda: sentiment.curated_customer_sentiment(spark, root, f"{folder}/curated"),
+        "curated/fraud_features": lambda: fraud.curated_fraud_features(spark, root, f"{folder}/curated"),
+        "curated/repayment_features": lambda: curated_repayment_features(spark, root, f"{folder}/curated"),
+    }
+    jobs = {**reports.NIGHTLY_REPORTS,
+            "risk_distribution_by_segment": credit_risk.risk_distribution_by_segment,
+            "score_drift_by_channel": credit_risk.score_drift_by_channel}
+    for name, job in jobs.items():
+        steps[f"reports/{name}"] = report(job, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        results = {name: f.result() for name, f in futures.items()}
+
+    processed, rejects = results.pop("intake")
+    written: dict[str, DataFrame] = {"processed/loans": processed, "quarantine/loan_rejects": rejects, **results}
     summary = None
     for name, df in written.items():
         part = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(

@@ -471,4 +471,7 @@ NIGHTLY_REPORTS = {
     "delinquency_buckets": delinquency_buckets,
     "vintage_missed_curve": vintage_missed_curve,
     "borrower_profile_360": borrower_profile_360,
+    "repayment_roll_rates": repayment_roll_rates,
+    "collections_cure_rates": collections_cure_rates,
+    "borrower_segment_drift": borrower_segment_drift,
 }

@@ -161,3 +161,19 @@ def test_merge_replace_keeps_latest_batch(spark):
     merge.merge_replace(spark, table, spark.createDataFrame([("b", 7)], schema), 2, keys=["k"], compact_every=2)
     got = {tuple(r) for r in merge.read_current(spark, table).collect()}
     assert got == {("a", 3), ("b", 7)}
+
+
+def test_nightly_refresh_lists_every_output_with_its_rows(spark, odd_root):
+    from lendcraft.plans import reports
+
+    out = _scratch()
+    summary = {r["table_name"]: (r["path"], r["rows"]) for r in lake.nightly_lake_refresh(spark, odd_root, out=out).collect()}
+    expected = {"processed/loans", "quarantine/loan_rejects", "curated/loan_features", "curated/customer_sentiment",
+                "curated/fraud_features", "curated/repayment_features", "reports/risk_distribution_by_segment",
+                "reports/score_drift_by_channel"} | {f"reports/{n}" for n in reports.NIGHTLY_REPORTS}
+    assert set(summary) == expected
+    for name in ("reports/approval_rollup", "reports/repayment_roll_rates", "reports/borrower_segment_drift"):
+        job = getattr(reports, name.split("/")[1])
+        assert summary[name][1] == job(spark, odd_root).count(), name
+    intake = tables.read_table(spark, odd_root, "loan_intake_raw").count()
+    assert summary["processed/loans"][1] + summary["quarantine/loan_rejects"][1] == intake
