@@ -43,19 +43,22 @@ def rolling_count(
     """
     width = int(bucket_us or max(span_us, 1))
     copies = max(1, math.ceil(span_us / width))
-    t, b, own = "_t", "_bucket", "_own"
+    t, b, ahead = "_t", "_bucket", "_ahead"
     base = df.withColumn(t, _micros(ts)).withColumn(b, F.floor(F.col(t) / F.lit(width)))
-    own_rows = base.withColumn(own, F.lit(True))
-    context = (
-        base.select(key, t, b)
-        .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-        .where(F.col(t) >= (F.col(b) + F.col("_ahead")) * F.lit(width) - F.lit(span_us))
-        .select(key, t, (F.col(b) + F.col("_ahead")).alias(b), F.lit(False).alias(own))
+    # One pass: copy 0 is the row itself, copies 1.. are context for the next
+    # buckets whose frames reach back to it; context rows carry only key and time.
+    own = F.col(ahead) == 0
+    expanded = base.withColumn(ahead, F.explode(F.sequence(F.lit(0), F.lit(copies)))).where(
+        own | (F.col(t) >= (F.col(b) + F.col(ahead)) * F.lit(width) - F.lit(span_us))
+    )
+    others = [c for c in df.columns if c != key]
+    combined = expanded.select(
+        key, t, (F.col(b) + F.col(ahead)).alias(b), own.alias("_own"),
+        *[F.when(own, F.col(c)).alias(c) for c in others],
     )
-    combined = own_rows.unionByName(context, allowMissingColumns=True)
     frame = Window.partitionBy(key, b).orderBy(t).rangeBetween(-span_us, 0)
     counted = combined.withColumn(out, F.count(F.lit(1)).over(frame))
-    return counted.where(F.col(own)).drop(t, b, own)
+    return counted.where(F.col("_own")).select(*df.columns, out)
 
 
 def sessionize(
