@@ -143,9 +143,11 @@ def monthly_buckets(repayments: DataFrame, horizon: int) -> DataFrame:
     rows = repayments.where(due_month <= horizon).select(
         "Application_Key", "due_date", due_month.alias("_due_m"), last_unpaid.alias("_unpaid_to")
     )
+    # No filter on ``rows`` here: both branches then read the same deduplicated
+    # rows, so the scan and its shuffle run once and are reused.
+    unpaid_months = F.when(F.col("_unpaid_to") >= F.col("_due_m"), F.sequence("_due_m", "_unpaid_to"))
     unpaid = (
-        rows.where(F.col("_unpaid_to") >= F.col("_due_m"))
-        .select("Application_Key", "due_date", F.explode(F.sequence("_due_m", "_unpaid_to")).alias("month"))
+        rows.select("Application_Key", "due_date", F.explode(unpaid_months).alias("month"))
         .groupBy("Application_Key", "month")
         .agg(F.min("due_date").alias("_oldest"))
     )

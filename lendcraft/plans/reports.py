@@ -387,12 +387,14 @@ FROM j GROUP BY vintage_month, installment_no
 
 
 def _repayment_days(spark: SparkSession, root: str, through: str | None) -> tuple[DataFrame, int | None]:
-    """Distinct repayment rows for month-end snapshots, and the last snapshot month.
+    """Repayment rows for month-end snapshots, and the last snapshot month.
 
     Snapshots run through the month-end ``through`` (``YYYY-MM-DD``), by
-    default the last month-end on or before the latest due date.
+    default the last month-end on or before the latest due date. Exact repeats
+    are not removed: every step after this takes minima and maxima, which a
+    repeated row cannot change, so no deduplication shuffle is needed.
     """
-    rows = tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at"])
+    rows = tables.read_table(spark, root, "repayments").select("Application_Key", "due_date", "paid_at")
     if through is None:
         return rows, repayment.horizon_month(rows)
     return rows, repayment.last_month_end_index(datetime.date.fromisoformat(through))
