@@ -4,7 +4,9 @@ A merge table is a folder of change sets, ``batch=<n>``, and snapshots,
 ``snapshot=<n>``; either counts once its ``_SUCCESS`` marker exists. Merging
 batch ``n`` writes only that batch, reduced to one row per key, to
 ``batch=<n>``, so a micro-batch costs as much as the batch and not as much as
-the table. Every row carries its key (``_k``) and its merge order (``_o``).
+the table. Every row carries its merge order (``_o``); the key columns are
+marked in the column metadata that Spark stores in the Parquet schema, so the
+table describes its own key and no key is stored twice.
 
 The current table is, per key, the row greatest in ``_o`` over the newest
 snapshot and the change sets after it. Every ``compact_every`` batches the
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from lendcraft.sources import workspace
 
 BATCH, SNAPSHOT = "batch=", "snapshot="
-KEY, ORDER = "_k", "_o"
+ORDER = "_o"
+KEY_METADATA = "merge_key"
 # Change sets folded into a new snapshot; a read folds at most this many.
 COMPACT_EVERY = 32
 
@@ -55,9 +58,17 @@ def reduce_latest(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
+def _mark_keys(df: DataFrame, keys: list[str]) -> list[Column]:
+    return [F.col(c).alias(c, metadata={KEY_METADATA: True}) if c in keys else F.col(c) for c in df.columns]
+
+
 def _fold(parts: DataFrame) -> DataFrame:
-    """Tagged rows reduced to the greatest ``_o`` per ``_k``, tags kept."""
-    return reduce_latest(parts, [KEY], [ORDER]).select(*parts.columns)
+    """Tagged rows reduced to the greatest ``_o`` per key, tags kept."""
+    keys = [f.name for f in parts.schema.fields if f.metadata.get(KEY_METADATA)]
+    if not keys:
+        raise ValueError("merge table has no key columns marked in its schema")
+    folded = reduce_latest(parts, keys, [ORDER]).select(*parts.columns)
+    return folded.select(*_mark_keys(folded, keys))
 
 
 def _tagged_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
@@ -76,7 +87,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     rows = _tagged_rows(spark, path)
     if rows is None:
         return None
-    return _fold(rows).drop(KEY, ORDER)
+    return _fold(rows).drop(ORDER)
 
 
 def compact(spark: SparkSession, path: str, upto: int) -> None:
@@ -110,9 +121,7 @@ def merge_batch(
     the same rows again changes nothing.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    tagged = batch.select(
-        *batch.columns, F.struct(*[F.col(k) for k in keys]).alias(KEY), F.struct(*order_cols).alias(ORDER)
-    )
+    tagged = batch.select(*_mark_keys(batch, keys), F.struct(*order_cols).alias(ORDER))
     _write_changes(spark, path, tagged, version, compact_every)
 
 
@@ -130,9 +139,7 @@ def merge_replace(
     order is the change set's number, so a later batch wins.
     """
     tagged = batch.select(
-        *batch.columns,
-        F.struct(*[F.col(k) for k in keys]).alias(KEY),
-        F.struct(F.lit(version).cast("long").alias("batch")).alias(ORDER),
+        *_mark_keys(batch, keys), F.struct(F.lit(version).cast("long").alias("batch")).alias(ORDER)
     )
     _write_changes(spark, path, tagged, version, compact_every)
 
