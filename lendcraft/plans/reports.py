@@ -187,7 +187,7 @@ def borrower_profile_360(spark: SparkSession, root: str) -> DataFrame:
     from lendcraft.plans import sentiment as sentiment_jobs
     from lendcraft.functions import text
 
-    apps = sentiment_jobs.labelled_applications(spark, root).select(
+    apps = sentiment_jobs.labelled_applications(spark, root, ["Borrower_ID", "Loan_Status"]).select(
         "Application_Key", "Borrower_ID", "Loan_Status", "Predicted_Sentiment"
     )
     pay = repayment.history_per_loan(tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
