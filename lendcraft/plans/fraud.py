@@ -164,7 +164,7 @@ def encode_application_events(loans: DataFrame) -> DataFrame:
 
 def application_event_encoding(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Encode every distinct application and write the bodies as replayable text files."""
-    loans = tables.read_distinct(spark, root, "loan_applications")
+    loans = tables.read_distinct(spark, root, "loan_applications", [column for _, column in PRODUCER_FIELDS])
     events = encode_application_events(loans)
     folder = publish.output_folder(spark, "application_event_encoding", out)
     events.select("body").write.mode("overwrite").text(f"{folder}/application_events")
