@@ -111,11 +111,10 @@ def batch_risk_scoring_full_book(spark: SparkSession, root: str, out: str | None
 
 def risk_model_with_repayment_features(spark: SparkSession, root: str) -> DataFrame:
     """Refit with payments, missed payments and total paid added, and score the test rows."""
-    book = loans(spark, root)
-    history = repayment.repayment_features(
-        book.select("Application_Key"), tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS)
+    history = repayment.history_per_loan(
+        tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS)
     )
-    rows = risk.model_rows(book).join(history, "Application_Key", "left").fillna(
+    rows = risk.model_rows(loans(spark, root)).join(history, "Application_Key", "left").fillna(
         0, subset=repayment.FEATURE_COLUMNS
     )
     features = schemas.FEATURES + repayment.FEATURE_COLUMNS

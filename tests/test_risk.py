@@ -84,3 +84,28 @@ def test_stored_model_scores_closed_form(spark, root):
     for r in scored:
         lin = coefs["intercept"] + sum(coefs[f] * float(r[f]) for f in schemas.FEATURES)
         assert abs(r["Default_Probability"] - 1 / (1 + np.exp(-lin))) < 1e-12
+
+
+def test_refit_with_repayment_history_matches_newton(spark, root):
+    from collections import defaultdict
+
+    from lendcraft.sources import tables
+
+    history = defaultdict(lambda: [0, 0, 0])
+    for r in tables.read_table(spark, root, "repayments").select(
+            "payment_id", "Application_Key", "status", "amount_paid").distinct().collect():
+        h = history[r["Application_Key"]]
+        h[0] += 1
+        h[1] += (r["status"] or "").strip().lower() == "missed"
+        h[2] += r["amount_paid"] or 0
+    rows = credit_risk.training_split(spark, root).select("Application_Key", *schemas.FEATURES, "label", "split")
+    data = rows.toPandas()
+    extra = np.array([history.get(k, [0, 0, 0]) for k in data["Application_Key"]], dtype=float)
+    x = np.hstack([data[schemas.FEATURES].to_numpy(dtype=float), extra])
+    train = (data["split"] == "train").to_numpy()
+    exact = newton_fit(x[train], data["label"].to_numpy(dtype=float)[train])
+    p_exact = 1 / (1 + np.exp(-(np.hstack([np.ones((len(x), 1)), x]) @ exact)))
+    expected = dict(zip(data["Application_Key"][~train], p_exact[~train]))
+    got = {r[0]: r[1] for r in credit_risk.risk_model_with_repayment_features(spark, root).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-6
