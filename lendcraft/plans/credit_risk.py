@@ -9,6 +9,8 @@ scoring jobs apply as a closed-form expression.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,16 @@ def fit(rows: DataFrame, features: list[str] | None = None):
         train.unpersist()
 
 
+@contextmanager
+def cached(df: DataFrame):
+    """``df`` cached while a job that reads it more than once writes its output."""
+    df = df.cache()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def credit_risk_scoring(spark: SparkSession, root: str, jdbc_url: str | None = None,
                         out: str | None = None, properties: dict | None = None) -> DataFrame:
     """The whole risk job: fit on training rows, score the test rows and replace
@@ -67,14 +79,15 @@ def credit_risk_scoring(spark: SparkSession, root: str, jdbc_url: str | None = N
     ``Default_Probability`` is the probability of rejection. Without a JDBC URL
     the table goes to an embedded Derby database in a fresh run folder.
     """
-    rows = training_split(spark, root)
-    model = fit(rows)
-    test = rows.where(F.col("split") == "test")
-    scores = risk.score_risk(model, test).select(
-        "Application_Key", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Risk_Flag", "Default_Probability"
-    )
     url = jdbc_url or jdbc.embedded_derby_url(publish.output_folder(spark, "credit_risk_scoring", out) + "/db")
-    jdbc.write_jdbc_overwrite(scores, url, "LoanRiskScores", properties)
+    # The model rows are read by the fit and again by the scoring: cached, the
+    # loan table is scanned and deduplicated once.
+    with cached(training_split(spark, root)) as rows:
+        model = risk.fit_risk_model(rows.where(F.col("split") == "train"))
+        scores = risk.score_risk(model, rows.where(F.col("split") == "test")).select(
+            "Application_Key", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Risk_Flag", "Default_Probability"
+        )
+        jdbc.write_jdbc_overwrite(scores, url, "LoanRiskScores", properties)
     return jdbc.read_jdbc(spark, url, "LoanRiskScores", properties)
 
 
@@ -102,11 +115,11 @@ def risk_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_risk_scoring_full_book(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit as the risk job does, then score every complete application with its key."""
-    rows = training_split(spark, root)
-    model = fit(rows)
-    scores = risk.score_risk(model, rows).select("Application_Key", "split", "Default_Probability", "Risk_Flag")
     folder = publish.output_folder(spark, "batch_risk_scoring_full_book", out)
-    return publish.publish_parquet(scores, f"{folder}/risk_scores")
+    with cached(training_split(spark, root)) as rows:
+        model = risk.fit_risk_model(rows.where(F.col("split") == "train"))
+        scores = risk.score_risk(model, rows).select("Application_Key", "split", "Default_Probability", "Risk_Flag")
+        return publish.publish_parquet(scores, f"{folder}/risk_scores")
 
 
 def risk_model_with_repayment_features(spark: SparkSession, root: str) -> DataFrame:

@@ -109,3 +109,16 @@ def test_refit_with_repayment_history_matches_newton(spark, root):
     got = {r[0]: r[1] for r in credit_risk.risk_model_with_repayment_features(spark, root).collect()}
     assert set(got) == set(expected)
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-6
+
+
+def test_published_scores_agree_with_full_book(spark, root):
+    rows = credit_risk.training_split(spark, root)
+    test_keys = {r[0] for r in rows.where(F.col("split") == "test").select("Application_Key").collect()}
+    published = {r["Application_Key"]: r for r in credit_risk.credit_risk_scoring(spark, root).collect()}
+    book = {r["Application_Key"]: r for r in credit_risk.batch_risk_scoring_full_book(spark, root).collect()}
+    assert set(published) == test_keys
+    assert set(book) == {r[0] for r in rows.select("Application_Key").collect()}
+    for key, r in published.items():
+        assert abs(r["Default_Probability"] - book[key]["Default_Probability"]) < 1e-9
+        assert r["Risk_Flag"] == book[key]["Risk_Flag"] == (1.0 if r["Default_Probability"] > 0.5 else 0.0)
+        assert book[key]["split"] == "test"
