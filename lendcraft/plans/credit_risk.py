@@ -103,14 +103,16 @@ def risk_model_fit(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def risk_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Training and test row counts and the test-side area under the ROC curve."""
-    rows = training_split(spark, root)
-    model = fit(rows)
-    scored = risk.score_risk(model, rows.where(F.col("split") == "test"))
-    auc = risk.test_auc(scored)
-    return rows.agg(
-        F.count_if(F.col("split") == "train").alias("training_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
-    ).withColumn("test_auc", F.lit(auc).cast("double"))
+    with cached(training_split(spark, root)) as rows:
+        model = risk.fit_risk_model(rows.where(F.col("split") == "train"))
+        auc = risk.test_auc(risk.score_risk(model, rows.where(F.col("split") == "test")))
+        counts = rows.agg(
+            F.count_if(F.col("split") == "train").alias("training_rows"),
+            F.count_if(F.col("split") == "test").alias("test_rows"),
+        ).first()
+    return spark.createDataFrame(
+        [(counts["training_rows"], counts["test_rows"], auc)], "training_rows BIGINT, test_rows BIGINT, test_auc DOUBLE"
+    )
 
 
 def batch_risk_scoring_full_book(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -122,3 +122,16 @@ def test_published_scores_agree_with_full_book(spark, root):
         assert abs(r["Default_Probability"] - book[key]["Default_Probability"]) < 1e-9
         assert r["Risk_Flag"] == book[key]["Risk_Flag"] == (1.0 if r["Default_Probability"] > 0.5 else 0.0)
         assert book[key]["split"] == "test"
+
+
+def test_evaluation_counts_and_auc_match_brute_force(spark, root):
+    rows = credit_risk.training_split(spark, root)
+    split_counts = dict(rows.groupBy("split").count().collect())
+    got = credit_risk.risk_model_evaluation(spark, root).first()
+    assert (got["training_rows"], got["test_rows"]) == (split_counts["train"], split_counts["test"])
+    scored = risk.score_risk(credit_risk.fit(rows), rows.where(F.col("split") == "test")).select(
+        "label", "Default_Probability").collect()
+    pos = [r[1] for r in scored if r[0] == 1]
+    neg = [r[1] for r in scored if r[0] == 0]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    assert abs(got["test_auc"] - wins / (len(pos) * len(neg))) < 1e-9
