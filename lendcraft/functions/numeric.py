@@ -14,20 +14,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with optional fraction, optional exponent; ASCII only.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# A decimal wide enough for any 32-bit integer part plus a long fraction.
-_EXACT = "decimal(38,10)"
+# A decimal wide enough for any 32-bit integer part plus a long fraction, so that
+# 5000.99999999999 is not rounded up before it is cut.
+_EXACT = "decimal(38,28)"
 
 
 def trim_blanks(c: Column) -> Column:
     """Strip leading and trailing spaces and tabs; other characters stay."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def trim_whitespace(c: Column) -> Column:
     """Strip leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
 def blank_to_null(c: Column) -> Column:

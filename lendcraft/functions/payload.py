@@ -1,43 +1,43 @@
 """Servicing event payloads (JSON text).
 
-Text fields are read with one ``from_json`` over a struct of strings. Integer
-fields are read each with a single-field typed schema: Spark's JSON reader then
-accepts only a JSON integer token that fits the type, so ``"51"`` (text),
-``51.0`` or an out-of-range number give NULL instead of a silent cast.
+A payload is parsed once, into a variant that keeps JSON numbers and text apart.
+It is parsed as the only element of an array, so that anything before or after
+the object makes it malformed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
-TEXT_FIELDS = ["Loan_ID", "Purpose_of_Loan", "status", "channel", "topic", "text"]
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in TEXT_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
-)
+def parse(payload: Column) -> Column:
+    """The payload as a variant; NULL unless it is exactly one JSON object."""
+    found = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.try_variant_get(found, "$[1]", "variant").isNull()
+    return F.when(alone & F.startswith(F.schema_of_variant(found), F.lit("ARRAY<OBJECT<")),
+                  F.try_variant_get(found, "$[0]", "variant"))
 
 
-_INTEGER_TYPES = {"bigint": T.LongType(), "int": T.IntegerType()}
+def is_object(parsed: Column) -> Column:
+    """True when the payload is a JSON object (NULL payloads are not)."""
+    return parsed.isNotNull()
 
 
-def parse_text_fields(payload: Column) -> Column:
-    return F.from_json(payload, _TEXT_SCHEMA, _OPTIONS)
+def _kind(parsed: Column, name: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the payload is a JSON object (NULL payloads are not)."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def text_field(parsed: Column, name: str) -> Column:
+    """The value under ``name`` as text, whatever its JSON type."""
+    return F.try_variant_get(parsed, f"$.{name}", "string")
 
 
-def text_field(parsed: Column, name: str) -> Column:
-    return F.when(is_object(parsed), parsed[name])
+def has_text(parsed: Column, name: str) -> Column:
+    """Whether the value under ``name`` is JSON text."""
+    return F.coalesce(_kind(parsed, name) == "STRING", F.lit(False))
 
 
-def integer_field(payload: Column, name: str, sql_type: str = "bigint") -> Column:
-    """A JSON integer value under ``name``; NULL when absent or not an integer."""
-    schema = T.StructType([T.StructField(name, _INTEGER_TYPES[sql_type])])
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE"})[name]
+def integer_field(parsed: Column, name: str, sql_type: str = "bigint") -> Column:
+    """A JSON integer under ``name``; NULL when absent, of another type or out of range."""
+    return F.when(_kind(parsed, name) == "BIGINT", F.try_variant_get(parsed, f"$.{name}", sql_type))

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from lendcraft import schemas
 
 INTERCEPT = "intercept"
-# A stored model has one row per feature plus the intercept.
-MAX_MODEL_ROWS = 10_000
 
 
 def load_coefficients(
@@ -28,12 +26,11 @@ def load_coefficients(
     rows = coefficients
     if model_id is not None:
         rows = rows.where(F.col("model_id") == model_id)
-    rows = rows.select("model_id", "feature", "coefficient").limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("coefficient table is larger than any stored model")
-    ids = {r["model_id"] for r in rows}
+    ids = rows.select("model_id").distinct().limit(2).collect()
     if len(ids) != 1:
-        raise ValueError(f"expected one stored model, found {sorted(map(str, ids))}")
+        raise ValueError("expected exactly one stored model")
+    # one row per feature at most
+    rows = rows.where(F.col("feature").isin([INTERCEPT, *schemas.FEATURES])).select("feature", "coefficient").distinct().collect()
     coefs = {r["feature"]: float(r["coefficient"]) for r in rows}
     if INTERCEPT not in coefs:
         raise ValueError("stored model has no intercept")
@@ -41,7 +38,10 @@ def load_coefficients(
 
 
 def linear_score(coefs: dict[str, float], features: list[str] | None = None) -> Column:
-    names = [f for f in (features or schemas.FEATURES) if f in coefs]
+    names = features or schemas.FEATURES
+    missing = [f for f in names if f not in coefs]
+    if missing:
+        raise ValueError(f"stored model has no coefficient for {', '.join(missing)}")
     expr = F.lit(coefs[INTERCEPT])
     for name in names:
         expr = expr + F.lit(coefs[name]) * F.col(name).cast("double")

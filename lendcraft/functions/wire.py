@@ -4,8 +4,8 @@ A message body is UTF-8 JSON. Two key spellings are in use (see
 ``schemas.WIRE_KEYS``): the consumer's, with every value as text, and the
 producer's, with numbers as JSON numbers. A field takes the consumer key's value
 when it is present and not null, else the producer key's. Keys are
-case-sensitive. A body that is not a JSON object parses to NULLs and is marked
-corrupt.
+case-sensitive. A body that is not exactly one JSON object in UTF-8 parses to
+NULLs and is marked corrupt.
 
 The parse runs once per message inside the JVM (``from_json``); both spellings
 come out of that single parse.
@@ -20,14 +20,11 @@ from pyspark.sql import types as T
 from lendcraft import schemas
 from lendcraft.functions import numeric
 
-CORRUPT = "_corrupt_record"
-
 # Every key of both spellings, read as raw text.
 RAW_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for pair in schemas.WIRE_KEYS for k in pair]
-    + [T.StructField(CORRUPT, T.StringType())]
 )
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # How a non-finite JSON number token reads back as text.
 _NAN = ["NaN", '"NaN"']
@@ -36,18 +33,23 @@ _NEG_INF = ["-Infinity", '"-Infinity"']
 
 
 def decode_body(body: Column) -> Column:
-    """Message bytes as UTF-8 text."""
-    return body.cast("string")
+    """Message bytes as text; NULL where they are not UTF-8."""
+    return F.try_validate_utf8(body.cast("string"))
 
 
 def parse_raw(text: Column) -> Column:
-    """Struct of every wire key as text, plus the corrupt-record marker."""
-    return F.from_json(text, RAW_SCHEMA, _PARSE_OPTIONS)
+    """Struct of every wire key as text; NULL unless the text is one JSON object.
+
+    The text is parsed as the only element of an array, so that anything before
+    or after the object makes it malformed.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(RAW_SCHEMA), _PARSE_OPTIONS)
+    return F.when(F.size(found) == 1, found[0])
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parse found a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def wire_int(raw: Column) -> Column:

@@ -88,7 +88,7 @@ def credit_risk_scoring(spark: SparkSession, root: str, jdbc_url: str | None = N
             "Application_Key", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Risk_Flag", "Default_Probability"
         )
         jdbc.write_jdbc_overwrite(scores, url, "LoanRiskScores", properties)
-    return jdbc.read_jdbc(spark, url, "LoanRiskScores", properties)
+    return jdbc.read_jdbc(spark, url, "LoanRiskScores", properties, partition_column="Application_Key")
 
 
 def risk_model_fit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -191,7 +191,7 @@ def model_scores_jdbc_publish(spark: SparkSession, root: str, jdbc_url: str | No
     scores = risk_scoring_stored_model(spark, root)
     url = jdbc_url or jdbc.embedded_derby_url(publish.output_folder(spark, "model_scores_jdbc_publish", out) + "/db")
     jdbc.write_jdbc_overwrite(scores, url, "LoanRiskScores", properties)
-    return jdbc.read_jdbc(spark, url, "LoanRiskScores", properties).select(
+    return jdbc.read_jdbc(spark, url, "LoanRiskScores", properties, partition_column="Application_Key").select(
         "Application_Key", "Default_Probability", "Risk_Flag"
     )
 
@@ -228,12 +228,14 @@ def risk_distribution_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    scored = stored_model_scores(spark, root).select("Borrower_ID", "Default_Probability")
+    # per borrower and band first, so that a very busy borrower is a few rows in the join
+    scored = stored_model_scores(spark, root).groupBy(
+        "Borrower_ID", scoring.probability_band(F.col("Default_Probability")).alias("band")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("Default_Probability").alias("total"))
     borrowers = tables.read_table(spark, root, "borrowers").select("Borrower_ID", "Customer_Segment")
     joined = scored.join(borrowers, "Borrower_ID", "left")
-    counts = joined.groupBy(
-        "Customer_Segment", scoring.probability_band(F.col("Default_Probability")).alias("band")
-    ).agg(F.count(F.lit(1)).alias("applications"), F.avg("Default_Probability").alias("mean_probability"))
+    counts = joined.groupBy("Customer_Segment", "band").agg(
+        F.sum("n").alias("applications"), (F.sum("total") / F.sum("n")).alias("mean_probability"))
     segment_total = F.sum("applications").over(Window.partitionBy("Customer_Segment"))
     return counts.select(
         "Customer_Segment", "band", "applications",

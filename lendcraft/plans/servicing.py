@@ -96,14 +96,14 @@ def repeat_complainers(spark: SparkSession, root: str, days: int = 7, threshold:
 
 def servicing_payload_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Count events by kind and payload verdict; quarantine those that are not valid."""
-    parsed = payload.parse_text_fields(F.col("payload"))
-    ev = events(spark, root)
+    parsed = F.col("_parsed")
+    ev = events(spark, root).withColumn("_parsed", payload.parse(F.col("payload")))
     obj = payload.is_object(parsed)
     incomplete = (
-        ((F.col("kind") == "application") & payload.text_field(parsed, "Loan_ID").isNull())
+        ((F.col("kind") == "application") & ~payload.has_text(parsed, "Loan_ID"))
         | ((F.col("kind") == "repayment") & (
-            payload.integer_field(F.col("payload"), "Application_Key", "bigint").isNull()
-            | payload.integer_field(F.col("payload"), "installment_no", "bigint").isNull()))
+            payload.integer_field(parsed, "Application_Key").isNull()
+            | payload.integer_field(parsed, "installment_no").isNull()))
         | ((F.col("kind") == "interaction") & payload.text_field(parsed, "channel").isNull())
     )
     verdict = (
@@ -112,7 +112,7 @@ def servicing_payload_validation(spark: SparkSession, root: str, out: str | None
         .when(incomplete, "incomplete")
         .otherwise("valid")
     )
-    judged = ev.withColumn("verdict", verdict)
+    judged = ev.withColumn("verdict", verdict).drop("_parsed")
     folder = publish.output_folder(spark, "servicing_payload_validation", out)
     judged.where(F.col("verdict") != "valid").drop("kind").write.mode("overwrite").parquet(
         f"{folder}/quarantine/servicing_events"
@@ -156,12 +156,11 @@ def repayment_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     The ledger is first reduced to one row per installment with the set of
     amounts paid, so each update matches at most one row.
     """
-    col = F.col("payload")
-    updates = events(spark, root).where(F.col("kind") == "repayment").select(
-        payload.is_object(payload.parse_text_fields(col)).alias("_obj"),
-        payload.integer_field(col, "Application_Key", "bigint").alias("Application_Key"),
-        payload.integer_field(col, "installment_no", "bigint").alias("installment_no"),
-        payload.integer_field(col, "amount", "bigint").alias("amount"),
+    parsed = F.col("_parsed")
+    repayments = events(spark, root).where(F.col("kind") == "repayment").select(payload.parse(F.col("payload")).alias("_parsed"))
+    updates = repayments.select(
+        payload.is_object(parsed).alias("_obj"),
+        *[payload.integer_field(parsed, name).alias(name) for name in ("Application_Key", "installment_no", "amount")],
     )
     ledger = tables.read_distinct(spark, root, "repayments", ["Application_Key", "installment_no", "amount_paid"]).groupBy(
         "Application_Key", F.col("installment_no").cast("long").alias("installment_no")

@@ -9,7 +9,9 @@ never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 NULL_MARKER = "\\N"
 
@@ -27,8 +29,23 @@ CSV_OPTIONS = {
 }
 
 
+def _escaped(field: StructField) -> Column:
+    """Text that begins with a backslash gets another, so that it never reads as NULL."""
+    c = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, StringType):
+        return c
+    return F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(c).alias(field.name)
+
+
+def _unescaped(field: StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, StringType):
+        return c
+    return F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(c).alias(field.name)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.select(*[_escaped(f) for f in df.schema.fields]).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, mode: str = "FAILFAST") -> DataFrame:
@@ -36,4 +53,5 @@ def read_csv(spark: SparkSession, path: str, schema: str, mode: str = "FAILFAST"
 
     ``FAILFAST`` turns a malformed line into an error instead of silent NULLs.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", mode).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", mode).csv(path)
+    return df.select(*[_unescaped(f) for f in df.schema.fields])

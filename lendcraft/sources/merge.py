@@ -12,9 +12,10 @@ The current table is, per key, the row greatest in ``_o`` over the newest
 snapshot and the change sets after it. Every ``compact_every`` batches the
 merge also folds them into a new snapshot, so a read never has more than
 ``compact_every`` change sets to fold. Both folders are written from the same
-inputs each time, so retrying batch ``n`` rewrites the same folders and a
-streaming job that uses its micro-batch id as ``n`` is exactly-once without
-any transaction log.
+inputs each time, so retrying batch ``n`` rewrites the same folders. A streaming
+job names its micro-batches by stream and batch id: a retry finds its number
+again, a stream with a new checkpoint gets new ones, and either is merged
+exactly once without any transaction log.
 
 Every reduction is one ``groupBy(key)`` with ``max_by``, which combines
 map-side, so a hot key is pre-aggregated before the shuffle.
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendcraft.sources import workspace
 
@@ -34,17 +36,32 @@ KEY_METADATA = "merge_key"
 COMPACT_EVERY = 32
 
 
-def _committed(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    found = []
+def _folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folder names by number, committed or not. A change set's name may end in its source."""
+    found = {}
     for name in workspace.list_children(spark, path):
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            if workspace.path_exists(spark, f"{path}/{name}/_SUCCESS"):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+        number = name.removeprefix(prefix).partition(".")[0]
+        if name.startswith(prefix) and number.isdigit():
+            found[int(number)] = name
+    return found
 
 
-def _folder(path: str, prefix: str, n: int) -> str:
-    return f"{path}/{prefix}{n:012d}"
+def _is_committed(spark: SparkSession, path: str, name: str) -> bool:
+    return workspace.path_exists(spark, f"{path}/{name}/_SUCCESS")
+
+
+def _change_set(spark: SparkSession, path: str, version: int | str) -> tuple[int, str]:
+    """Number and folder name of a change set.
+
+    A number names itself. A source, such as one micro-batch of one stream, gets
+    the number it had before, so that a retry rewrites it, or else the next one.
+    """
+    if isinstance(version, int):
+        return version, f"{BATCH}{version:012d}"
+    found = _folders(spark, path, BATCH)
+    known = [n for n, name in found.items() if name.partition(".")[2] == version]
+    number = known[0] if known else max(found, default=-1) + 1
+    return number, f"{BATCH}{number:012d}.{version}"
 
 
 def reduce_latest(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
@@ -73,20 +90,21 @@ def _fold(parts: DataFrame) -> DataFrame:
 
 def _tagged_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
     """The newest snapshot at or below ``upto`` and the change sets after it, unreduced."""
-    snapshots = [s for s in _committed(spark, path, SNAPSHOT) if upto is None or s <= upto]
-    base = snapshots[-1] if snapshots else -1
-    batches = [b for b in _committed(spark, path, BATCH) if b > base and (upto is None or b <= upto)]
-    folders = ([_folder(path, SNAPSHOT, base)] if snapshots else []) + [_folder(path, BATCH, b) for b in batches]
-    if not folders:
+    snapshots = _folders(spark, path, SNAPSHOT)
+    base = next((n for n in sorted(snapshots, reverse=True)
+                 if (upto is None or n <= upto) and _is_committed(spark, path, snapshots[n])), -1)
+    later = [name for n, name in sorted(_folders(spark, path, BATCH).items()) if n > base and (upto is None or n <= upto)]
+    names = ([snapshots[base]] if base >= 0 else []) + [name for name in later if _is_committed(spark, path, name)]
+    if not names:
         return None
-    return spark.read.parquet(*folders)
+    return spark.read.parquet(*[f"{path}/{name}" for name in names])
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current table, or None for a table never written."""
+def read_current(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The current table; one never written is empty, or None without a ``schema``."""
     rows = _tagged_rows(spark, path)
     if rows is None:
-        return None
+        return None if schema is None else spark.createDataFrame([], schema)
     return _fold(rows).drop(ORDER)
 
 
@@ -94,13 +112,13 @@ def compact(spark: SparkSession, path: str, upto: int) -> None:
     """Fold the table as of change set ``upto`` into ``snapshot=<upto>``."""
     rows = _tagged_rows(spark, path, upto)
     if rows is not None:
-        _fold(rows).write.mode("overwrite").parquet(_folder(path, SNAPSHOT, upto))
+        _fold(rows).write.mode("overwrite").parquet(f"{path}/{SNAPSHOT}{upto:012d}")
 
 
 def _write_changes(
-    spark: SparkSession, path: str, tagged: DataFrame, version: int, compact_every: int | None
+    spark: SparkSession, path: str, tagged: DataFrame, version: int, name: str, compact_every: int | None
 ) -> None:
-    _fold(tagged).write.mode("overwrite").parquet(_folder(path, BATCH, version))
+    _fold(tagged).write.mode("overwrite").parquet(f"{path}/{name}")
     if compact_every and version % compact_every == compact_every - 1:
         compact(spark, path, version)
 
@@ -109,12 +127,12 @@ def merge_batch(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
-    version: int,
+    version: int | str,
     keys: list[str],
     order: list[Column | str],
     compact_every: int | None = COMPACT_EVERY,
 ) -> None:
-    """Merge ``batch`` into the table at ``path`` as change set ``version``.
+    """Merge ``batch`` into the table at ``path`` as change set ``version``, a number or a source.
 
     For each key the row greatest in ``order`` wins, whether it comes from the
     table or the batch, so an older row never replaces a newer one and merging
@@ -122,14 +140,14 @@ def merge_batch(
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     tagged = batch.select(*_mark_keys(batch, keys), F.struct(*order_cols).alias(ORDER))
-    _write_changes(spark, path, tagged, version, compact_every)
+    _write_changes(spark, path, tagged, *_change_set(spark, path, version), compact_every)
 
 
 def merge_replace(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
-    version: int,
+    version: int | str,
     keys: list[str],
     compact_every: int | None = COMPACT_EVERY,
 ) -> None:
@@ -138,12 +156,12 @@ def merge_replace(
     Used for running aggregates, whose newest value supersedes older ones: the
     order is the change set's number, so a later batch wins.
     """
+    number, name = _change_set(spark, path, version)
     tagged = batch.select(
-        *_mark_keys(batch, keys), F.struct(F.lit(version).cast("long").alias("batch")).alias(ORDER)
+        *_mark_keys(batch, keys), F.struct(F.lit(number).cast("long").alias("batch")).alias(ORDER)
     )
-    _write_changes(spark, path, tagged, version, compact_every)
+    _write_changes(spark, path, tagged, number, name, compact_every)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    done = _committed(spark, path, BATCH)
-    return done[-1] + 1 if done else 0
+    return max(_folders(spark, path, BATCH), default=-1) + 1

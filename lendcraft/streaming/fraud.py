@@ -32,27 +32,36 @@ ALERT_SCHEMA = (
 )
 
 
-def alert_stream(spark: SparkSession, root: str, keep: list[str] | None = None,
+def message_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source`` itself, if it is a stream with a binary ``body`` (a broker's, say), else the log in that folder."""
+    if isinstance(source, DataFrame):
+        return source
+    return tables.read_stream(spark, source, "application_messages", max_files_per_trigger)
+
+
+def alert_stream(spark: SparkSession, source: str | DataFrame, keep: list[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    messages = tables.read_stream(spark, root, "application_messages", max_files_per_trigger)
-    return fraud.alerts_from_messages(messages, keep)
+    return fraud.alerts_from_messages(message_stream(spark, source, max_files_per_trigger), keep)
 
 
-def start_fraud_alerts(spark: SparkSession, root: str, sink: str, checkpoint: str,
+def start_fraud_alerts(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                        available_now: bool = True, jdbc_url: str | None = None,
                        jdbc_table: str = "FraudAlerts", jdbc_properties: dict | None = None):
     """Start the alert job; appends to Parquet at ``sink`` or to a JDBC table."""
-    alerts = alert_stream(spark, root)
+    alerts = alert_stream(spark, source)
     if jdbc_url:
         return jdbc.stream_to_jdbc(alerts, jdbc_url, jdbc_table, checkpoint, jdbc_properties,
                                    available_now=available_now)
     return runner.append_parquet(alerts, sink, checkpoint, available_now=available_now)
 
 
-def fraud_alert_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def fraud_alert_stream(spark: SparkSession, root: str, out: str | None = None, jdbc_url: str | None = None) -> DataFrame:
     """Run the alert job over everything that has arrived; return the alert table."""
     folder = publish.output_folder(spark, "fraud_alert_stream", out)
     sink = f"{folder}/FraudAlerts"
+    if jdbc_url:
+        runner.finish(start_fraud_alerts(spark, root, sink, f"{folder}/_checkpoint_jdbc", jdbc_url=jdbc_url))
+        return jdbc.read_jdbc(spark, jdbc_url, "FraudAlerts").drop("batch_id", "stream_id")
     runner.finish(start_fraud_alerts(spark, root, sink, f"{folder}/_checkpoint"))
     return spark.read.schema(ALERT_SCHEMA).parquet(sink)
 
@@ -61,13 +70,13 @@ VERDICT_COLUMNS = ["Loan_ID", "seq", "Applicant_Income", "Loan_Amount", "CIBIL_S
                    "Debt_to_Income_Ratio", "FraudFlag", "Fraud_Flag"]
 
 
-def start_latest_verdicts(spark: SparkSession, root: str, table: str, checkpoint: str,
+def start_latest_verdicts(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None):
     """Merge each micro-batch into the verdict table: per Loan_ID the greatest seq wins."""
-    alerts = alert_stream(spark, root, keep=["seq"], max_files_per_trigger=max_files_per_trigger)
+    alerts = alert_stream(spark, source, keep=["seq"], max_files_per_trigger=max_files_per_trigger)
 
     def merge_verdicts(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_batch(batch.sparkSession, table, batch.select(*VERDICT_COLUMNS), batch_id,
+        merge.merge_batch(batch.sparkSession, table, batch.select(*VERDICT_COLUMNS), runner.batch_source(batch.sparkSession, checkpoint, batch_id),
                           keys=["Loan_ID"], order=["seq"])
 
     return runner.for_each_batch(alerts, merge_verdicts, checkpoint, available_now=available_now)
@@ -77,10 +86,10 @@ def latest_fraud_verdict_upsert(spark: SparkSession, root: str, out: str | None
     folder = publish.output_folder(spark, "latest_fraud_verdict_upsert", out)
     table = f"{folder}/fraud_verdicts"
     runner.finish(start_latest_verdicts(spark, root, table, f"{folder}/_checkpoint"))
-    return merge.read_current(spark, table).select(*VERDICT_COLUMNS)
+    return merge.read_current(spark, table, f"seq BIGINT, {ALERT_SCHEMA}").select(*VERDICT_COLUMNS)
 
 
-def start_stream_dedup(spark: SparkSession, root: str, table: str, checkpoint: str,
+def start_stream_dedup(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep the lowest-seq message of each distinct body.
 
@@ -88,12 +97,12 @@ def start_stream_dedup(spark: SparkSession, root: str, table: str, checkpoint: s
     lowest seq winning, so a retry resent in a later batch, or an original that
     arrives after its retry, still leaves only the first message.
     """
-    messages = tables.read_stream(spark, root, "application_messages", max_files_per_trigger)
+    messages = message_stream(spark, source, max_files_per_trigger)
     parsed = fraud.parse_messages(messages, keep=["seq", "enqueued_at", "body"])
     rows = parsed.select("body", "seq", "enqueued_at", "Loan_ID", (-F.col("seq")).alias("_rank"))
 
     def merge_bodies(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_batch(batch.sparkSession, table, batch, batch_id, keys=["body"], order=["_rank"])
+        merge.merge_batch(batch.sparkSession, table, batch, runner.batch_source(batch.sparkSession, checkpoint, batch_id), keys=["body"], order=["_rank"])
 
     return runner.for_each_batch(rows, merge_bodies, checkpoint, available_now=available_now)
 
@@ -102,18 +111,18 @@ def application_stream_dedup(spark: SparkSession, root: str, out: str | None = N
     folder = publish.output_folder(spark, "application_stream_dedup", out)
     table = f"{folder}/first_messages"
     runner.finish(start_stream_dedup(spark, root, table, f"{folder}/_checkpoint"))
-    return merge.read_current(spark, table).select("seq", "enqueued_at", "Loan_ID")
+    return merge.read_current(spark, table, "seq BIGINT, enqueued_at TIMESTAMP, Loan_ID STRING").select("seq", "enqueued_at", "Loan_ID")
 
 
-def start_alerts_per_window(spark: SparkSession, root: str, table: str, checkpoint: str,
+def start_alerts_per_window(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                             minutes: int = 15, available_now: bool = True):
-    alerts = alert_stream(spark, root, keep=["enqueued_at"])
+    alerts = alert_stream(spark, source, keep=["enqueued_at"])
     counts = alerts.groupBy(F.window("enqueued_at", f"{minutes} minutes").alias("w"), "Fraud_Flag").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("FraudFlag") == 1).alias("screened")
     ).select(F.col("w.start").alias("window_start"), "Fraud_Flag", "alerts", "screened")
 
     def merge_counts(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_replace(batch.sparkSession, table, batch, batch_id, keys=["window_start", "Fraud_Flag"])
+        merge.merge_replace(batch.sparkSession, table, batch, runner.batch_source(batch.sparkSession, checkpoint, batch_id), keys=["window_start", "Fraud_Flag"])
 
     return runner.for_each_batch(counts, merge_counts, checkpoint, output_mode="update",
                                  available_now=available_now)
@@ -123,7 +132,8 @@ def fraud_alerts_per_window(spark: SparkSession, root: str, out: str | None = No
     folder = publish.output_folder(spark, "fraud_alerts_per_window", out)
     table = f"{folder}/alerts_per_window"
     runner.finish(start_alerts_per_window(spark, root, table, f"{folder}/_checkpoint"))
-    return merge.read_current(spark, table).select("window_start", "Fraud_Flag", "alerts", "screened")
+    schema = "window_start TIMESTAMP, Fraud_Flag STRING, alerts BIGINT, screened BIGINT"
+    return merge.read_current(spark, table, schema).select("window_start", "Fraud_Flag", "alerts", "screened")
 
 
 ANOMALY_FIELDS = ["Applicant_Income", "Loan_Amount", "CIBIL_Score", "Debt_to_Income_Ratio"]

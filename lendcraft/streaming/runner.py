@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -21,6 +23,16 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps for the life of its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def batch_source(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream or checkpoint gives."""
+    return f"{stream_id(spark, checkpoint)}-{batch_id}"
+
+
 def append_parquet(
     stream: DataFrame,
     sink: str,

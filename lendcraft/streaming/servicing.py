@@ -6,22 +6,17 @@ Every job keeps a checkpoint:
 - ``servicing_event_routing`` tags each event with its kind and appends it under
   ``kind=<kind>`` with Spark's exactly-once file sink, so downstream jobs prune
   to the one kind they read.
-- ``interaction_sentiment_stream`` labels interaction texts as they arrive, with
-  the lexicon inlined into the plan; a lexicon too large to inline is joined
-  with each micro-batch, whose labelled rows overwrite that batch's own folder,
-  so a retried batch is written once.
+- ``interaction_sentiment_stream`` labels interaction texts as they arrive. Each
+  micro-batch overwrites its own folder, so a retried batch is written once; a
+  lexicon of any size uses the same sink and checkpoint.
 - ``orphan_application_events`` anti-joins application events with the loan
   table (a stream-static join, re-planned per micro-batch).
 - ``servicing_events_hourly`` and ``borrower_activity_counts`` drop repeated
   event ids with streaming state and keep running aggregates, merged into a
   keyed table per batch. Hours are bucketed by event time, so a late event
-  updates the hour in which it happened. Copies of an event are exact
-  repeats, so they share ``received_at``, and the stream arrives in
-  ``received_at`` order: a watermark on ``received_at`` with
-  ``arrival_slack`` of delay lets the dedup state forget an id once no copy
-  can still follow, so state holds about ``arrival_slack`` of ids instead of
-  every id ever seen. A copy that comes later than that is older than the
-  watermark and is dropped as late, so it still counts once.
+  updates the hour in which it happened. Events may arrive in any order, years
+  late too, so the ids seen are kept for good; long runs need the RocksDB state
+  store, which holds them on disk.
 - ``repayment_status_upsert`` merges each batch by installment; the latest
   event time wins, so arrival order and batch boundaries do not matter.
 """
@@ -33,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lendcraft.functions import kinds, payload, text, timeutil
 from lendcraft.operators import sentiment
-from lendcraft.sources import merge, publish, tables
+from lendcraft.sources import merge, publish, tables, workspace
 from lendcraft.streaming import runner
 
 EVENT_COLUMNS = ["event_id", "Borrower_ID", "event_time", "received_at", "kind", "payload"]
@@ -55,11 +50,10 @@ def servicing_event_routing(spark: SparkSession, root: str, out: str | None = No
 
 def interaction_texts(events: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Interaction events with topic, text and ``extra`` payload fields."""
-    parsed = payload.parse_text_fields(F.col("payload"))
+    kept = ["event_id", "Borrower_ID", "event_time"]
+    parsed = events.where(F.col("kind") == "interaction").select(*kept, payload.parse(F.col("payload")).alias("_parsed"))
     fields = ["topic", "text"] + list(extra or [])
-    return events.where(F.col("kind") == "interaction").select(
-        "event_id", "Borrower_ID", "event_time", *[payload.text_field(parsed, f).alias(f) for f in fields]
-    )
+    return parsed.select(*kept, *[payload.text_field(F.col("_parsed"), f).alias(f) for f in fields])
 
 
 def interaction_rows(
@@ -73,25 +67,22 @@ INTERACTION_SENTIMENT_COLUMNS = ["event_id", "Borrower_ID", "topic", "Predicted_
 
 
 def interaction_sentiment_stream(
-    spark: SparkSession, root: str, out: str | None = None, max_inline_terms: int = text.MAX_LEXICON_TERMS
+    spark: SparkSession, root: str, out: str | None = None, max_inline_terms: int = text.MAX_LEXICON_TERMS,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     folder = publish.output_folder(spark, "interaction_sentiment_stream", out)
     schema = "event_id BIGINT, Borrower_ID BIGINT, topic STRING, Predicted_Sentiment STRING"
     lexicon = sentiment.load_lexicon(tables.read_table(spark, root, "sentiment_lexicon"), max_inline_terms)
-    if isinstance(lexicon, text.Lexicon):
-        sink = f"{folder}/interaction_sentiment"
-        labelled = interaction_rows(event_stream(spark, root), lexicon).select(*INTERACTION_SENTIMENT_COLUMNS)
-        runner.finish(runner.append_parquet(labelled, sink, f"{folder}/_checkpoint"))
-        return spark.read.schema(schema).parquet(sink)
-
-    sink = f"{folder}/interaction_sentiment_batches"
+    sink, checkpoint = f"{folder}/interaction_sentiment", f"{folder}/_checkpoint"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         labelled = sentiment.label_feedback(batch, lexicon, text_col="text").select(*INTERACTION_SENTIMENT_COLUMNS)
-        labelled.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        source = runner.batch_source(batch.sparkSession, checkpoint, batch_id)
+        labelled.write.mode("overwrite").parquet(f"{sink}/batch={source}")
 
-    texts = interaction_texts(event_stream(spark, root))
-    runner.finish(runner.for_each_batch(texts, write_batch, f"{folder}/_checkpoint_batches"))
+    runner.finish(runner.for_each_batch(interaction_texts(event_stream(spark, root, max_files_per_trigger)), write_batch, checkpoint))
+    if not workspace.path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink).select(*INTERACTION_SENTIMENT_COLUMNS)
 
 
@@ -102,7 +93,7 @@ def orphan_application_events(spark: SparkSession, root: str, out: str | None =
     known = tables.read_table(spark, root, "loan_applications").select("Loan_ID").where(
         F.col("Loan_ID").isNotNull()
     ).distinct()
-    parsed = payload.parse_text_fields(F.col("payload"))
+    parsed = payload.parse(F.col("payload"))
     apps = event_stream(spark, root).where(F.col("kind") == "application").select(
         "event_id", "Borrower_ID", payload.text_field(parsed, "Loan_ID").alias("Loan_ID")
     )
@@ -111,38 +102,37 @@ def orphan_application_events(spark: SparkSession, root: str, out: str | None =
     return spark.read.schema("event_id BIGINT, Borrower_ID BIGINT, Loan_ID STRING").parquet(sink)
 
 
-ARRIVAL_SLACK = "1 day"
-
-
-def distinct_events(events: DataFrame, arrival_slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """The stream with repeated event ids dropped, dedup state bounded by ``arrival_slack``."""
-    return events.withWatermark("received_at", arrival_slack).dropDuplicatesWithinWatermark(["event_id"])
+def distinct_events(events: DataFrame) -> DataFrame:
+    """The stream with repeated event ids dropped, however far apart the copies arrive."""
+    return events.dropDuplicates(["event_id"])
 
 
 def servicing_events_hourly(spark: SparkSession, root: str, out: str | None = None,
-                            arrival_slack: str = ARRIVAL_SLACK, max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     folder = publish.output_folder(spark, "servicing_events_hourly", out)
+    checkpoint = f"{folder}/_checkpoint"
     table = f"{folder}/events_hourly"
     counts = (
-        distinct_events(event_stream(spark, root, max_files_per_trigger), arrival_slack)
+        distinct_events(event_stream(spark, root, max_files_per_trigger))
         .where(F.col("event_time").isNotNull())
         .groupBy(timeutil.utc_hour(F.col("event_time")).alias("hour_start"), "kind")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
     def merge_counts(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_replace(batch.sparkSession, table, batch, batch_id, keys=["hour_start", "kind"])
+        merge.merge_replace(batch.sparkSession, table, batch, runner.batch_source(batch.sparkSession, checkpoint, batch_id), keys=["hour_start", "kind"])
 
-    runner.finish(runner.for_each_batch(counts, merge_counts, f"{folder}/_checkpoint", output_mode="update"))
-    return merge.read_current(spark, table).select("hour_start", "kind", "events")
+    runner.finish(runner.for_each_batch(counts, merge_counts, checkpoint, output_mode="update"))
+    return merge.read_current(spark, table, counts.schema).select("hour_start", "kind", "events")
 
 
 def borrower_activity_counts(spark: SparkSession, root: str, out: str | None = None,
-                             arrival_slack: str = ARRIVAL_SLACK, max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     folder = publish.output_folder(spark, "borrower_activity_counts", out)
+    checkpoint = f"{folder}/_checkpoint"
     table = f"{folder}/borrower_activity"
     totals = (
-        distinct_events(event_stream(spark, root, max_files_per_trigger), arrival_slack)
+        distinct_events(event_stream(spark, root, max_files_per_trigger))
         .groupBy("Borrower_ID")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -154,37 +144,40 @@ def borrower_activity_counts(spark: SparkSession, root: str, out: str | None = N
     )
 
     def merge_totals(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_replace(batch.sparkSession, table, batch, batch_id, keys=["Borrower_ID"])
+        merge.merge_replace(batch.sparkSession, table, batch, runner.batch_source(batch.sparkSession, checkpoint, batch_id), keys=["Borrower_ID"])
 
-    runner.finish(runner.for_each_batch(totals, merge_totals, f"{folder}/_checkpoint", output_mode="update"))
-    return merge.read_current(spark, table).select(
+    runner.finish(runner.for_each_batch(totals, merge_totals, checkpoint, output_mode="update"))
+    return merge.read_current(spark, table, totals.schema).select(
         "Borrower_ID", "events", "applications", "repayments", "interactions", "last_received_at"
     )
 
 
 def repayment_updates(events: DataFrame) -> DataFrame:
     """Repayment updates whose payload names an installment by integer key and number."""
-    parsed = payload.parse_text_fields(F.col("payload"))
-    return events.where(F.col("kind") == "repayment").select(
+    parsed = F.col("_parsed")
+    updates = events.where(F.col("kind") == "repayment").select(
+        "event_id", "event_time", payload.parse(F.col("payload")).alias("_parsed"))
+    return updates.select(
         "event_id",
         "event_time",
-        payload.integer_field(F.col("payload"), "Application_Key", "bigint").alias("Application_Key"),
-        payload.integer_field(F.col("payload"), "installment_no", "int").alias("installment_no"),
+        payload.integer_field(parsed, "Application_Key").alias("Application_Key"),
+        payload.integer_field(parsed, "installment_no", "int").alias("installment_no"),
         payload.text_field(parsed, "status").alias("status"),
-        payload.integer_field(F.col("payload"), "amount", "bigint").alias("amount"),
+        payload.integer_field(parsed, "amount").alias("amount"),
     ).where(F.col("Application_Key").isNotNull() & F.col("installment_no").isNotNull())
 
 
 def repayment_status_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = publish.output_folder(spark, "repayment_status_upsert", out)
+    checkpoint = f"{folder}/_checkpoint"
     table = f"{folder}/installment_status"
     updates = repayment_updates(event_stream(spark, root))
 
     def merge_updates(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_batch(batch.sparkSession, table, batch, batch_id,
+        merge.merge_batch(batch.sparkSession, table, batch, runner.batch_source(batch.sparkSession, checkpoint, batch_id),
                           keys=["Application_Key", "installment_no"], order=["event_time", "event_id"])
 
-    runner.finish(runner.for_each_batch(updates, merge_updates, f"{folder}/_checkpoint"))
-    return merge.read_current(spark, table).select(
+    runner.finish(runner.for_each_batch(updates, merge_updates, checkpoint))
+    return merge.read_current(spark, table, updates.schema).select(
         "Application_Key", "installment_no", "status", "amount", F.col("event_time").alias("updated_at")
     )

@@ -12,6 +12,6 @@ NAMES = sorted(n for n in JOBS if n != "nightly_lake_refresh")
 def test_job_runs_on_odd_tables(spark, odd_root, name):
     df = JOBS[name](spark, odd_root)
     rows = df.collect()
-    assert len(rows) >= 0
+    assert rows, name
     assert df.columns and len(set(df.columns)) == len(df.columns)
     assert all(len(r) == len(df.columns) for r in rows)

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -77,8 +78,11 @@ def test_jdbc_batch_rerun_adds_nothing(spark):
     jdbc.append_batch_once(rows, 0, url, "ALERTS")
     jdbc.append_batch_once(rows, 0, url, "ALERTS")
     jdbc.append_batch_once(rows.limit(1), 1, url, "ALERTS")
-    back = jdbc.read_jdbc(spark, url, "ALERTS")
-    assert sorted(tuple(r) for r in back.collect()) == [("A", 1, 0), ("A", 1, 0), ("A", 1, 1), ("B", 2, 0)]
+    jdbc.append_batch_once(rows.limit(1), 0, url, "ALERTS", stream_id="another")
+    for column in (None, "batch_id"):
+        back = jdbc.read_jdbc(spark, url, "ALERTS", partition_column=column)
+        assert sorted(tuple(r) for r in back.collect()) == [
+            ("A", 1, "", 0), ("A", 1, "", 0), ("A", 1, "", 1), ("A", 1, "another", 0), ("B", 2, "", 0)]
 
 
 def test_servicing_routing_restart_adds_nothing(spark, root):
@@ -107,40 +111,98 @@ def test_interaction_stream_with_joined_lexicon_equals_inline(spark, root):
     assert _bag(joined) == _bag(inline) == _bag(again)
 
 
-def _events_in_arrival_files(spark, root, parts=4):
-    """A tables folder whose servicing events arrive as several files in received_at order,
-    followed by a last file of late copies of early events."""
-    import time
-
-    folder = _scratch()
-    path = os.path.join(folder, "servicing_events.parquet")
+def _split_events(spark, root, parts=4):
+    """Folders with a part of the servicing events each, newest arrivals first, then copies of old events."""
     events = tables.read_table(spark, root, "servicing_events")
-    ranked = events.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at", "event_id")))
-    for k in range(1, parts + 1):
-        ranked.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(path)
-        time.sleep(1.1)
-    early = events.orderBy("received_at", "event_id").limit(200)
-    early.coalesce(1).write.mode("append").parquet(path)
-    return folder
+    ranked = events.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.desc("received_at"), "event_id")))
+    pieces = [ranked.where(F.col("_part") == k).drop("_part") for k in range(1, parts + 1)]
+    return [*pieces, events.orderBy("received_at", "event_id").limit(200)]
 
 
-def test_bounded_dedup_counts_each_event_once_across_batches(spark, root):
+def test_events_that_arrive_in_any_order_and_after_restarts_count_once(spark, root):
     from lendcraft.functions import kinds, timeutil
 
-    folder = _events_in_arrival_files(spark, root)
+    folder, hourly_out, activity_out = _scratch(), _scratch(), _scratch()
+    for piece in _split_events(spark, root):
+        piece.coalesce(1).write.mode("append").parquet(os.path.join(folder, "servicing_events.parquet"))
+        hourly = servicing_streams.servicing_events_hourly(spark, folder, out=hourly_out)
+        activity = servicing_streams.borrower_activity_counts(spark, folder, out=activity_out)
     ev = tables.read_distinct(spark, root, "servicing_events")
-    expected_hourly = ev.where(F.col("event_time").isNotNull()).groupBy(
-        timeutil.utc_hour(F.col("event_time")).alias("hour_start"),
-        kinds.event_kind(F.col("event_type")).alias("kind")).count()
     kind = kinds.event_kind(F.col("event_type"))
+    expected_hourly = ev.where(F.col("event_time").isNotNull()).groupBy(
+        timeutil.utc_hour(F.col("event_time")).alias("hour_start"), kind.alias("kind")).count()
     expected_activity = ev.groupBy("Borrower_ID").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(kind == "application").alias("applications"),
         F.count_if(kind == "repayment").alias("repayments"), F.count_if(kind == "interaction").alias("interactions"),
         F.max("received_at").alias("last_received_at"))
-    for slack in ("1 second", "1 day"):
-        hourly = servicing_streams.servicing_events_hourly(spark, folder, out=_scratch(), arrival_slack=slack,
-                                                           max_files_per_trigger=1)
-        assert _bag(hourly) == _bag(expected_hourly), slack
-        activity = servicing_streams.borrower_activity_counts(spark, folder, out=_scratch(), arrival_slack=slack,
-                                                              max_files_per_trigger=1)
-        assert _bag(activity) == _bag(expected_activity), slack
+    assert _bag(hourly) == _bag(expected_hourly)
+    assert _bag(activity) == _bag(expected_activity)
+
+
+def test_lexicon_growth_between_runs_keeps_every_event_once(spark, root):
+    """The second run labels by a joined lexicon; it goes on where the first one stopped."""
+    folder, out = _scratch(), _scratch()
+    path = os.path.join(folder, "servicing_events.parquet")
+    tables.read_table(spark, root, "sentiment_lexicon").write.parquet(os.path.join(folder, "sentiment_lexicon.parquet"))
+    first, second, *_ = _split_events(spark, root, 2)
+    first.coalesce(1).write.parquet(path)
+    servicing_streams.interaction_sentiment_stream(spark, folder, out=out)
+    second.coalesce(1).write.mode("append").parquet(path)
+    grown = servicing_streams.interaction_sentiment_stream(spark, folder, out=out, max_inline_terms=0)
+    assert _bag(grown) == _bag(servicing_streams.interaction_sentiment_stream(spark, root, out=_scratch()))
+
+
+def test_new_checkpoint_on_an_existing_merge_table_loses_nothing(spark, root):
+    folder, msgs = _split_messages(spark, root, parts=2)
+    out = _scratch()
+    table = os.path.join(out, "verdicts")
+    runner.finish(fraud_streams.start_latest_verdicts(spark, folder, table, os.path.join(out, "ck1")))
+    merge.compact(spark, table, merge.next_version(spark, table) - 1)
+    # a made-up newer message for a loan that the table does not know
+    extra = spark.createDataFrame(
+        [(10**12, 0, None, bytearray(b'{"Loan_ID":"NEW"}'))], "seq long, partition_id int, enqueued_at timestamp, body binary")
+    extra.write.parquet(os.path.join(out, "more", "application_messages.parquet"))
+    for _ in range(2):
+        runner.finish(fraud_streams.start_latest_verdicts(spark, os.path.join(out, "more"), table, os.path.join(out, "ck2")))
+    ids = {r["Loan_ID"] for r in merge.read_current(spark, table).collect()}
+    assert "NEW" in ids and len(ids) > 1
+    assert merge.next_version(spark, table) == 2
+
+
+def test_streams_without_messages_give_empty_tables(spark, root):
+    folder = _scratch()
+    for name in ("application_messages", "servicing_events"):
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+    for job in (fraud_streams.latest_fraud_verdict_upsert, fraud_streams.application_stream_dedup,
+                fraud_streams.fraud_alerts_per_window, servicing_streams.servicing_events_hourly,
+                servicing_streams.borrower_activity_counts, servicing_streams.repayment_status_upsert):
+        df = job(spark, folder)
+        assert df.count() == 0 and df.columns
+
+
+def test_command_line_resumes_a_stream(spark, root, monkeypatch):
+    from lendcraft.__main__ import main
+
+    out, result = _scratch(), os.path.join(_scratch(), "result")
+    counts = []
+    for _ in range(2):
+        main(["fraud_alert_stream", root, result, "--out", out])
+        counts.append(spark.read.parquet(result).count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_jdbc_errors_other_than_a_missing_table_are_raised(spark):
+    url = jdbc.embedded_derby_url(os.path.join(_scratch(), "db"))
+    assert not jdbc._table_exists(spark, url, "NOTHING", jdbc._props(None, url))
+    with pytest.raises(Exception):
+        jdbc._table_exists(spark, "jdbc:derby:/tmp/no-such-database", "NOTHING", jdbc._props(None, url))
+
+
+def test_alerts_stream_into_a_database_once(spark, root):
+    out = _scratch()
+    url = jdbc.embedded_derby_url(os.path.join(out, "db"))
+    for _ in range(2):
+        got = fraud_streams.fraud_alert_stream(spark, root, out=out, jdbc_url=url)
+    expected = fraud.alerts_from_messages(tables.read_table(spark, root, "application_messages"))
+    ratio = F.when(~F.isnan("Debt_to_Income_Ratio"), F.col("Debt_to_Income_Ratio"))
+    assert _bag(got) == _bag(expected.withColumn("Debt_to_Income_Ratio", ratio))
