@@ -58,6 +58,11 @@ BATCH_JOBS = {
     "collections_cure_rates": reports.collections_cure_rates,
     "borrower_segment_drift": reports.borrower_segment_drift,
     "score_drift_by_channel": credit_risk.score_drift_by_channel,
+    "expected_credit_loss": credit_risk.expected_credit_loss,
+    "branch_intake_scoring": credit_risk.branch_intake_scoring,
+    "channel_fraud_velocity": fraud.channel_fraud_velocity,
+    "linked_borrower_rings": fraud.linked_borrower_rings,
+    "loan_version_history": lake.loan_version_history,
     "late_event_report": servicing.late_event_report,
     "interaction_sessions": servicing.interaction_sessions,
     "repeat_complainers": servicing.repeat_complainers,

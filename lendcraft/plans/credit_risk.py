@@ -341,3 +341,46 @@ WITH s AS (
 )
 SELECT *, SUM(psi_term) OVER (PARTITION BY Channel) AS psi FROM t
 """
+
+
+def expected_credit_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Expected loss of every approved loan: default probability times the amount not yet repaid.
+
+    Interest and recoveries are left out. Every submission is a loan of its own.
+    """
+    approved = stored_model_scores(spark, root).where(F.col("Loan_Status") == "Approved")
+    repaid = repayment.history_per_loan(
+        tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS)).select("Application_Key", "total_paid")
+    exposure = F.greatest(F.lit(0), F.col("Loan_Amount").cast("long") - F.coalesce("total_paid", F.lit(0)))
+    return approved.join(repaid, "Application_Key", "left").select(
+        "Application_Key", exposure.alias("exposure"), "Default_Probability",
+        (F.col("Default_Probability") * exposure).alias("expected_loss"))
+
+
+EXPECTED_CREDIT_LOSS_SQL = f"""
+WITH paid AS (SELECT Application_Key, SUM(COALESCE(amount_paid, 0)) AS paid
+              FROM (SELECT DISTINCT * FROM repayments) GROUP BY Application_Key),
+s AS (SELECT Application_Key, Loan_Amount, {_stored_probability_sql("Default_Probability")}
+      FROM (SELECT DISTINCT * FROM loan_applications) WHERE Loan_Status = 'Approved' AND {_COMPLETE_SQL})
+SELECT Application_Key, CAST(GREATEST(0, Loan_Amount - COALESCE(paid, 0)) AS BIGINT) AS exposure, Default_Probability,
+       Default_Probability * GREATEST(0, Loan_Amount - COALESCE(paid, 0)) AS expected_loss
+FROM s LEFT JOIN paid USING (Application_Key)
+"""
+
+
+def branch_intake_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score the branches' raw intake lines with the stored model and publish the scores.
+
+    Lines pass the same cleaning and quarantine as the processed zone. Of a line
+    that was delivered several times, the one with the smallest row id is scored.
+    """
+    from lendcraft.plans import lake
+
+    folder = publish.output_folder(spark, "branch_intake_scoring", out)
+    processed, _ = lake.ingest_intake(spark, root, folder)
+    line = ["source_file", "line_no", *schemas.INTAKE_TEXT_COLUMNS]
+    first = tables.read_table(spark, root, "loan_intake_raw").groupBy(*line).agg(F.min("intake_row_id").alias("intake_row_id"))
+    complete = processed.join(first.select("intake_row_id"), "intake_row_id", "left_semi").where(scoring.all_features_present())
+    scores = risk.score_with_stored_model(complete, stored_model(spark, root)).select(
+        "intake_row_id", "Loan_ID", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Risk_Flag", "Default_Probability")
+    return publish.publish_parquet(scores, f"{folder}/intake_scores")

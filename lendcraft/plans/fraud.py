@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendcraft.operators import fraud
+from lendcraft.functions import timeutil
+from lendcraft.operators import components, fraud
 from lendcraft.sources import publish, tables
 
 FRAUD_COLUMNS = ["Application_Key", "Loan_ID", "Applicant_Income", "Loan_Amount", "CIBIL_Score",
@@ -174,3 +175,35 @@ def application_event_encoding(spark: SparkSession, root: str, out: str | None =
 def read_replayed_events(spark: SparkSession, path: str) -> DataFrame:
     """The replay files as a message stream with a binary ``body``."""
     return spark.readStream.text(path).select(F.col("value").cast("binary").alias("body"))
+
+
+def channel_fraud_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud verdicts per application channel and week of arrival in the message stream.
+
+    Messages carry no channel, so an alert takes that of the latest submission
+    under its loan number; unknown numbers form the NULL channel. Alerts are
+    counted per number and week before the join.
+    """
+    alerts = fraud.alerts_from_messages(tables.read_table(spark, root, "application_messages"), keep=["enqueued_at"])
+    weekly = alerts.groupBy("Loan_ID", F.trunc(timeutil.utc_date(F.col("enqueued_at")), "week").alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("Fraud_Flag") == "Fraud").alias("bad"))
+    channels = tables.read_table(spark, root, "loan_applications").where("Loan_ID != ''").groupBy("Loan_ID").agg(
+        F.max_by("Channel", F.struct("Submitted_At", "Application_Key")).alias("Channel"))
+    return weekly.join(channels, "Loan_ID", "left").groupBy("Channel", "week").agg(
+        F.sum("n").alias("alerts"), F.sum("bad").alias("fraud")
+    ).withColumn("fraud_share", F.col("fraud") / F.col("alerts"))
+
+
+def linked_borrower_rings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Groups of borrowers connected, directly or through others, by shared loan numbers."""
+    folder = publish.output_folder(spark, "linked_borrower_rings", out)
+    filed = tables.read_table(spark, root, "loan_applications").where("Loan_ID != ''").select("Loan_ID", "Borrower_ID").distinct()
+    # every borrower of a loan number is linked with its smallest one
+    first = filed.groupBy("Loan_ID").agg(F.min("Borrower_ID").alias("a"))
+    links = filed.join(first, "Loan_ID").where("a != Borrower_ID").select("a", F.col("Borrower_ID").alias("b")).distinct()
+    others = components.components(spark, links, f"{folder}/steps")
+    members = others.union(others.select("component", "component")).distinct().toDF("Borrower_ID", "ring_id")
+    sizes = members.groupBy("ring_id").agg(F.count(F.lit(1)).alias("borrowers"))
+    loans = filed.join(members, "Borrower_ID").select("ring_id", "Loan_ID").distinct().groupBy("ring_id").agg(
+        F.count(F.lit(1)).alias("loans"))
+    return members.join(sizes, "ring_id").join(loans, "ring_id").select("Borrower_ID", "ring_id", "borrowers", "loans")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
@@ -145,6 +145,45 @@ WHERE Loan_ID IS NOT NULL AND Loan_ID <> ''
 QUALIFY row_number() OVER (PARTITION BY Loan_ID ORDER BY Submitted_At DESC, Application_Key DESC) = 1
 """
 
+def merge_versions(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Add a batch of submissions to the history; one already there changes nothing."""
+    rows = batch.where(F.col("Loan_ID") != "").select(*VERSION_COLUMNS)
+    merge.merge_batch(spark, table, rows, merge.next_version(spark, table), keys=["Application_Key"], order=["Submitted_At"])
+
+
+def loan_versions(history: DataFrame) -> DataFrame:
+    """Every submission with the period in which it was its loan's valid one."""
+    order = Window.partitionBy("Loan_ID").orderBy("Submitted_At", "Application_Key")
+    following = F.lead("Submitted_At").over(order)
+    return history.select(
+        "Loan_ID", F.row_number().over(order).alias("version"), "Application_Key", F.col("Submitted_At").alias("valid_from"),
+        following.alias("valid_to"), following.isNull().alias("is_current"), "Loan_Amount", "Loan_Status")
+
+
+VERSION_COLUMNS = ["Loan_ID", "Application_Key", "Submitted_At", "Loan_Amount", "Loan_Status"]
+
+
+def loan_version_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The full history of every loan number, kept between runs and extended by each load.
+
+    The table holds submissions; periods follow from their order, so one that
+    arrives late splits the version it falls into.
+    """
+    table = f"{publish.output_folder(spark, 'loan_version_history', out)}/loan_versions"
+    merge_versions(spark, tables.read_table(spark, root, "loan_applications"), table)
+    return loan_versions(merge.read_current(spark, table, LOAN_VERSION_SCHEMA))
+
+
+LOAN_VERSION_SCHEMA = "Loan_ID STRING, Application_Key BIGINT, Submitted_At TIMESTAMP, Loan_Amount INT, Loan_Status STRING"
+
+LOAN_VERSION_HISTORY_SQL = """
+SELECT Loan_ID, CAST(row_number() OVER w AS INT) AS version, Application_Key, Submitted_At AS valid_from,
+       lead(Submitted_At) OVER w AS valid_to, lead(Submitted_At) OVER w IS NULL AS is_current, Loan_Amount, Loan_Status
+FROM (SELECT DISTINCT Loan_ID, Application_Key, Submitted_At, Loan_Amount, Loan_Status FROM loan_applications)
+WHERE Loan_ID <> ''
+WINDOW w AS (PARTITION BY Loan_ID ORDER BY Submitted_At, Application_Key)
+"""
+
 LEDGER_COLUMNS = ["payment_id", "Application_Key", "installment_no", "due_date", "amount_due", "amount_paid",
                   "paid_at", "status", "posted_at", "pay_channel"]
 
@@ -209,6 +248,11 @@ def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
         "curated/repayment_features": lambda: curated_repayment_features(spark, root, f"{folder}/curated"),
     }
     jobs = {**reports.NIGHTLY_REPORTS,
+            "sentiment_trends": sentiment.sentiment_trends,
+            "sentiment_by_loan_status": sentiment.sentiment_by_loan_status,
+            "fraud_rate_by_property_area": fraud.fraud_rate_by_property_area,
+            "risk_calibration_report": credit_risk.risk_calibration_report,
+            "expected_credit_loss": credit_risk.expected_credit_loss,
             "risk_distribution_by_segment": credit_risk.risk_distribution_by_segment,
             "score_drift_by_channel": credit_risk.score_drift_by_channel}
     for name, job in jobs.items():

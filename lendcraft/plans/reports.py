@@ -292,6 +292,9 @@ def stratified_review_sample(spark: SparkSession, root: str, fraction: float = 0
     return sample.select("Application_Key", "Loan_Status")
 
 
+PURPOSE_SALTS = 64
+
+
 def income_outliers_by_purpose(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
     """Applicants more than ``threshold`` population standard deviations from
     their purpose group's mean income.
@@ -304,7 +307,10 @@ def income_outliers_by_purpose(spark: SparkSession, root: str, threshold: float
     stats = loans.groupBy(F.col("Purpose_of_Loan").alias("_purpose")).agg(
         F.avg("Applicant_Income").alias("_mean"), F.stddev_pop("Applicant_Income").alias("_std")
     )
-    joined = loans.join(stats, loans["Purpose_of_Loan"].eqNullSafe(stats["_purpose"]), "inner")
+    # a handful of purposes would be as many tasks; salting spreads each over PURPOSE_SALTS
+    stats = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(PURPOSE_SALTS - 1))))
+    salt = F.pmod(F.xxhash64(loans["Application_Key"]), F.lit(PURPOSE_SALTS)) == stats["_salt"]
+    joined = loans.join(stats, loans["Purpose_of_Loan"].eqNullSafe(stats["_purpose"]) & salt, "inner")
     z = (F.col("Applicant_Income") - F.col("_mean")) / F.col("_std")
     return joined.where((F.col("_std") > 0) & (F.abs(z) > threshold)).select(
         "Application_Key", "Purpose_of_Loan", "Applicant_Income", z.alias("z")
