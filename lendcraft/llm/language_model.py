@@ -186,6 +186,23 @@ def _score(table: WordTable, log_probability: np.ndarray, payload: list[str]):
     return score
 
 
+def _frequent_words(counts: DataFrame) -> dict[str, list]:
+    """Words above the lowest count that leaves at most FREQUENT_WORDS, most frequent first.
+
+    The limit is read off a short histogram of counts, so no task sorts all words.
+    """
+    step = F.floor(F.log2("n") * 16)
+    most, lowest = FREQUENT_WORDS, 1 << 20
+    for at, words in sorted(map(tuple, counts.groupBy(step).count().collect()), reverse=True):
+        most -= words
+        if most < 0:
+            break
+        lowest = at
+    found = counts.where(step >= lowest).toArrow()
+    order = np.lexsort([found["word"].to_numpy(), -found["n"].to_numpy()])
+    return found.take(pa.array(order)).to_pydict()
+
+
 def score_texts(
     docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -212,8 +229,7 @@ def score_texts(
     )
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end_count = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # a bounded table: FREQUENT_WORDS rows
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().to_pydict()
+    top = _frequent_words(counts.where(F.col("word") != END))
     hashes = np.array(top["word"], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     own = np.where(np.arange(len(hashes)) < OWN_CLASSES, np.arange(len(hashes)), -1)
