@@ -26,7 +26,7 @@ WORDS = (
 )
 #: Characters of text encoded at once, and words remembered between batches.
 SLICE_CHARS = 1 << 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 
 _NEVER = np.int64(1) << 60
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,19 +73,33 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "purity")
 
 
-def _ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return pa.array([
-        hashlib.sha256(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for row in ids])
-
-
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Encode every document, decode it again, and digest both results."""
+    """Encode every document, decode it again, and digest both results.
+
+    Ids are digested as little-endian unsigned 32-bit integers. Both steps take a
+    slice of texts at a time, so no column of ids is ever held.
+    """
     path = default_tokenizer()
-    coded = _table(spark, root, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(_ids_digest, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = bpe.encoder(path)
+        digest = lambda content: hashlib.sha256(content).hexdigest()
+        for batch in batches:
+            done = 0
+            for texts in bpe.slices(batch.column("text")):
+                ids, ends = coder.encode(texts)
+                decoded, numbers = coder.vocabulary.decode(ids, ends), ids.astype("<u4")
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(done, len(texts)), pa.array(ends[1:] - ends[:-1]),
+                        pa.array([digest(numbers[i:j].tobytes()) for i, j in zip(ends[:-1], ends[1:], strict=True)]),
+                        pa.array([digest(text.encode()) for text in decoded]),
+                    ],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                done += len(texts)
+
+    return _table(spark, root, "documents").select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _read_back(formatted: pa.Array, loss_spans: pa.Array) -> pa.Array:
