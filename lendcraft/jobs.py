@@ -58,6 +58,9 @@ BATCH_JOBS = {
     "collections_cure_rates": reports.collections_cure_rates,
     "borrower_segment_drift": reports.borrower_segment_drift,
     "score_drift_by_channel": credit_risk.score_drift_by_channel,
+    "application_credit_history": credit_risk.application_credit_history,
+    "repayment_default_risk": credit_risk.repayment_default_risk,
+    "risk_model_tuning": credit_risk.risk_model_tuning,
     "expected_credit_loss": credit_risk.expected_credit_loss,
     "branch_intake_scoring": credit_risk.branch_intake_scoring,
     "channel_fraud_velocity": fraud.channel_fraud_velocity,
@@ -75,6 +78,7 @@ BATCH_JOBS = {
 
 STREAMING_JOBS = {
     "fraud_alert_stream": fraud_streams.fraud_alert_stream,
+    "loan_book_replay_screening": fraud_streams.loan_book_replay_screening,
     "latest_fraud_verdict_upsert": fraud_streams.latest_fraud_verdict_upsert,
     "application_stream_dedup": fraud_streams.application_stream_dedup,
     "fraud_alerts_per_window": fraud_streams.fraud_alerts_per_window,
@@ -84,6 +88,7 @@ STREAMING_JOBS = {
     "orphan_application_events": servicing_streams.orphan_application_events,
     "servicing_events_hourly": servicing_streams.servicing_events_hourly,
     "borrower_activity_counts": servicing_streams.borrower_activity_counts,
+    "missed_payment_contacts": servicing_streams.missed_payment_contacts,
     "repayment_status_upsert": servicing_streams.repayment_status_upsert,
 }
 

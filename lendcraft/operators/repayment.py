@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcraft.functions import numeric, timeutil
+from lendcraft.operators import windows
 
 FEATURE_COLUMNS = ["payments", "missed_payments", "total_paid"]
 # Repayment columns the per-loan history reads.
@@ -45,6 +46,32 @@ def repayment_features(keys: DataFrame, repayments: DataFrame) -> DataFrame:
     )
 
 
+KNOWN_COLUMNS = ["known_payments", "known_missed", "known_paid"]
+
+
+def known_history(applications: DataFrame, repayments: DataFrame) -> DataFrame:
+    """What repayments had shown of each application's borrower when it was submitted.
+
+    Counts repayments of the borrower's other applications posted before
+    ``Submitted_At``: all, missed ones, and the amount paid. The borrower's
+    totals up to that time are taken first and the application's own subtracted.
+    """
+    posted = repayments.select(
+        "Application_Key", "posted_at", F.lit(1).cast("long").alias("known_payments"),
+        is_missed(F.col("status")).cast("long").alias("known_missed"),
+        F.coalesce(F.col("amount_paid").cast("long"), F.lit(0)).alias("known_paid"),
+    ).join(applications.select("Application_Key", "Borrower_ID", "Submitted_At"), "Application_Key")
+    own = posted.where(F.col("posted_at") < F.col("Submitted_At")).groupBy("Application_Key").agg(
+        *[F.sum(c).alias(f"own_{c}") for c in KNOWN_COLUMNS])
+    nothing = [F.lit(0).cast("long").alias(c) for c in KNOWN_COLUMNS]
+    moments = applications.select("Application_Key", "Borrower_ID", F.col("Submitted_At").alias("at"), *nothing).union(
+        posted.select(F.lit(None).cast("long"), "Borrower_ID", "posted_at", *KNOWN_COLUMNS))
+    totals = windows.totals_before(moments, "Borrower_ID", "at", KNOWN_COLUMNS).where(F.col("Application_Key").isNotNull())
+    return totals.join(own, "Application_Key", "left").select(
+        "Application_Key", "Borrower_ID",
+        *[(F.col(c) - F.coalesce(f"own_{c}", F.lit(0))).alias(c) for c in KNOWN_COLUMNS])
+
+
 DPD_BUCKETS = [(0, 0, "current"), (1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90")]
 
 

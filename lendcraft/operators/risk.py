@@ -14,9 +14,13 @@ driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,3 +155,28 @@ def test_auc(scored: DataFrame, label_col: str = "label") -> float | None:
         rawPredictionCol="Default_Probability", labelCol=label_col, metricName="areaUnderROC"
     )
     return float(evaluator.evaluate(scored.withColumn(label_col, F.col(label_col).cast("double"))))
+
+
+def fit_penalized(train: DataFrame, penalty: float, features: list[str] | None = None) -> PipelineModel:
+    """Logistic regression with a ridge penalty on the coefficients of standardized features."""
+    assembler = VectorAssembler(inputCols=list(features or schemas.FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=penalty, standardization=True)]).fit(train)
+
+
+def cross_validate(rows: DataFrame, penalties: list[float], folds: int, at_once: int = 5) -> list[tuple[float, float | None]]:
+    """Mean held-out area under the ROC curve of each penalty, over the folds that hold both labels.
+
+    ``rows`` has a column ``fold`` and should be cached. Fits run ``at_once`` at
+    a time; only their areas come back.
+    """
+    def area(task: tuple[float, int]) -> float | None:
+        penalty, held_out = task
+        model = fit_penalized(rows.where(F.col("fold") != held_out), penalty)
+        scored = model.transform(rows.where(F.col("fold") == held_out))
+        return test_auc(scored.select("label", vector_to_array("probability")[1].alias("Default_Probability")))
+
+    mixed = [r["fold"] for r in rows.groupBy("fold").agg(F.countDistinct("label").alias("labels")).where("labels = 2").collect()]
+    tasks = [(p, f) for p in penalties for f in sorted(mixed)]
+    with ThreadPoolExecutor(at_once) as pool:
+        areas = dict(zip(tasks, pool.map(area, tasks), strict=True))
+    return [(p, sum(areas[p, f] for f in mixed) / len(mixed) if mixed else None) for p in penalties]

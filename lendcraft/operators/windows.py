@@ -2,12 +2,15 @@
 
 A window partitioned by borrower sends every event of a borrower to one task;
 a shared account holding a large share of all events would then run as a single
-straggler. Both helpers here split each key by time bucket as well:
+straggler. The helpers here split each key by time bucket as well:
 
 - ``rolling_count`` counts, for every row, the rows of its key in the span
   ``[t - span, t]``. Rows are partitioned by (key, bucket); each row is also
   copied, as context only, into the next buckets that its span can reach, so
   every frame is complete inside one (key, bucket) partition.
+- ``totals_before`` sums, for every row, the earlier rows of its key: within the
+  row's own day by a window, and over earlier days by their totals.
+- ``first_after`` finds the first event of a key within a span after each row.
 - ``sessionize`` splits each key's events into sessions separated by gaps
   longer than ``gap``. Sessions are first built inside (key, day) chunks and
   then chained across chunk edges over the far smaller set of chunk sessions.
@@ -61,6 +64,38 @@ def rolling_count(
     return counted.where(F.col("_own")).select(*df.columns, out)
 
 
+def totals_before(df: DataFrame, key: str, ts: str, values: list[str], chunk_us: int = MICROS_PER_DAY) -> DataFrame:
+    """Replaces each of ``values`` by its sum over rows of the same ``key`` at an earlier time; 0 without any."""
+    t, chunk = "_t", "_chunk"
+    others = [c for c in df.columns if c not in values]
+    base = df.withColumn(t, _micros(ts)).withColumn(chunk, F.floor(F.col(t) / F.lit(chunk_us)))
+    same_chunk = Window.partitionBy(key, chunk).orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = base.groupBy(key, chunk).agg(*[F.sum(v).alias(v) for v in values]).select(
+        key, chunk, *[F.sum(v).over(earlier_chunks).alias(f"_before_{v}") for v in values])
+    summed = base.select(*others, chunk, *[F.sum(v).over(same_chunk).alias(v) for v in values])
+    zero = F.lit(0)
+    return summed.join(chunks, [key, chunk], "left").select(
+        *others, *[(F.coalesce(v, zero) + F.coalesce(f"_before_{v}", zero)).alias(v) for v in values])
+
+
+def first_after(df: DataFrame, key: str, ts: str, is_answer: str, span_us: int, out: str) -> DataFrame:
+    """Rows that are no answers, with the time ``out`` of the key's first answer in ``(t, t + span_us]``.
+
+    ``is_answer`` names a boolean column. Keys are split into buckets of the
+    span's length; an answer is copied into the bucket before its own as well.
+    """
+    t, bucket = "_t", "_bucket"
+    base = df.withColumn(t, _micros(ts)).withColumn(bucket, F.floor(F.col(t) / F.lit(span_us)))
+    copies = F.when(F.col(is_answer), F.array(F.col(bucket), F.col(bucket) - 1)).otherwise(F.array(bucket))
+    placed = base.withColumn(bucket, F.explode(copies))
+    # latest first, so that the frame only grows
+    later = Window.partitionBy(key, bucket).orderBy(-F.col(t)).rangeBetween(Window.unboundedPreceding, -1)
+    found = placed.withColumn("_first", F.min(F.when(F.col(is_answer), F.col(t))).over(later)).where(~F.col(is_answer))
+    in_span = F.when(F.col("_first") - F.col(t) <= span_us, F.timestamp_micros("_first"))
+    return found.select(*[c for c in df.columns if c != is_answer], in_span.alias(out))
+
+
 def sessionize(
     df: DataFrame,
     key: str,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
-from lendcraft.functions import scoring, timeutil
+from lendcraft.functions import scoring, split, timeutil
 from lendcraft.operators import repayment, risk
 from lendcraft.sources import jdbc, publish, tables
 
@@ -384,3 +384,60 @@ def branch_intake_scoring(spark: SparkSession, root: str, out: str | None = None
     scores = risk.score_with_stored_model(complete, stored_model(spark, root)).select(
         "intake_row_id", "Loan_ID", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Risk_Flag", "Default_Probability")
     return publish.publish_parquet(scores, f"{folder}/intake_scores")
+
+
+PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0]
+
+
+def risk_model_tuning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare ridge penalties for the rejection model by five-fold cross-validation.
+
+    The best one, the smallest on ties, is refitted on all training rows and saved.
+    """
+    folder = publish.output_folder(spark, "risk_model_tuning", out)
+    train = training_split(spark, root).where(F.col("split") == "train")
+    with cached(train.withColumn("fold", split.fold(F.col("Application_Key"), 5))) as rows:
+        areas = risk.cross_validate(rows, PENALTIES, 5)
+        best = max(areas, key=lambda a: (a[1] if a[1] is not None else 0.0, -a[0]))[0]
+        risk.fit_penalized(rows, best).write().overwrite().save(f"{folder}/pipeline")
+    return spark.createDataFrame(
+        [(penalty, area, penalty == best) for penalty, area in areas], "penalty DOUBLE, mean_auc DOUBLE, selected BOOLEAN")
+
+
+def application_credit_history(spark: SparkSession, root: str) -> DataFrame:
+    """What the lender knew of each borrower's other loans when an application arrived."""
+    applications = tables.read_distinct(spark, root, "loan_applications", ["Borrower_ID", "Submitted_At"])
+    return repayment.known_history(
+        applications, tables.read_distinct(spark, root, "repayments", [*repayment.HISTORY_COLUMNS, "posted_at"]))
+
+
+APPLICATION_CREDIT_HISTORY_SQL = """
+WITH a AS (SELECT DISTINCT Application_Key, Borrower_ID, Submitted_At FROM loan_applications),
+r AS (SELECT a.Application_Key, Borrower_ID, posted_at, amount_paid, lower(trim(status)) = 'missed' AS missed
+      FROM (SELECT DISTINCT * FROM repayments) p JOIN a ON a.Application_Key = p.Application_Key)
+SELECT a.Application_Key, a.Borrower_ID, COUNT(r.posted_at) AS known_payments,
+       COUNT(*) FILTER (WHERE r.missed) AS known_missed, CAST(COALESCE(SUM(r.amount_paid), 0) AS BIGINT) AS known_paid
+FROM a LEFT JOIN r ON r.Borrower_ID = a.Borrower_ID AND r.Application_Key != a.Application_Key AND r.posted_at < a.Submitted_At
+GROUP BY a.Application_Key, a.Borrower_ID
+"""
+
+
+def repayment_default_risk(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predict missed installments from application features and the borrower's earlier repayments.
+
+    Applications with repayments are learnt from, whatever their status; the
+    model is saved and the test rows are scored.
+    """
+    folder = publish.output_folder(spark, "repayment_default_risk", out)
+    repaid = repayment.history_per_loan(tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
+    outcome = repaid.select("Application_Key", (F.col("missed_payments") > 0).cast("int").alias("label"))
+    known = application_credit_history(spark, root).drop("Borrower_ID")
+    complete = loans(spark, root).select("Application_Key", *schemas.FEATURES).where(scoring.all_features_present())
+    side = split.split_label(F.col("Application_Key"))
+    features = schemas.FEATURES + repayment.KNOWN_COLUMNS
+    with cached(complete.join(outcome, "Application_Key").join(known, "Application_Key").withColumn("split", side)) as rows:
+        model = risk.fit_risk_model(rows.where(F.col("split") == "train"), features)
+        model.write().overwrite().save(f"{folder}/pipeline")
+        scores = risk.score_risk(model, rows.where(F.col("split") == "test")).select(
+            "Application_Key", F.col("label").alias("defaulted"), "Default_Probability")
+        return publish.publish_parquet(scores, f"{folder}/default_scores")

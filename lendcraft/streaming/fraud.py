@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcraft.operators import fraud
-from lendcraft.sources import jdbc, merge, publish, tables
+from lendcraft.plans.fraud import PRODUCER_FIELDS, encode_application_events
+from lendcraft.sources import jdbc, merge, publish, tables, workspace
 from lendcraft.streaming import runner
 
 ALERT_SCHEMA = (
@@ -66,6 +67,24 @@ def fraud_alert_stream(spark: SparkSession, root: str, out: str | None = None, j
     return spark.read.schema(ALERT_SCHEMA).parquet(sink)
 
 
+def loan_book_replay_screening(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the loan book as producer messages through the alert job.
+
+    Messages are kept in a log by application. A later run appends only
+    applications that the log lacks, so replaying the same book adds no alerts.
+    """
+    folder = publish.output_folder(spark, "loan_book_replay_screening", out)
+    log, schema = f"{folder}/messages", "Application_Key BIGINT, body BINARY"
+    loans = tables.read_distinct(spark, root, "loan_applications", [column for _, column in PRODUCER_FIELDS])
+    messages = encode_application_events(loans).withColumn("body", F.col("body").cast("binary"))
+    if workspace.path_exists(spark, log):
+        messages = messages.join(spark.read.schema(schema).parquet(log), "Application_Key", "left_anti")
+    messages.write.mode("append").parquet(log)
+    sink = f"{folder}/FraudAlerts"
+    runner.finish(start_fraud_alerts(spark, spark.readStream.schema(schema).parquet(log), sink, f"{folder}/_checkpoint"))
+    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+
+
 VERDICT_COLUMNS = ["Loan_ID", "seq", "Applicant_Income", "Loan_Amount", "CIBIL_Score",
                    "Debt_to_Income_Ratio", "FraudFlag", "Fraud_Flag"]
 

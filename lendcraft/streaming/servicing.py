@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcraft.functions import kinds, payload, text, timeutil
-from lendcraft.operators import sentiment
+from lendcraft.operators import repayment, sentiment, windows
 from lendcraft.sources import merge, publish, tables, workspace
 from lendcraft.streaming import runner
 
@@ -181,3 +181,27 @@ def repayment_status_upsert(spark: SparkSession, root: str, out: str | None = No
     return merge.read_current(spark, table, updates.schema).select(
         "Application_Key", "installment_no", "status", "amount", F.col("event_time").alias("updated_at")
     )
+
+
+CONTACT_SPAN_US = 7 * timeutil.MICROS_PER_DAY
+
+
+def missed_payment_contacts(spark: SparkSession, root: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """For each missed payment, when the borrower first got in touch within a week.
+
+    The stream appends missed payments and contacts to a narrow table; the view
+    is computed from it, so an event counts in full however late it arrives.
+    """
+    folder = publish.output_folder(spark, "missed_payment_contacts", out)
+    sink = f"{folder}/missed_and_contacts"
+    parsed = payload.parse(F.col("payload"))
+    missed = (F.col("kind") == "repayment") & payload.has_text(parsed, "status") & repayment.is_missed(
+        payload.text_field(parsed, "status"))
+    is_contact = F.col("kind") == "interaction"
+    chosen = event_stream(spark, root, max_files_per_trigger).where(F.col("event_time").isNotNull() & (is_contact | missed)).select(
+        "event_id", "Borrower_ID", "event_time", is_contact.alias("is_contact"))
+    runner.finish(runner.append_parquet(chosen, sink, f"{folder}/_checkpoint"))
+    events = spark.read.schema("event_id BIGINT, Borrower_ID BIGINT, event_time TIMESTAMP, is_contact BOOLEAN").parquet(sink).distinct()
+    return windows.first_after(events, "Borrower_ID", "event_time", "is_contact", CONTACT_SPAN_US, "first_contact_at").withColumnRenamed(
+        "event_time", "missed_at")

@@ -1,16 +1,21 @@
 """Borrower rings, channel fraud shares, intake scores and loan versions by brute force."""
 
+import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from lendcraft.functions import timeutil
+from lendcraft.functions import scoring, timeutil
 from lendcraft.operators import fraud as fraud_rules
 from lendcraft.plans import credit_risk, fraud, lake
 from lendcraft.schemas import FEATURES, INTAKE_TEXT_COLUMNS
 from lendcraft.sources import merge, tables
+from lendcraft.streaming import fraud as fraud_streams
+from lendcraft.streaming import servicing as servicing_streams
 
 
 @pytest.fixture(params=["root", "odd_root"])
@@ -72,3 +77,62 @@ def test_versions_do_not_depend_on_batches(spark, root, tmp_path):
         lake.merge_versions(spark, batch, str(tmp_path))
     found = lake.loan_versions(merge.read_current(spark, str(tmp_path), lake.LOAN_VERSION_SCHEMA)).collect()
     assert sorted(map(repr, found)) == sorted(map(repr, lake.loan_version_history(spark, root).collect()))
+
+
+def test_missed_payment_contacts(spark, folder, tmp_path):
+    contacts, missed = defaultdict(list), {}
+    for r in tables.read_table(spark, folder, "servicing_events").where("event_time is not null").collect():
+        kind = (r.event_type or "").strip().lower()
+        if kind == "customer_interaction":
+            contacts[r.Borrower_ID].append(r.event_time)
+        elif kind == "repayment_update":
+            try:
+                status = json.loads(r.payload or "").get("status")
+            except (ValueError, AttributeError):
+                continue
+            if isinstance(status, str) and status.strip().lower() == "missed":
+                missed[r.event_id] = (r.Borrower_ID, r.event_time)
+    week = timedelta(days=7)
+    expected = {
+        (e, b, t, min((c for c in contacts[b] if t < c <= t + week), default=None)) for e, (b, t) in missed.items()}
+    for _ in range(2):  # the second run resumes and adds nothing
+        found = servicing_streams.missed_payment_contacts(spark, folder, out=str(tmp_path)).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_replayed_loan_book(spark, folder, tmp_path):
+    columns = ["Loan_ID", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Debt_to_Income_Ratio"]
+    loans = tables.read_distinct(spark, folder, "loan_applications", columns).where("Loan_ID is not null").collect()
+    expected = Counter(
+        tuple(None if isinstance(r[c], float) and math.isnan(r[c]) else r[c] for c in columns) for r in loans)
+    for _ in range(2):
+        found = fraud_streams.loan_book_replay_screening(spark, folder, out=str(tmp_path))
+        assert Counter(tuple(r) for r in found.select(columns).collect()) == expected
+    again = fraud_rules.fraud_verdict(fraud_rules.fraud_screen(found.select(columns)))
+    assert again.select(found.columns).exceptAll(found).isEmpty()
+
+
+def test_default_risk_is_the_likeliest_fit(spark, root, tmp_path):
+    found = credit_risk.repayment_default_risk(spark, root, out=str(tmp_path)).collect()
+    missed = {
+        r.Application_Key for r in tables.read_table(spark, root, "repayments").collect() if (r.status or "").strip().lower() == "missed"}
+    assert found and all(r.defaulted == (r.Application_Key in missed) for r in found)
+    # with an intercept, the fitted probabilities of the training rows add up to their defaults
+    model = PipelineModel.load(f"{tmp_path}/pipeline")
+    known = credit_risk.application_credit_history(spark, root).drop("Borrower_ID")
+    loans = credit_risk.loans(spark, root).where(scoring.all_features_present()).select("Application_Key", *FEATURES)
+    paid = tables.read_table(spark, root, "repayments").select("Application_Key").distinct()
+    rows = model.transform(loans.join(known, "Application_Key").join(paid, "Application_Key")).collect()
+    scores = {r.Application_Key: r.prediction for r in rows}
+    tested = {r.Application_Key: r.Default_Probability for r in found}
+    assert all(scores[k] == pytest.approx(p) for k, p in tested.items())
+    trained = scores.keys() - tested.keys()
+    assert sum(scores[k] for k in trained) == pytest.approx(len(trained & missed), rel=1e-6)
+
+
+def test_tuning_keeps_the_best_penalty(spark, root, tmp_path):
+    found = credit_risk.risk_model_tuning(spark, root, out=str(tmp_path)).collect()
+    assert [r.penalty for r in found] == credit_risk.PENALTIES
+    best = max(found, key=lambda r: (r.mean_auc, -r.penalty))
+    assert [r.penalty for r in found if r.selected] == [best.penalty] and 0.5 < best.mean_auc <= 1
+    assert PipelineModel.load(f"{tmp_path}/pipeline").stages[-1].getRegParam() == best.penalty
