@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Path segments told apart; what follows is one last segment.
 DEPTH = 16
+#: Hosts with more than one in so many URLs are joined in parts of about that share.
+PARTS = 1000
 
 
 class Rule(NamedTuple):
@@ -78,6 +80,14 @@ def judge_urls(
 
     # a host keeps at most DEPTH / least_share segments
     total = cut.groupBy("host").agg(F.count("*").alias("urls"))
+    share = F.col("urls") * F.lit(PARTS / max(1, pages.count()))
+    # fewer than PARTS rows
+    crowded = F.broadcast(total.where(share > 1).select("host", F.ceil(share).alias("parts")))
+
+    def in_every_part(table: DataFrame) -> DataFrame:
+        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+        return table.join(crowded, "host", "left").withColumn("part", F.explode(parts)).drop("parts")
+
     kept = (
         cut.select("host", F.explode("segments").alias("segment")).groupBy("host", "segment").count()
         .where(F.col("count") >= least_urls).join(total, "host").where(F.col("count") >= least_share * F.col("urls"))
@@ -85,7 +95,10 @@ def judge_urls(
     )
     constant = F.coalesce("kept", F.array().cast("array<string>"))
     template = F.transform("segments", lambda s: F.when(F.array_contains(constant, s), s).otherwise("*"))
-    placed = cut.join(kept, "host", "left").withColumn("template", F.concat_ws("\n", template)).drop("kept", "segments")
+    part = F.coalesce(F.pmod(F.xxhash64("id", "path"), "parts"), F.lit(0).cast("long"))
+    divided = cut.join(crowded, "host", "left").withColumn("part", part).drop("parts")
+    placed = divided.join(in_every_part(kept), ["host", "part"], "left").withColumn(
+        "template", F.concat_ws("\n", template)).drop("kept", "segments")
 
     blocked = F.count(F.when(F.col("found.verdict") == "block", 1))
     templates = placed.groupBy("host", "template").agg(F.count("*").alias("urls"), blocked.alias("blocked"))
@@ -107,6 +120,6 @@ def judge_urls(
         .select("host", "template", F.aggregate("way", F.lit(float(overall)), descend).alias("purity"))
     )
     verdict = F.when(F.col("purity") >= purity, "block").otherwise("allow")
-    return placed.join(judged, ["host", "template"], "left").select(
+    return placed.join(in_every_part(judged), ["host", "template", "part"], "left").select(
         "id", "host", "path", F.col("found.rule").alias("rule"), "purity",
         F.coalesce("found.verdict", verdict).alias("verdict"))
