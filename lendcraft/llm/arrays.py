@@ -130,3 +130,11 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row of a ragged array; 0 for an empty row."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def list_matrix(column: pa.Array, width: int) -> np.ndarray:
+    """Numbers of a list column as rows of ``width``; shorter lists end in zeros."""
+    sizes = np.diff(column.offsets.to_numpy())
+    out = np.zeros((len(column), width))
+    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out

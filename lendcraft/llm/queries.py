@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendcraft.llm import bpe, decontamination, language_model, near_duplicates, reply_trees, token_counts
+from lendcraft.llm import bpe, decontamination, language_model, near_duplicates, quality_rules, reply_trees, token_counts
 from lendcraft.llm import topk_search, toxicity, url_templates, warc
 from lendcraft.llm.url_templates import Rule
 from lendcraft.sources.tables import table_path
@@ -154,3 +154,13 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, over pairs of words."""
     groups = near_duplicates.near_duplicates(_table(spark, root, "documents"), shingle_words=2)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of words, symbols and repetition in every document, and whether it passes all quality rules."""
+    judged = _table(spark, root, "documents").select("doc_id", quality_rules.judge("text").alias("quality"))
+    base = [rule.name for rule in quality_rules.BASE_RULES]
+    return judged.select(
+        "doc_id", *(f"quality.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        F.arrays_overlap("quality.broken", F.array(*map(F.lit, base))).alias("base_failed"),
+        (F.size("quality.broken") == 0).alias("kept"), F.col("quality.broken").alias("broken_rules"))
