@@ -14,8 +14,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from lendcraft.llm.arrays import take_rows
 
@@ -198,6 +199,36 @@ def encode(text: str | Column, tokenizer_path: str) -> Column:
     return run(text)
 
 
+def encode_documents(docs: DataFrame, text_column: str, tokenizer_path: str) -> DataFrame:
+    """The table with its texts replaced by ``token_ids``, ``n_tokens`` and ``round_trip``.
+
+    ``round_trip`` tells whether decoding the ids gives the text back, which fails
+    only for texts that the vocabulary cannot spell. NULL counts as empty. Texts are
+    handled a slice at a time, so no task holds the ids of a whole batch. Columns that
+    already have one of these names are replaced; all others are kept.
+    """
+    rest = docs.drop("token_ids", "n_tokens", "round_trip")
+    names = [name for name in rest.columns if name != text_column]
+    schema = StructType([rest.schema[name] for name in names]).add(
+        "token_ids", ArrayType(IntegerType())).add("n_tokens", IntegerType()).add("round_trip", BooleanType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoder(tokenizer_path)
+        for batch in batches:
+            done = 0
+            for texts in slices(batch.column(text_column)):
+                ids, ends = coder.encode(texts)
+                decoded = coder.vocabulary.decode(ids, ends)
+                tokens = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids.astype(np.int32)))
+                same = pa.array([a == (b or "") for a, b in zip(decoded, texts, strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name).slice(done, len(texts)) for name in names), tokens, pa.array(np.diff(ends).astype(np.int32)), same],
+                    [*names, "token_ids", "n_tokens", "round_trip"])
+                done += len(texts)
+
+    return rest.mapInArrow(run, schema)
+
+
 def decode(ids: str | Column, tokenizer_path: str) -> Column:
     """The text of each array of token ids; NULL counts as an empty array."""
 
