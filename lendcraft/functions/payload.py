@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 
 def parse(payload: Column) -> Column:
-    """The payload as a variant; NULL unless it is exactly one JSON object."""
-    found = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    alone = F.try_variant_get(found, "$[1]", "variant").isNull()
+    """The payload as a variant; NULL unless it is exactly one JSON object.
+
+    A payload with a closing bracket could end the array early and hide what
+    follows, so a second element behind it must be found as well.
+    """
+    array = lambda items: F.try_parse_json(F.concat(F.lit("["), items, F.lit("]")))
+    second = lambda found: F.try_variant_get(found, "$[1]", "variant")
+    found = array(payload)
+    alone = second(found).isNull() & (
+        ~F.contains(payload, F.lit("]")) | second(array(F.concat(payload, F.lit(",{}")))).isNotNull())
     return F.when(alone & F.startswith(F.schema_of_variant(found), F.lit("ARRAY<OBJECT<")),
                   F.try_variant_get(found, "$[0]", "variant"))
 

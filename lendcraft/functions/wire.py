@@ -37,14 +37,21 @@ def decode_body(body: Column) -> Column:
     return F.try_validate_utf8(body.cast("string"))
 
 
+def _elements(items: Column) -> Column:
+    """The elements of a JSON array as structs of every wire key; reading stops where the array ends."""
+    return F.from_json(F.concat(F.lit("["), items, F.lit("]")), T.ArrayType(RAW_SCHEMA), _PARSE_OPTIONS)
+
+
 def parse_raw(text: Column) -> Column:
     """Struct of every wire key as text; NULL unless the text is one JSON object.
 
     The text is parsed as the only element of an array, so that anything before
-    or after the object makes it malformed.
+    or after the object makes it malformed. A text with a closing bracket could end
+    that array early and hide what follows; it must also leave room for a second element.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(RAW_SCHEMA), _PARSE_OPTIONS)
-    return F.when(F.size(found) == 1, found[0])
+    found = _elements(text)
+    to_the_end = ~F.contains(text, F.lit("]")) | (F.size(_elements(F.concat(text, F.lit(",null")))) == 2)
+    return F.when((F.size(found) == 1) & to_the_end, found[0])
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -95,10 +95,13 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
 
     Bodies that are not JSON objects are marked corrupt and give NULL fields.
     ``keep`` lists message columns (such as ``seq``) carried through.
+
+    Each body is parsed once: filters on its fields cannot move below the
+    explode, where they would repeat the parse for every field they read.
     """
     parsed = wire.parse_raw(wire.decode_body(F.col("body")))
     carried = [F.col(c) for c in (keep or [])]
-    return messages.select(*carried, parsed.alias("_msg")).select(
+    return messages.select(*carried, F.explode(F.array(parsed)).alias("_msg")).select(
         *[F.col(c) for c in (keep or [])],
         *wire.typed_fields(F.col("_msg")),
         (~wire.is_json_object(F.col("_msg"))).alias("is_corrupt"),

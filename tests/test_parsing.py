@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendcraft.functions import numeric, payload, scoring
 from lendcraft.operators import fraud
+from lendcraft.plans import fraud as plans
 from lendcraft.sources import csv
 
 NUMBERS = {
@@ -25,6 +26,8 @@ BODIES = {
     b'{"Loan_ID":"A"} trailing': None, b"{'Loan_ID':'B'}": None, b'{"Loan_ID":"A"}{"Loan_ID":"B"}': None,
     b'{"Loan_ID":"A"},{"Loan_ID":"B"}': None, b'{"Loan_ID":"\xff"}': None, b'[{"Loan_ID":"A"}]': None, b"null": None,
     b"[]": None, b"": None, b"oops": None, b'{"Loan_ID":"A"': None,
+    b'{"Loan_ID":"A"}] junk': None, b'{"Loan_ID":"A"}],[{"x":1}': None, b'{"Loan_ID":"A"},null] junk': None, b'{"Loan_ID":"A"}]': None,
+    b'{"Loan_ID":"D]"}': "D]", b'{"Loan_ID":"E","x":[1,{"y":[]}]}': "E",
 }
 
 
@@ -34,15 +37,22 @@ def test_only_single_utf8_objects_are_messages(spark):
     assert found == {b: (i, i is None) for b, i in BODIES.items()}
 
 
+def test_bodies_are_parsed_once(spark, root):
+    """A filter on parsed fields reads the parsed struct instead of parsing again."""
+    plan = plans.top_fraud_alerts(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("from_json" in line for line in filters)
+
+
 def test_payload_numbers_and_text_stay_apart(spark):
-    texts = ['{"k":51}', '{"k":"51"}', '{"k":51.5}', '{"k":3000000000}', "{}", '{"k":1} x', "[]", "null", None, '{"k":1},{"k":2}']
+    texts = ['{"k":1}] x', '{"k":1}],[{"k":2}', '{"k":1},{}] x', '{"k":51}', '{"k":"51"}', '{"k":51.5}', '{"k":3000000000}', "{}", '{"k":1} x', "[]", "null", None, '{"k":1},{"k":2}']
     parsed = payload.parse(F.col("t"))
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(
         payload.is_object(parsed), payload.integer_field(parsed, "k"), payload.integer_field(parsed, "k", "int"),
         payload.has_text(parsed, "k"), payload.text_field(parsed, "k"))
     no = (False, None, None, False, None)
     assert [tuple(r) for r in df.collect()] == [
-        (True, 51, 51, False, "51"), (True, None, None, True, "51"), (True, None, None, False, "51.5"),
+        no, no, no, (True, 51, 51, False, "51"), (True, None, None, True, "51"), (True, None, None, False, "51.5"),
         (True, 3000000000, None, False, "3000000000"), (True, None, None, False, None), no, no, no, no, no]
 
 
