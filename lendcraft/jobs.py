@@ -15,12 +15,14 @@ BATCH_JOBS = {
     "risk_model_with_repayment_features": credit_risk.risk_model_with_repayment_features,
     "batch_risk_scoring_full_book": credit_risk.batch_risk_scoring_full_book,
     "risk_calibration_report": credit_risk.risk_calibration_report,
+    "calibrated_risk_scores": credit_risk.calibrated_risk_scores,
     "risk_distribution_by_segment": credit_risk.risk_distribution_by_segment,
     "model_scores_jdbc_publish": credit_risk.model_scores_jdbc_publish,
     "manual_review_queue": credit_risk.manual_review_queue,
     "customer_sentiment_labeling": sentiment.customer_sentiment_labeling,
     "curated_customer_sentiment": sentiment.curated_customer_sentiment,
     "sentiment_trends": sentiment.sentiment_trends,
+    "feedback_themes": sentiment.feedback_themes,
     "sentiment_by_loan_status": sentiment.sentiment_by_loan_status,
     "feedback_term_counts": sentiment.feedback_term_counts,
     "application_event_encoding": fraud.application_event_encoding,
@@ -52,8 +54,10 @@ BATCH_JOBS = {
     "stratified_review_sample": reports.stratified_review_sample,
     "income_outliers_by_purpose": reports.income_outliers_by_purpose,
     "application_velocity": reports.application_velocity,
+    "rolling_activity_summary": reports.rolling_activity_summary,
     "delinquency_buckets": reports.delinquency_buckets,
     "vintage_missed_curve": reports.vintage_missed_curve,
+    "time_to_first_missed_payment": reports.time_to_first_missed_payment,
     "repayment_roll_rates": reports.repayment_roll_rates,
     "collections_cure_rates": reports.collections_cure_rates,
     "borrower_segment_drift": reports.borrower_segment_drift,
@@ -61,9 +65,11 @@ BATCH_JOBS = {
     "application_credit_history": credit_risk.application_credit_history,
     "repayment_default_risk": credit_risk.repayment_default_risk,
     "risk_model_tuning": credit_risk.risk_model_tuning,
+    "risk_model_backtest": credit_risk.risk_model_backtest,
     "expected_credit_loss": credit_risk.expected_credit_loss,
     "branch_intake_scoring": credit_risk.branch_intake_scoring,
     "channel_fraud_velocity": fraud.channel_fraud_velocity,
+    "fraud_patterns": fraud.fraud_patterns,
     "linked_borrower_rings": fraud.linked_borrower_rings,
     "loan_version_history": lake.loan_version_history,
     "late_event_report": servicing.late_event_report,
@@ -82,7 +88,9 @@ STREAMING_JOBS = {
     "latest_fraud_verdict_upsert": fraud_streams.latest_fraud_verdict_upsert,
     "application_stream_dedup": fraud_streams.application_stream_dedup,
     "fraud_alerts_per_window": fraud_streams.fraud_alerts_per_window,
+    "reapplications_after_fraud_verdict": fraud_streams.reapplications_after_fraud_verdict,
     "stream_anomaly_scores": fraud_streams.stream_anomaly_scores,
+    "unusual_application_combinations": fraud_streams.unusual_application_combinations,
     "servicing_event_routing": servicing_streams.servicing_event_routing,
     "interaction_sentiment_stream": servicing_streams.interaction_sentiment_stream,
     "orphan_application_events": servicing_streams.orphan_application_events,

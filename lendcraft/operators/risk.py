@@ -14,19 +14,16 @@ driver.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
 from lendcraft.functions import scoring, split
+from lendcraft.operators import logistic
 
 REJECTED = "Rejected"
 
@@ -126,7 +123,12 @@ def coefficient_table(
     spark: SparkSession, model: PipelineModel, model_id: str, features: list[str] | None = None
 ) -> DataFrame:
     """The fitted model in the stored-model table format."""
-    rows = [(model_id, f, c) for f, c in coefficients(model, features)]
+    return stored_models(spark, {model_id: dict(coefficients(model, features))})
+
+
+def stored_models(spark: SparkSession, models: dict[str, dict[str, float]]) -> DataFrame:
+    """Models by id in the stored-model table format."""
+    rows = [(model_id, feature, c) for model_id, coefs in models.items() for feature, c in coefs.items()]
     return spark.createDataFrame(rows, schemas.RISK_COEFFICIENTS)
 
 
@@ -157,26 +159,27 @@ def test_auc(scored: DataFrame, label_col: str = "label") -> float | None:
     return float(evaluator.evaluate(scored.withColumn(label_col, F.col(label_col).cast("double"))))
 
 
-def fit_penalized(train: DataFrame, penalty: float, features: list[str] | None = None) -> PipelineModel:
-    """Logistic regression with a ridge penalty on the coefficients of standardized features."""
-    assembler = VectorAssembler(inputCols=list(features or schemas.FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=penalty, standardization=True)]).fit(train)
+def cross_validate(rows: DataFrame, penalties: list[float], folds: int) -> list[tuple[float, float | None]]:
+    """Mean held-out area under the ROC curve of each penalty, over the folds that hold both labels.
+
+    ``rows`` has a column ``fold`` and should be cached. All models are fitted
+    together, and one more pass measures them all.
+    """
+    groups = frozenset(range(folds))
+    tasks = [(i, fold) for i in range(len(penalties)) for fold in range(folds)]
+    fitted = logistic.fit_many(rows, schemas.FEATURES, [logistic.Task(groups - {fold}, penalties[i]) for i, fold in tasks], group="fold")
+    models = dict(zip(tasks, fitted, strict=True))
+    scores = F.array(*(logistic.score_by_group({f: models[i, f] for f in range(folds)}, schemas.FEATURES, "fold") for i in range(len(penalties))))
+    scored = rows.select("fold", "label", F.posexplode(scores).alias("penalty", "score"))
+    means = {r["penalty"]: r["auc"] for r in logistic.areas(scored, ["penalty", "fold"]).groupBy("penalty").agg(F.avg("auc").alias("auc")).collect()}
+    return [(penalty, means.get(i)) for i, penalty in enumerate(penalties)]
 
 
-def cross_validate(rows: DataFrame, penalties: list[float], folds: int, at_once: int = 5) -> list[tuple[float, float | None]]:
-    """Mean held-out area under the ROC curve of each penalty, over the folds that hold both labels.
+def fit_calibration(rows: DataFrame) -> IsotonicRegressionModel:
+    """The non-decreasing function of ``score`` closest to ``label``; it adds ``Calibrated_Probability``.
 
-    ``rows`` has a column ``fold`` and should be cached. Fits run ``at_once`` at
-    a time; only their areas come back.
+    Equal scores are averaged first, so the fit sees each score once.
     """
-    def area(task: tuple[float, int]) -> float | None:
-        penalty, held_out = task
-        model = fit_penalized(rows.where(F.col("fold") != held_out), penalty)
-        scored = model.transform(rows.where(F.col("fold") == held_out))
-        return test_auc(scored.select("label", vector_to_array("probability")[1].alias("Default_Probability")))
-
-    mixed = [r["fold"] for r in rows.groupBy("fold").agg(F.countDistinct("label").alias("labels")).where("labels = 2").collect()]
-    tasks = [(p, f) for p in penalties for f in sorted(mixed)]
-    with ThreadPoolExecutor(at_once) as pool:
-        areas = dict(zip(tasks, pool.map(area, tasks), strict=True))
-    return [(p, sum(areas[p, f] for f in mixed) / len(mixed) if mixed else None) for p in penalties]
+    per_score = rows.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    return IsotonicRegression(
+        featuresCol="score", labelCol="label", weightCol="weight", predictionCol="Calibrated_Probability").fit(per_score)

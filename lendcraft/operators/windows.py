@@ -64,6 +64,33 @@ def rolling_count(
     return counted.where(F.col("_own")).select(*df.columns, out)
 
 
+def matches_before(df: DataFrame, key: str, ts: str, matches: Column, days: int, count: str, last: str) -> DataFrame:
+    """Adds how many matching rows of the same ``key`` lie up to ``days`` x 24 hours before each row, and the latest time.
+
+    Rows at the same instant don't count. Whole UTC days inside the span come from
+    daily totals, and only the first and the current day are looked at row by row. A
+    busy key is therefore spread over its days.
+    """
+    t, d = "_t", "_day"
+    placed = df.withColumn(t, _micros(ts)).withColumn(d, F.floor(F.col(t) / F.lit(MICROS_PER_DAY))).withColumn("_hit", F.coalesce(matches, F.lit(False)))
+    hits = placed.where("_hit").select(key, t, d)
+    whole = hits.groupBy(key, d).agg(F.count("*").alias("_n"), F.max(t).alias("_last")).select(
+        key, "_n", "_last", F.explode(F.sequence(F.col(d) + 1, F.col(d) + days - 1)).alias(d)
+    ).groupBy(key, d).agg(F.sum("_n").alias("_whole"), F.max("_last").alias("_whole_last")) if days > 1 else None
+    # hits of the first day come along as rows without columns of their own
+    first_day = hits.select(key, t, (F.col(d) + days).alias(d), F.lit(True).alias("_hit"), F.lit(False).alias("_own"))
+    rows = placed.withColumn("_own", F.lit(True)).unionByName(first_day, allowMissingColumns=True)
+    frame = Window.partitionBy(key, d).orderBy(t).rangeBetween(-days * MICROS_PER_DAY, -1)
+    near = rows.select("*", F.count_if("_hit").over(frame).alias("_near"), F.max(F.when(F.col("_hit"), F.col(t))).over(frame).alias("_near_last")).where("_own")
+    if whole is None:
+        found = near.withColumns({"_whole": F.lit(0), "_whole_last": F.lit(None).cast("long")})
+    else:
+        found = near.join(whole, [key, d], "left")
+    return found.select(
+        *df.columns, (F.col("_near") + F.coalesce("_whole", F.lit(0))).cast("long").alias(count),
+        F.timestamp_micros(F.greatest("_near_last", "_whole_last")).alias(last))
+
+
 def totals_before(df: DataFrame, key: str, ts: str, values: list[str], chunk_us: int = MICROS_PER_DAY) -> DataFrame:
     """Replaces each of ``values`` by its sum over rows of the same ``key`` at an earlier time; 0 without any."""
     t, chunk = "_t", "_chunk"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendcraft import schemas
 from lendcraft.functions import scoring, split, timeutil
-from lendcraft.operators import repayment, risk
+from lendcraft.operators import logistic, repayment, risk
 from lendcraft.sources import jdbc, publish, tables
 
 MODEL_ID = "risk_lr_refit"
@@ -392,14 +392,16 @@ PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0]
 def risk_model_tuning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compare ridge penalties for the rejection model by five-fold cross-validation.
 
-    The best one, the smallest on ties, is refitted on all training rows and saved.
+    The best one, the smallest on ties, is refitted on all training rows and saved as a
+    coefficient table.
     """
     folder = publish.output_folder(spark, "risk_model_tuning", out)
     train = training_split(spark, root).where(F.col("split") == "train")
     with cached(train.withColumn("fold", split.fold(F.col("Application_Key"), 5))) as rows:
         areas = risk.cross_validate(rows, PENALTIES, 5)
         best = max(areas, key=lambda a: (a[1] if a[1] is not None else 0.0, -a[0]))[0]
-        risk.fit_penalized(rows, best).write().overwrite().save(f"{folder}/pipeline")
+        refitted = logistic.fit_many(rows, schemas.FEATURES, [logistic.Task(frozenset(range(5)), best)], group="fold")
+        publish.publish_parquet(risk.stored_models(spark, {MODEL_ID: refitted[0]}), f"{folder}/risk_coefficients")
     return spark.createDataFrame(
         [(penalty, area, penalty == best) for penalty, area in areas], "penalty DOUBLE, mean_auc DOUBLE, selected BOOLEAN")
 
@@ -441,3 +443,58 @@ def repayment_default_risk(spark: SparkSession, root: str, out: str | None = Non
         scores = risk.score_risk(model, rows.where(F.col("split") == "test")).select(
             "Application_Key", F.col("label").alias("defaulted"), "Default_Probability")
         return publish.publish_parquet(scores, f"{folder}/default_scores")
+
+
+def calibrated_risk_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Correct the stored model's probabilities by the decisions on the training rows, and score the test rows.
+
+    The calibration never lowers the probability of a higher score. It is saved, so
+    scoring jobs can reload it.
+    """
+    folder = publish.output_folder(spark, "calibrated_risk_scores", out)
+    score = F.round(scoring.linear_score(stored_model(spark, root)), 9)
+    with cached(training_split(spark, root).select("Application_Key", "label", "split", score.alias("score"))) as rows:
+        test = rows.where(F.col("split") == "test").select(
+            "Application_Key", "score", (1 / (1 + F.exp(-F.col("score")))).alias("Default_Probability"))
+        train = rows.where(F.col("split") == "train")
+        if train.isEmpty():
+            scored = test.withColumn("Calibrated_Probability", F.lit(None).cast("double"))
+        else:
+            calibration = risk.fit_calibration(train)
+            calibration.write().overwrite().save(f"{folder}/calibration")
+            scored = calibration.transform(test)
+        return publish.publish_parquet(scored.select("Application_Key", "Default_Probability", "Calibrated_Probability"), f"{folder}/scores")
+
+
+def risk_model_backtest(spark: SparkSession, root: str, out: str | None = None, penalty: float = 0.01) -> DataFrame:
+    """Each quarter, compare a model refitted on all earlier applications with the stored one.
+
+    All refits share their passes over the data and are saved under their quarter.
+    ``promote`` tells whether the refitted model ranks the quarter's applications better.
+    """
+    folder = publish.output_folder(spark, "risk_model_backtest", out)
+    dated = tables.read_distinct(spark, root, "loan_applications", [*schemas.FEATURES, "Loan_Status", "Submitted_At"])
+    quarter = F.to_date(F.date_trunc("quarter", "Submitted_At"))
+    number = F.year("quarter") * 4 + F.quarter("quarter")
+    complete = risk.label_rejections(risk.drop_incomplete(dated)).select(*schemas.FEATURES, "label", quarter.alias("quarter"))
+    first = complete.agg(F.min(number)).first()[0] or 0
+    with cached(complete.withColumn("group", number - first)) as rows:
+        quarters = rows.groupBy("group", "quarter").agg(F.count("*").alias("test_rows"), F.sum("label").alias("rejected")).orderBy("group").collect()
+        tested = quarters[1:]
+        earlier = [[q for q in quarters if q["group"] < t["group"]] for t in tested]
+        tasks = [logistic.Task(frozenset(q["group"] for q in qs), penalty) for qs in earlier]
+        models = dict(zip([t["group"] for t in tested], logistic.fit_many(rows, schemas.FEATURES, tasks), strict=True)) if tasks else {}
+        publish.publish_parquet(
+            risk.stored_models(spark, {f"{MODEL_ID}_{t['quarter']}": models[t["group"]] for t in tested}), f"{folder}/risk_coefficients")
+        scores = F.array(logistic.score_by_group(models, schemas.FEATURES), scoring.linear_score(stored_model(spark, root)))
+        scored = rows.where(F.col("group") > 0).select("group", "label", F.posexplode(scores).alias("model", "score"))
+        found = {(r["group"], r["model"]): r["auc"] for r in logistic.areas(scored, ["group", "model"]).collect()}
+    results = []
+    for t, qs in zip(tested, earlier, strict=True):
+        trained, rejected = sum(q["test_rows"] for q in qs), sum(q["rejected"] for q in qs)
+        refit, stored = found[t["group"], 0], found[t["group"], 1]
+        if refit is not None and rejected in (0, trained):
+            refit = 0.5
+        results.append((t["quarter"], trained, t["test_rows"], refit, stored, refit is not None and refit > stored))
+    return spark.createDataFrame(
+        results, "quarter DATE, training_rows BIGINT, test_rows BIGINT, refit_auc DOUBLE, stored_auc DOUBLE, promote BOOLEAN")

@@ -207,3 +207,44 @@ def linked_borrower_rings(spark: SparkSession, root: str, out: str | None = None
     loans = filed.join(members, "Borrower_ID").select("ring_id", "Loan_ID").distinct().groupBy("ring_id").agg(
         F.count(F.lit(1)).alias("loans"))
     return members.join(sizes, "ring_id").join(loans, "ring_id").select("Borrower_ID", "ring_id", "borrowers", "loans")
+
+
+def common_patterns(rows: DataFrame, traits: list[str], hit: str, min_share: float = 0.01) -> DataFrame:
+    """Every combination of trait values that at least ``min_share`` of all rows have, with its rows and hits.
+
+    A combination is never more common than each of its values, so rarer values are
+    blanked before any are combined. Rows with equal traits left are then counted as one, and all
+    subsets of their traits are summed from these counts. NULL values are no traits.
+    """
+    total = rows.count()
+    enough = F.lit(min_share) * total - 1e-9
+    each = rows.select(F.explode(F.array(*(F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in traits))).alias("x")).select("x.*")
+    common = {t: [] for t in traits}
+    # at most 1 / min_share values of each trait can be common
+    for row in each.where("value is not null").groupBy("trait", "value").agg(F.count("*").alias("n")).where(F.col("n") >= enough).collect():
+        common[row["trait"]].append(row["value"])
+    kept = rows.select(hit, *(F.when(F.col(t).isin(common[t]), F.col(t)).alias(t) for t in traits))
+    counted = kept.groupBy(*traits).agg(F.count("*").alias("rows"), F.count_if(hit).alias("hits"))
+    for trait in traits:
+        # with and without the trait; halves that coincide are added up before the next one
+        both = F.explode(F.when(F.col(trait).isNull(), F.array(F.col(trait))).otherwise(F.array(F.col(trait), F.lit(None))))
+        counted = counted.withColumn(trait, both).groupBy(*traits).agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
+    pattern = F.array_join(F.array(*(F.concat(F.lit(f"{t}="), F.col(t)) for t in traits)), ";")
+    return counted.where(F.col("rows") >= enough).select(pattern.alias("pattern"), "rows", "hits").where("pattern != ''")
+
+
+PATTERN_TRAITS = ["Channel", "Property_Area", "Purpose_of_Loan", "Customer_Segment", "City", "Credit_History", "Number_of_Previous_Loans", "Default_History_Count"]
+
+
+def fraud_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Common combinations of applicant and application traits, and how much more often than usual they get a Fraud verdict."""
+    own = [t for t in PATTERN_TRAITS if t not in ("Customer_Segment", "City")]
+    needed = ["Borrower_ID", "Loan_ID", "Applicant_Income", "Loan_Amount", "CIBIL_Score", "Debt_to_Income_Ratio", *own]
+    flagged = fraud.flag_applications(tables.read_distinct(spark, root, "loan_applications", needed))
+    borrowers = tables.read_distinct(spark, root, "borrowers", ["Borrower_ID", "Customer_Segment", "City"])
+    rows = flagged.join(borrowers, "Borrower_ID", "left").select(
+        (F.col("Fraud_Flag") == fraud.FRAUD).alias("is_fraud"), *(F.lower(F.trim(F.col(t).cast("string"))).alias(t) for t in PATTERN_TRAITS))
+    overall = rows.agg(F.avg(F.col("is_fraud").cast("double")).alias("overall"))
+    return common_patterns(rows, PATTERN_TRAITS, "is_fraud").crossJoin(F.broadcast(overall)).select(
+        "pattern", F.col("rows").alias("applications"), F.col("hits").alias("frauds"),
+        F.when(F.col("overall") > 0, F.col("hits") / F.col("rows") / F.col("overall")).alias("lift"))

@@ -18,7 +18,7 @@ from lendcraft import schemas
 from lendcraft.functions import numeric, timeutil
 from lendcraft.functions.timeutil import MICROS_PER_DAY
 from lendcraft.operators import normalize, quality, repayment, sketches, windows
-from lendcraft.sources import tables
+from lendcraft.sources import publish, tables
 
 APPROVED, REJECTED = "Approved", "Rejected"
 
@@ -483,3 +483,90 @@ NIGHTLY_REPORTS = {
     "collections_cure_rates": collections_cure_rates,
     "borrower_segment_drift": borrower_segment_drift,
 }
+
+
+def time_to_first_missed_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Share of loans per customer segment that get past each installment without a missed one.
+
+    Kaplan-Meier estimate: loans still running leave the risk set after their latest
+    installment instead of counting as never missed.
+    """
+    missed = F.lower(F.trim("status")) == "missed"
+    payments = tables.read_table(spark, root, "repayments").select("Application_Key", "installment_no", missed.alias("missed"))
+    # repeated rows change neither minimum nor maximum
+    times = payments.groupBy("Application_Key").agg(
+        F.min(F.when(F.col("missed"), F.col("installment_no"))).alias("first"), F.max("installment_no").alias("last"))
+    applications = _loans(spark, root, "Borrower_ID").select("Application_Key", "Borrower_ID")
+    segments = tables.read_distinct(spark, root, "borrowers", ["Borrower_ID", "Customer_Segment"]).select(
+        "Borrower_ID", F.lower(F.trim("Customer_Segment")).alias("segment"))
+    # loans of a busy borrower are counted before they meet the borrower's segment
+    per_borrower = times.join(applications, "Application_Key").groupBy("Borrower_ID", F.coalesce("first", "last").alias("installment_no")).agg(
+        F.count("*").alias("loans"), F.count("first").alias("first_missed"))
+    ended = per_borrower.join(segments, "Borrower_ID", "left").groupBy("segment", "installment_no").agg(
+        F.sum("loans").alias("loans"), F.sum("first_missed").cast("long").alias("first_missed"))
+    return survival(ended.where("installment_no is not null"), "segment", "installment_no", "loans", "first_missed").select(
+        "segment", "installment_no", "at_risk", "first_missed", "survival")
+
+
+def survival(ended: DataFrame, group: str, time: str, subjects: str, events: str) -> DataFrame:
+    """Kaplan-Meier curve of each group from how many subjects ended at each time, and how many of them by the event."""
+    later = Window.partitionBy(group).orderBy(F.col(time).desc())
+    at_risk = ended.withColumn("at_risk", F.sum(subjects).over(later).cast("long"))
+    so_far = Window.partitionBy(group).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return at_risk.withColumn("survival", F.product(1 - F.col(events) / F.col("at_risk")).over(so_far))
+
+
+TIME_TO_FIRST_MISSED_PAYMENT_SQL = """
+WITH t AS (
+    SELECT r.Application_Key, MIN(installment_no) FILTER (WHERE lower(trim(status)) = 'missed') AS first_no, MAX(installment_no) AS last_no
+    FROM repayments r GROUP BY r.Application_Key),
+loans AS (
+    SELECT lower(trim(b.Customer_Segment)) AS segment, COALESCE(first_no, last_no) AS installment_no, first_no IS NOT NULL AS missed
+    FROM (SELECT DISTINCT Application_Key, Borrower_ID FROM loan_applications) a JOIN t USING (Application_Key)
+    LEFT JOIN (SELECT DISTINCT Borrower_ID, Customer_Segment FROM borrowers) b ON b.Borrower_ID = a.Borrower_ID),
+steps AS (SELECT DISTINCT segment, installment_no FROM loans),
+counted AS (
+    SELECT s.segment, s.installment_no, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE l.missed AND l.installment_no = s.installment_no) AS first_missed
+    FROM steps s JOIN loans l ON l.segment IS NOT DISTINCT FROM s.segment AND l.installment_no >= s.installment_no GROUP BY ALL)
+SELECT c.segment, c.installment_no, c.at_risk, c.first_missed, product(1 - p.first_missed / p.at_risk) AS survival
+FROM counted c JOIN counted p ON p.segment IS NOT DISTINCT FROM c.segment AND p.installment_no <= c.installment_no GROUP BY ALL
+"""
+
+
+SUMMARY_SCHEMA = "day DATE, applications BIGINT, borrowers BINARY, amounts BINARY"
+
+
+def summarize_days(applications: DataFrame, store: str) -> None:
+    """Store one mergeable summary for each UTC day of ``applications``, which must hold these days in full.
+
+    A day's folder is replaced as a whole, and other days are left untouched.
+    """
+    daily = applications.groupBy(F.to_date("Submitted_At").alias("day")).agg(
+        F.count("*").alias("applications"), F.hll_sketch_agg("Borrower_ID", F.lit(14)).alias("borrowers"),
+        F.kll_sketch_agg_bigint(F.col("Loan_Amount").cast("long"), F.lit(800)).alias("amounts"))
+    daily.withColumn("stored_day", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stored_day").parquet(store)
+
+
+def combine_days(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Activity of the ``days`` days up to each day between the first and the last one summarized."""
+    ends = summaries.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = ends.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"), "last")
+    reach = F.sequence(F.col("day"), F.date_add("day", days - 1))
+    merged = summaries.select("applications", "borrowers", "amounts", F.explode(reach).alias("day")).groupBy("day").agg(
+        F.sum("applications").alias("applications"), F.hll_sketch_estimate(F.hll_union_agg("borrowers")).alias("active_borrowers"),
+        F.kll_merge_agg_bigint("amounts").alias("amounts"))
+    median = F.when(F.kll_sketch_get_n_bigint("amounts") > 0, F.kll_sketch_get_quantile_bigint("amounts", F.lit(0.5))).cast("int")
+    return calendar.join(merged, "day", "left").select(
+        "day", F.coalesce("applications", F.lit(0)).cast("long").alias("applications"),
+        F.coalesce("active_borrowers", F.lit(0)).cast("long").alias("active_borrowers"), median.alias("median_amount"))
+
+
+def rolling_activity_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Applications, active borrowers and median amount of the 30 days up to each day, from stored daily summaries.
+
+    Distinct borrowers come from HyperLogLog sketches and medians from KLL sketches; both
+    merge without rereading applications, within about 2% of the exact distinct number and rank.
+    """
+    store = f"{publish.output_folder(spark, 'rolling_activity_summary', out)}/days"
+    summarize_days(_loans(spark, root, "Borrower_ID", "Submitted_At", "Loan_Amount"), store)
+    return combine_days(spark.read.schema(SUMMARY_SCHEMA).parquet(store))

@@ -14,15 +14,20 @@ keeps a checkpoint, so a restart resumes where it stopped:
   Its state holds one entry per window and verdict, which grows with time, not
   with traffic.
 - ``stream_anomaly_scores`` computes loan-book statistics once in batch and
-  applies them to the stream as literals.
+  applies them to the stream as literals. ``unusual_application_combinations``
+  learns a joint model of four fields in batch and scores each micro-batch with it.
+- ``reapplications_after_fraud_verdict`` keeps identified messages in an append-only
+  log and finds earlier verdicts there, so late messages count in full.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendcraft.operators import fraud
+from lendcraft.operators import anomaly, fraud, windows
 from lendcraft.plans.fraud import PRODUCER_FIELDS, encode_application_events
 from lendcraft.sources import jdbc, merge, publish, tables, workspace
 from lendcraft.streaming import runner
@@ -198,3 +203,68 @@ def stream_anomaly_scores(spark: SparkSession, root: str, out: str | None = None
         "Debt_to_Income_Ratio DOUBLE, anomaly_score DOUBLE, is_anomaly BOOLEAN"
     ).parquet(sink)
 
+
+def score_combinations(model: anomaly.JointModel, alerts: DataFrame, threshold: float) -> DataFrame:
+    scored = model.joint_score(alerts.select("seq", "Loan_ID", *model.fields))
+    return scored.select("seq", "Loan_ID", "joint_score", F.coalesce(F.col("joint_score") > threshold, F.lit(False)).alias("is_anomaly"))
+
+
+def unusual_application_combinations(
+    spark: SparkSession, root: str, out: str | None = None, threshold: float = 18.47, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Flag streamed applications whose income, amount, score and debt ratio are unusual in combination.
+
+    The default threshold is what one in a thousand ordinary applications exceeds: the
+    99.9% point of a chi-squared variable with four degrees of freedom. Each micro-batch
+    overwrites its own folder, so a retried one is written once.
+    """
+    folder = publish.output_folder(spark, "unusual_application_combinations", out)
+    sink, checkpoint = f"{folder}/scores", f"{folder}/_checkpoint"
+    history = tables.read_distinct(spark, root, "loan_applications", ANOMALY_FIELDS)
+    # one folder per start: a restarted stream learns from the history of that day
+    model = anomaly.fit_joint_model(history, ANOMALY_FIELDS, f"{folder}/models/{uuid.uuid4().hex}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        source = runner.batch_source(batch.sparkSession, checkpoint, batch_id)
+        score_combinations(model, batch, threshold).write.mode("overwrite").parquet(f"{sink}/batch={source}")
+
+    runner.finish(runner.for_each_batch(alert_stream(spark, root, ["seq"], max_files_per_trigger), write_batch, checkpoint))
+    schema = "seq BIGINT, Loan_ID STRING, joint_score DOUBLE, is_anomaly BOOLEAN"
+    if not workspace.path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).select("seq", "Loan_ID", "joint_score", "is_anomaly")
+
+
+VERDICT_LOG_SCHEMA = "body_digest STRING, seq BIGINT, Loan_ID STRING, enqueued_at TIMESTAMP, Fraud_Flag STRING"
+
+
+def start_verdict_log(spark: SparkSession, source: str | DataFrame, log: str, checkpoint: str,
+                      available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Append the verdict of every message with a loan number to a log, exactly once."""
+    kept = ["seq", "enqueued_at", "body"]
+    verdicts = alert_stream(spark, source, kept, max_files_per_trigger).where("Loan_ID != ''")
+    return runner.append_parquet(
+        verdicts.select(F.sha2("body", 256).alias("body_digest"), "seq", "Loan_ID", "enqueued_at", "Fraud_Flag"), log, checkpoint,
+        available_now=available_now)
+
+
+def reapplications(verdicts: DataFrame, days: int = 30) -> DataFrame:
+    """Messages under a loan number that had a Fraud verdict in the days before; of resent bodies the first counts."""
+    first = F.min(F.struct("seq", "Loan_ID", "enqueued_at", "Fraud_Flag")).alias("first")
+    messages = verdicts.groupBy("body_digest").agg(first).select("first.*")
+    is_fraud = F.col("Fraud_Flag") == fraud.FRAUD
+    found = windows.matches_before(messages, "Loan_ID", "enqueued_at", is_fraud, days, "earlier_frauds", "last_fraud_at")
+    return found.where("earlier_frauds > 0")
+
+
+def reapplications_after_fraud_verdict(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Report every application under a loan number which had a Fraud verdict in the 30 days before.
+
+    Each call takes in what has arrived since the last one with the same ``out``.
+    """
+    folder = publish.output_folder(spark, "reapplications_after_fraud_verdict", out)
+    log = f"{folder}/verdicts"
+    runner.finish(start_verdict_log(spark, root, log, f"{folder}/_checkpoint", max_files_per_trigger=max_files_per_trigger))
+    return reapplications(spark.read.schema(VERDICT_LOG_SCHEMA).parquet(log))
