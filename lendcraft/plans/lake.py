@@ -223,6 +223,21 @@ LOAN_CSV_SCAN_SQL = "SELECT * FROM loan_applications"
 PARALLEL_WRITES = 4
 
 
+def nightly_reports() -> dict:
+    """Every report that the nightly run refreshes, by name; models and streams have runs of their own."""
+    from lendcraft.plans import credit_risk, fraud, reports, sentiment, servicing
+
+    jobs = [
+        sentiment.sentiment_trends, sentiment.sentiment_by_loan_status, sentiment.feedback_term_counts,
+        fraud.fraud_rate_by_property_area, fraud.fraud_rule_counts, fraud.top_fraud_alerts, fraud.channel_fraud_velocity, fraud.fraud_patterns,
+        credit_risk.risk_calibration_report, credit_risk.expected_credit_loss, credit_risk.risk_distribution_by_segment,
+        credit_risk.score_drift_by_channel, credit_risk.manual_review_queue,
+        servicing.late_event_report, servicing.interaction_topic_sentiment, servicing.repeat_complainers,
+        servicing.repayment_event_reconciliation, servicing.approx_distinct_borrowers_daily,
+    ]
+    return reports.NIGHTLY_REPORTS | {job.__name__: job for job in jobs}
+
+
 def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
                          parallel_writes: int = PARALLEL_WRITES) -> DataFrame:
     """Ingest intake, publish the curated tables and refresh every batch report.
@@ -233,7 +248,7 @@ def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
     ``parallel_writes`` of them run as concurrent Spark jobs, which keeps the
     cluster busy while a small report finishes.
     """
-    from lendcraft.plans import credit_risk, fraud, reports, sentiment
+    from lendcraft.plans import fraud, sentiment
 
     folder = publish.output_folder(spark, "nightly_lake_refresh", out)
 
@@ -247,15 +262,7 @@ def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
         "curated/fraud_features": lambda: fraud.curated_fraud_features(spark, root, f"{folder}/curated"),
         "curated/repayment_features": lambda: curated_repayment_features(spark, root, f"{folder}/curated"),
     }
-    jobs = {**reports.NIGHTLY_REPORTS,
-            "sentiment_trends": sentiment.sentiment_trends,
-            "sentiment_by_loan_status": sentiment.sentiment_by_loan_status,
-            "fraud_rate_by_property_area": fraud.fraud_rate_by_property_area,
-            "risk_calibration_report": credit_risk.risk_calibration_report,
-            "expected_credit_loss": credit_risk.expected_credit_loss,
-            "risk_distribution_by_segment": credit_risk.risk_distribution_by_segment,
-            "score_drift_by_channel": credit_risk.score_drift_by_channel}
-    for name, job in jobs.items():
+    for name, job in nightly_reports().items():
         steps[f"reports/{name}"] = report(job, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

@@ -467,24 +467,6 @@ SELECT month, segment, applications, applications / SUM(applications) OVER (PART
 """
 
 
-# Reports refreshed by the nightly run, each a function (spark, root).
-NIGHTLY_REPORTS = {
-    "approval_rollup": approval_rollup,
-    "monthly_portfolio_summary": monthly_portfolio_summary,
-    "approval_rate_by_score_band": approval_rate_by_score_band,
-    "score_population_stability": score_population_stability,
-    "borrower_exposure": borrower_exposure,
-    "loan_id_conflicts": loan_id_conflicts,
-    "loan_data_quality_profile": loan_data_quality_profile,
-    "delinquency_buckets": delinquency_buckets,
-    "vintage_missed_curve": vintage_missed_curve,
-    "borrower_profile_360": borrower_profile_360,
-    "repayment_roll_rates": repayment_roll_rates,
-    "collections_cure_rates": collections_cure_rates,
-    "borrower_segment_drift": borrower_segment_drift,
-}
-
-
 def time_to_first_missed_payment(spark: SparkSession, root: str) -> DataFrame:
     """Share of loans per customer segment that get past each installment without a missed one.
 
@@ -570,3 +552,26 @@ def rolling_activity_summary(spark: SparkSession, root: str, out: str | None = N
     store = f"{publish.output_folder(spark, 'rolling_activity_summary', out)}/days"
     summarize_days(_loans(spark, root, "Borrower_ID", "Submitted_At", "Loan_Amount"), store)
     return combine_days(spark.read.schema(SUMMARY_SCHEMA).parquet(store))
+
+
+# Reports refreshed by the nightly run, each a function (spark, root).
+NIGHTLY_REPORTS = {
+    "approval_rollup": approval_rollup,
+    "monthly_portfolio_summary": monthly_portfolio_summary,
+    "approval_rate_by_score_band": approval_rate_by_score_band,
+    "score_population_stability": score_population_stability,
+    "borrower_exposure": borrower_exposure,
+    "loan_id_conflicts": loan_id_conflicts,
+    "loan_data_quality_profile": loan_data_quality_profile,
+    "delinquency_buckets": delinquency_buckets,
+    "vintage_missed_curve": vintage_missed_curve,
+    "borrower_profile_360": borrower_profile_360,
+    "repayment_roll_rates": repayment_roll_rates,
+    "collections_cure_rates": collections_cure_rates,
+    "borrower_segment_drift": borrower_segment_drift,
+    "approx_amount_quantiles_by_purpose": approx_amount_quantiles_by_purpose,
+    "income_outliers_by_purpose": income_outliers_by_purpose,
+    "application_velocity": application_velocity,
+    "time_to_first_missed_payment": time_to_first_missed_payment,
+    "rolling_activity_summary": rolling_activity_summary,
+}

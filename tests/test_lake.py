@@ -169,9 +169,8 @@ def test_nightly_refresh_lists_every_output_with_its_rows(spark, odd_root):
     out = _scratch()
     summary = {r["table_name"]: (r["path"], r["rows"]) for r in lake.nightly_lake_refresh(spark, odd_root, out=out).collect()}
     expected = {"processed/loans", "quarantine/loan_rejects", "curated/loan_features", "curated/customer_sentiment",
-                "curated/fraud_features", "curated/repayment_features", "reports/risk_distribution_by_segment",
-                "reports/score_drift_by_channel", "reports/sentiment_trends", "reports/sentiment_by_loan_status",
-                "reports/fraud_rate_by_property_area", "reports/risk_calibration_report", "reports/expected_credit_loss"} | {f"reports/{n}" for n in reports.NIGHTLY_REPORTS}
+                "curated/fraud_features", "curated/repayment_features"} | {f"reports/{n}" for n in lake.nightly_reports()}
+    assert {"reports/manual_review_queue", "reports/expected_credit_loss", "reports/sentiment_trends"} < expected
     assert set(summary) == expected
     for name in ("reports/approval_rollup", "reports/repayment_roll_rates", "reports/borrower_segment_drift"):
         job = getattr(reports, name.split("/")[1])
