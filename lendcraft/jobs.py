@@ -72,6 +72,7 @@ BATCH_JOBS = {
     "fraud_patterns": fraud.fraud_patterns,
     "linked_borrower_rings": fraud.linked_borrower_rings,
     "loan_version_history": lake.loan_version_history,
+    "borrower_master_ids": lake.borrower_master_ids,
     "late_event_report": servicing.late_event_report,
     "interaction_sessions": servicing.interaction_sessions,
     "repeat_complainers": servicing.repeat_complainers,

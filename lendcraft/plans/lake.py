@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
-from lendcraft.operators import ingest, repayment, risk
+from lendcraft.operators import ingest, people, repayment, risk
 from lendcraft.sources import csv, merge, publish, tables
 
 INTAKE_PROCESSED_SCHEMA = (
@@ -219,6 +219,13 @@ def loan_csv_scan(spark: SparkSession, root: str, out: str | None = None) -> Dat
 LOAN_CSV_SCAN_SQL = "SELECT * FROM loan_applications"
 
 
+def borrower_master_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One master id for each person among the borrowers, who may be entered under slightly different names."""
+    folder = publish.output_folder(spark, "borrower_master_ids", out)
+    found = people.same_people(tables.read_table(spark, root, "borrowers"), "Borrower_ID", "Full_Name", "Date_Of_Birth", folder)
+    return found.withColumnRenamed("id", "Borrower_ID")
+
+
 # Independent outputs of the nightly run written at the same time.
 PARALLEL_WRITES = 4
 

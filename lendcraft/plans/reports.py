@@ -344,11 +344,6 @@ FROM a
 """
 
 
-def repayment_features(spark: SparkSession, root: str) -> DataFrame:
-    keys = tables.read_table(spark, root, "loan_applications").select("Application_Key")
-    return repayment.repayment_features(keys, tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
-
-
 def delinquency_buckets(spark: SparkSession, root: str, as_of: str = "2024-06-30") -> DataFrame:
     return repayment.delinquency(
         tables.read_distinct(spark, root, "repayments", ["Application_Key", "due_date", "paid_at", "amount_due"]), as_of
