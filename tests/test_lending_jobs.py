@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -135,4 +136,11 @@ def test_tuning_keeps_the_best_penalty(spark, root, tmp_path):
     assert [r.penalty for r in found] == credit_risk.PENALTIES
     best = max(found, key=lambda r: (r.mean_auc, -r.penalty))
     assert [r.penalty for r in found if r.selected] == [best.penalty] and 0.5 < best.mean_auc <= 1
-    assert PipelineModel.load(f"{tmp_path}/pipeline").stages[-1].getRegParam() == best.penalty
+    # the saved model is the optimum of the selected penalty over all training rows: the gradient vanishes
+    saved = scoring.load_coefficients(spark.read.parquet(f"{tmp_path}/risk_coefficients"))
+    rows = credit_risk.training_split(spark, root).where("split = 'train'").select(*FEATURES, "label").toPandas()
+    x, y = rows[FEATURES].to_numpy(float), rows["label"].to_numpy(float)
+    w = np.array([saved[f] for f in FEATURES])
+    error = 1 / (1 + np.exp(-(saved["intercept"] + x @ w))) - y
+    gradient = ((x - x.mean(0)) * error[:, None]).mean(0) / x.std(0) + best.penalty * w * x.std(0)
+    assert abs(error.mean()) < 1e-6 and np.abs(gradient).max() < 1e-6
