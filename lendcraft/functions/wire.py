@@ -81,10 +81,10 @@ def field(parsed: Column, consumer_key: str, producer_key: str) -> Column:
     return F.when(ok, F.coalesce(parsed[consumer_key], parsed[producer_key]))
 
 
-def typed_fields(parsed: Column) -> list[Column]:
+def typed_fields(parsed: Column, more_ints: tuple[str, ...] | list[str] = ()) -> list[Column]:
     """The five fields the fraud rules read, typed as the alert table holds them.
 
-    Income, amount and score are int; the ratio is a double.
+    Income, amount and score are int, like all fields named in ``more_ints``; the ratio is a double.
     """
     pairs = dict(schemas.WIRE_KEYS)
 
@@ -97,4 +97,5 @@ def typed_fields(parsed: Column) -> list[Column]:
         wire_int(raw("Loan_Amount")).alias("Loan_Amount"),
         wire_int(raw("CIBIL_Score")).alias("CIBIL_Score"),
         wire_double(raw("Debt_to_Income_Ratio")).alias("Debt_to_Income_Ratio"),
+        *[wire_int(raw(name)).alias(name) for name in more_ints],
     ]

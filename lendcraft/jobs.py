@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lendcraft.plans import credit_risk, fraud, lake, reports, sentiment, servicing
 from lendcraft.streaming import fraud as fraud_streams
+from lendcraft.streaming import risk as risk_streams
 from lendcraft.streaming import servicing as servicing_streams
 
 BATCH_JOBS = {
@@ -60,6 +61,7 @@ BATCH_JOBS = {
     "time_to_first_missed_payment": reports.time_to_first_missed_payment,
     "repayment_roll_rates": reports.repayment_roll_rates,
     "collections_cure_rates": reports.collections_cure_rates,
+    "collections_forecast": reports.collections_forecast,
     "borrower_segment_drift": reports.borrower_segment_drift,
     "score_drift_by_channel": credit_risk.score_drift_by_channel,
     "application_credit_history": credit_risk.application_credit_history,
@@ -67,6 +69,8 @@ BATCH_JOBS = {
     "risk_model_tuning": credit_risk.risk_model_tuning,
     "risk_model_backtest": credit_risk.risk_model_backtest,
     "expected_credit_loss": credit_risk.expected_credit_loss,
+    "portfolio_loss_distribution": credit_risk.portfolio_loss_distribution,
+    "rejection_reasons": credit_risk.rejection_reasons,
     "branch_intake_scoring": credit_risk.branch_intake_scoring,
     "channel_fraud_velocity": fraud.channel_fraud_velocity,
     "fraud_patterns": fraud.fraud_patterns,
@@ -90,6 +94,7 @@ STREAMING_JOBS = {
     "application_stream_dedup": fraud_streams.application_stream_dedup,
     "fraud_alerts_per_window": fraud_streams.fraud_alerts_per_window,
     "reapplications_after_fraud_verdict": fraud_streams.reapplications_after_fraud_verdict,
+    "live_risk_scoring": risk_streams.live_risk_scoring,
     "stream_anomaly_scores": fraud_streams.stream_anomaly_scores,
     "unusual_application_combinations": fraud_streams.unusual_application_combinations,
     "servicing_event_routing": servicing_streams.servicing_event_routing,

@@ -90,11 +90,14 @@ def flag_applications(df: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataF
     return drop_unidentified(fraud_verdict(fraud_screen(df, rules), rules))
 
 
-def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, keep: list[str] | None = None, more_ints: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
     """Typed application fields from raw messages with a binary ``body``.
 
     Bodies that are not JSON objects are marked corrupt and give NULL fields.
-    ``keep`` lists message columns (such as ``seq``) carried through.
+    ``keep`` lists message columns (such as ``seq``) carried through, ``more_ints``
+    further application fields to read as int.
 
     Each body is parsed once: filters on its fields cannot move below the
     explode, where they would repeat the parse for every field they read.
@@ -103,7 +106,7 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     carried = [F.col(c) for c in (keep or [])]
     return messages.select(*carried, F.explode(F.array(parsed)).alias("_msg")).select(
         *[F.col(c) for c in (keep or [])],
-        *wire.typed_fields(F.col("_msg")),
+        *wire.typed_fields(F.col("_msg"), more_ints),
         (~wire.is_json_object(F.col("_msg"))).alias("is_corrupt"),
     )
 

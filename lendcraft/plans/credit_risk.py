@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendcraft import schemas
 from lendcraft.functions import scoring, split, timeutil
-from lendcraft.operators import logistic, repayment, risk
+from lendcraft.operators import logistic, portfolio, repayment, risk
 from lendcraft.sources import jdbc, publish, tables
 
 MODEL_ID = "risk_lr_refit"
@@ -368,6 +368,49 @@ FROM s LEFT JOIN paid USING (Application_Key)
 """
 
 
+LOSS_LEVELS = [0.5, 0.9, 0.99]
+
+
+def portfolio_loss_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How much the approved book can lose at worst in 50%, 90% and 99% of simulated scenarios."""
+    return portfolio.loss_quantiles(expected_credit_loss(spark, root), LOSS_LEVELS)
+
+
+# Effects up to this do not count as a reason.
+LEAST_EFFECT = 0.0001
+
+
+def rejection_reasons(spark: SparkSession, root: str, most: int = 3) -> DataFrame:
+    """The features that raised the risk of every flagged application most, against the mean of the book."""
+    coefs = stored_model(spark, root)
+    book = loans(spark, root).where(scoring.all_features_present())
+    means = book.agg(*(F.avg(F.col(f).cast("double")).alias(f) for f in schemas.FEATURES)).first()
+    effects = F.array(*(
+        F.struct((F.lit(coefs[f]) * (F.col(f).cast("double") - F.lit(means[f]))).alias("effect"), F.lit(f).alias("feature"))
+        for f in schemas.FEATURES))
+    falling = F.transform(
+        F.filter(effects, lambda e: e["effect"] > LEAST_EFFECT), lambda e: F.struct((-e["effect"]).alias("lowered"), e["feature"].alias("feature")))
+    flagged = risk.score_with_stored_model(book, coefs).where("Risk_Flag = 1")
+    return flagged.select("Application_Key", F.posexplode(F.slice(F.array_sort(falling), 1, most)).alias("at", "reason")).select(
+        "Application_Key", (F.col("at") + 1).alias("rank"), "reason.feature", (-F.col("reason.lowered")).alias("effect"))
+
+
+REJECTION_REASONS_SQL = f"""
+WITH book AS (SELECT DISTINCT Application_Key, {", ".join(schemas.FEATURES)} FROM loan_applications WHERE {_COMPLETE_SQL}),
+flagged AS (SELECT * FROM (SELECT *, {_stored_probability_sql("p")} FROM book) WHERE p > 0.5),
+v AS (UNPIVOT (SELECT Application_Key, {", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in schemas.FEATURES)} FROM flagged)
+      ON COLUMNS(* EXCLUDE Application_Key) INTO NAME feature VALUE x),
+m AS (UNPIVOT (SELECT {", ".join(f"AVG(CAST({f} AS DOUBLE)) AS {f}" for f in schemas.FEATURES)} FROM book)
+      ON COLUMNS(*) INTO NAME feature VALUE mean),
+e AS (SELECT Application_Key, feature, coefficient * (x - mean) AS effect
+      FROM v JOIN m USING (feature) JOIN risk_coefficients USING (feature))
+SELECT Application_Key, CAST(row_number() OVER w AS INT) AS rank, feature, effect
+FROM e WHERE effect > {LEAST_EFFECT}
+WINDOW w AS (PARTITION BY Application_Key ORDER BY effect DESC, feature)
+QUALIFY row_number() OVER w <= 3
+"""
+
+
 def branch_intake_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score the branches' raw intake lines with the stored model and publish the scores.
 

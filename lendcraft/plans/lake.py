@@ -238,7 +238,7 @@ def nightly_reports() -> dict:
         sentiment.sentiment_trends, sentiment.sentiment_by_loan_status, sentiment.feedback_term_counts,
         fraud.fraud_rate_by_property_area, fraud.fraud_rule_counts, fraud.top_fraud_alerts, fraud.channel_fraud_velocity, fraud.fraud_patterns,
         credit_risk.risk_calibration_report, credit_risk.expected_credit_loss, credit_risk.risk_distribution_by_segment,
-        credit_risk.score_drift_by_channel, credit_risk.manual_review_queue,
+        credit_risk.score_drift_by_channel, credit_risk.manual_review_queue, credit_risk.rejection_reasons,
         servicing.late_event_report, servicing.interaction_topic_sentiment, servicing.repeat_complainers,
         servicing.repayment_event_reconciliation, servicing.approx_distinct_borrowers_daily,
     ]

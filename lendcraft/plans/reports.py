@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lendcraft import schemas
 from lendcraft.functions import numeric, timeutil
 from lendcraft.functions.timeutil import MICROS_PER_DAY
-from lendcraft.operators import normalize, quality, repayment, sketches, windows
+from lendcraft.operators import forecast, normalize, quality, repayment, sketches, windows
 from lendcraft.sources import publish, tables
 
 APPROVED, REJECTED = "Approved", "Rejected"
@@ -550,6 +550,33 @@ def rolling_activity_summary(spark: SparkSession, root: str, out: str | None = N
 
 
 # Reports refreshed by the nightly run, each a function (spark, root).
+def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What has been collected on each month's installments and what will be in the end."""
+    payments = tables.read_distinct(spark, root, "repayments", ["due_date", "posted_at", "amount_paid"])
+    return forecast.collections(payments.select(
+        F.col("due_date").alias("due"), timeutil.utc_date(F.col("posted_at")).alias("posted"), F.col("amount_paid").alias("amount")))
+
+
+COLLECTIONS_FORECAST_SQL = """
+WITH r AS (
+  SELECT datediff('month', DATE '2000-01-01', due_date) AS due, COALESCE(amount_paid, 0) AS amount,
+         datediff('month', DATE '2000-01-01', CAST(posted_at AT TIME ZONE 'UTC' AS DATE)) AS posted
+  FROM (SELECT DISTINCT * FROM repayments)
+), l AS (SELECT MAX(posted) AS latest FROM r),
+m AS (SELECT DISTINCT due, latest - due AS k FROM r, l WHERE due <= latest),
+c AS (
+  SELECT due, k, a.age, (SELECT COALESCE(SUM(amount), 0) FROM r WHERE r.due = m.due AND GREATEST(r.posted - r.due, 0) <= a.age) AS total
+  FROM m, LATERAL (SELECT unnest(range(k + 1)) AS age) a
+), f AS (
+  SELECT x.age, CASE WHEN SUM(x.total) = 0 THEN 1.0 ELSE SUM(y.total) / SUM(x.total) END AS factor
+  FROM c x JOIN c y ON y.due = x.due AND y.age = x.age + 1 GROUP BY x.age
+)
+SELECT CAST(DATE '2000-01-01' + to_months(CAST(due AS INT)) AS DATE) AS due_month, CAST(total AS BIGINT) AS collected,
+       total * COALESCE((SELECT product(factor) FROM f WHERE f.age >= c.k), 1.0) AS expected_total
+FROM c WHERE age = k
+"""
+
+
 NIGHTLY_REPORTS = {
     "approval_rollup": approval_rollup,
     "monthly_portfolio_summary": monthly_portfolio_summary,
@@ -563,6 +590,7 @@ NIGHTLY_REPORTS = {
     "borrower_profile_360": borrower_profile_360,
     "repayment_roll_rates": repayment_roll_rates,
     "collections_cure_rates": collections_cure_rates,
+    "collections_forecast": collections_forecast,
     "borrower_segment_drift": borrower_segment_drift,
     "approx_amount_quantiles_by_purpose": approx_amount_quantiles_by_purpose,
     "income_outliers_by_purpose": income_outliers_by_purpose,
