@@ -77,6 +77,7 @@ BATCH_JOBS = {
     "linked_borrower_rings": fraud.linked_borrower_rings,
     "loan_version_history": lake.loan_version_history,
     "borrower_master_ids": lake.borrower_master_ids,
+    "application_profile": lake.application_profile,
     "late_event_report": servicing.late_event_report,
     "interaction_sessions": servicing.interaction_sessions,
     "repeat_complainers": servicing.repeat_complainers,

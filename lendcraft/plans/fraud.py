@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendcraft.functions import timeutil
 from lendcraft.operators import components, fraud
-from lendcraft.sources import publish, tables
+from lendcraft.sources import buckets, publish, tables
 
 FRAUD_COLUMNS = ["Application_Key", "Loan_ID", "Applicant_Income", "Loan_Amount", "CIBIL_Score",
                  "Debt_to_Income_Ratio", "FraudFlag", "Fraud_Flag"]
@@ -28,7 +28,7 @@ def curated_fraud_features(spark: SparkSession, root: str, out: str | None = Non
     loans = tables.read_distinct(spark, root, "loan_applications", FRAUD_COLUMNS[:6])
     rows = fraud_features(loans).select(*FRAUD_COLUMNS)
     folder = publish.output_folder(spark, "curated_fraud_features", out)
-    return publish.publish_parquet(rows, f"{folder}/fraud_features")
+    return buckets.publish_by_application(rows, f"{folder}/fraud_features", root)
 
 
 CURATED_FRAUD_FEATURES_SQL = """

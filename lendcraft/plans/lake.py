@@ -13,14 +13,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcraft import schemas
 from lendcraft.operators import ingest, people, repayment, risk
-from lendcraft.sources import csv, merge, publish, tables
+from lendcraft.sources import buckets, csv, merge, publish, tables
 
 INTAKE_PROCESSED_SCHEMA = (
     "intake_row_id BIGINT, source_file STRING, line_no INT, Loan_ID STRING, "
@@ -76,7 +78,7 @@ def curated_loan_features(spark: SparkSession, root: str, out: str | None = None
     """Publish ``loan_features``: complete applications, eleven features and the label."""
     rows = loan_features(tables.read_distinct(spark, root, "loan_applications", schemas.FEATURES + ["Loan_Status"]))
     folder = publish.output_folder(spark, "curated_loan_features", out)
-    return publish.publish_parquet(rows, f"{folder}/loan_features")
+    return buckets.publish_by_application(rows, f"{folder}/loan_features", root)
 
 
 CURATED_LOAN_FEATURES_SQL = """
@@ -99,7 +101,7 @@ def curated_repayment_features(spark: SparkSession, root: str, out: str | None =
     keys = tables.read_table(spark, root, "loan_applications").select("Application_Key")
     rows = repayment.repayment_features(keys, tables.read_distinct(spark, root, "repayments", repayment.HISTORY_COLUMNS))
     folder = publish.output_folder(spark, "repayment_features", out)
-    return publish.publish_parquet(rows, f"{folder}/repayment_features")
+    return buckets.publish_by_application(rows, f"{folder}/repayment_features", root)
 
 
 REPAYMENT_FEATURES_SQL = """
@@ -117,6 +119,23 @@ FROM k LEFT JOIN h USING (Application_Key)
 """
 
 
+def application_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the four curated tables and join them: all that is known of an application in one row.
+
+    The tables are divided alike by application, so the joins need no shuffle. Model features and
+    label are NULL for incomplete applications, fraud flags for those without a loan number.
+    """
+    from lendcraft.plans import fraud, sentiment
+
+    folder = publish.output_folder(spark, "application_profile", out)
+    repaid = curated_repayment_features(spark, root, folder)
+    feedback = sentiment.curated_customer_sentiment(spark, root, folder).select("Application_Key", "polarity", "Predicted_Sentiment")
+    flags = fraud.curated_fraud_features(spark, root, folder).select("Application_Key", "FraudFlag", "Fraud_Flag")
+    features = curated_loan_features(spark, root, folder)
+    profile = repaid.join(feedback, "Application_Key", "left").join(flags, "Application_Key", "left")
+    return profile.join(features, "Application_Key", "left")
+
+
 CURRENT_LOAN_COLUMNS = ["Loan_ID", "Application_Key", "Borrower_ID", "Submitted_At", "Loan_Amount", "Loan_Status"]
 
 
@@ -245,6 +264,29 @@ def nightly_reports() -> dict:
     return reports.NIGHTLY_REPORTS | {job.__name__: job for job in jobs}
 
 
+@contextmanager
+def shared_source(spark: SparkSession, root: str, folder: str) -> Iterator[str]:
+    """A tables folder for many jobs over the same tables, for use inside a ``with`` block.
+
+    Loans and repayments are written to ``folder`` once, divided by application.
+    Dropping repeated rows and joining the two then needs no further shuffle in any job, and all
+    jobs see the same rows. The other tables are read where they are.
+    """
+    paths = {name: tables.table_path(root, name) for name in schemas.TABLES}
+    divided = ["loan_applications", "repayments"]
+    count = buckets.bucket_count(spark, *(paths[name] for name in divided))
+    for name, path in paths.items():
+        source = tables.read_table(spark, root, name)
+        if name in divided:
+            buckets.publish_bucketed(source, tables.table_path(folder, name), "Application_Key", count)
+        else:
+            buckets.link_table(spark, tables.table_path(folder, name), source.schema, path)
+    try:
+        yield folder
+    finally:
+        buckets.forget_tables(spark, [tables.table_path(folder, name) for name in paths])
+
+
 def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
                          parallel_writes: int = PARALLEL_WRITES) -> DataFrame:
     """Ingest intake, publish the curated tables and refresh every batch report.
@@ -253,11 +295,26 @@ def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
     every table written with its folder and row count, counted from the
     written files. The outputs do not depend on each other, so up to
     ``parallel_writes`` of them run as concurrent Spark jobs, which keeps the
-    cluster busy while a small report finishes.
+    cluster busy while a small report finishes. All of them read one copy of the
+    loan tables, kept in the run folder (``shared_source``).
     """
-    from lendcraft.plans import fraud, sentiment
-
     folder = publish.output_folder(spark, "nightly_lake_refresh", out)
+    with shared_source(spark, root, f"{folder}/source") as source:
+        results = _refresh(spark, source, folder, parallel_writes)
+    processed, rejects = results.pop("intake")
+    written: dict[str, DataFrame] = {"processed/loans": processed, "quarantine/loan_rejects": rejects, **results}
+    summary = None
+    for name, df in written.items():
+        part = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(f"{folder}/{name}").alias("path"), "rows"
+        )
+        summary = part if summary is None else summary.unionByName(part)
+    return summary
+
+
+def _refresh(spark: SparkSession, root: str, folder: str, parallel_writes: int) -> dict:
+    """Write every output of the nightly run under ``folder``; return them by name."""
+    from lendcraft.plans import fraud, sentiment
 
     def report(job, name):
         return lambda: publish.publish_parquet(job(spark, root), f"{folder}/reports/{name}")
@@ -274,14 +331,4 @@ def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
-        results = {name: f.result() for name, f in futures.items()}
-
-    processed, rejects = results.pop("intake")
-    written: dict[str, DataFrame] = {"processed/loans": processed, "quarantine/loan_rejects": rejects, **results}
-    summary = None
-    for name, df in written.items():
-        part = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(f"{folder}/{name}").alias("path"), "rows"
-        )
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+        return {name: f.result() for name, f in futures.items()}

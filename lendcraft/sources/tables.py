@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcraft import schemas
-from lendcraft.sources import workspace
+from lendcraft.sources import buckets, workspace
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +19,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` under ``root`` with its explicit schema."""
+    """Batch read of table ``name`` under ``root`` with its explicit schema.
+
+    A table that the session's catalog knows by its path (``sources.buckets``) is read as described there.
+    """
+    known = buckets.catalog_name(table_path(root, name))
+    if spark.catalog.tableExists(known):
+        return spark.table(known)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

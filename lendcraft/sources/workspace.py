@@ -47,6 +47,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return fs.getContentSummary(jpath).getLength()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it does not exist."""
     fs, jpath = _fs(spark, path)

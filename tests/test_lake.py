@@ -177,3 +177,31 @@ def test_nightly_refresh_lists_every_output_with_its_rows(spark, odd_root):
         assert summary[name][1] == job(spark, odd_root).count(), name
     intake = tables.read_table(spark, odd_root, "loan_intake_raw").count()
     assert summary["processed/loans"][1] + summary["quarantine/loan_rejects"][1] == intake
+
+
+def test_profile_joins_curated_tables_without_a_shuffle(spark, odd_root):
+    profile = lake.application_profile(spark, odd_root)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Exchange" not in profile.select("*")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    rows = {r.Application_Key: r for r in profile.collect()}
+    keys = tables.read_table(spark, odd_root, "loan_applications").select("Application_Key").distinct()
+    assert len(rows) == profile.count() == keys.count()
+    flags = fraud.curated_fraud_features(spark, odd_root).select("Application_Key", "FraudFlag", "Fraud_Flag")
+    for part in (lake.curated_loan_features(spark, odd_root), lake.curated_repayment_features(spark, odd_root), flags):
+        for row in part.collect():
+            assert all(str(rows[row.Application_Key][c]) == str(row[c]) for c in part.columns)
+
+
+def test_shared_source_holds_the_same_rows_and_leaves_no_trace(spark, odd_root):
+    folder = _scratch()
+    before = len(spark.catalog.listTables())
+    with lake.shared_source(spark, odd_root, folder) as source:
+        for name in schemas.TABLES:
+            copy, table = tables.read_table(spark, source, name), tables.read_table(spark, odd_root, name)
+            assert copy.schema == table.schema and copy.count() == table.count() > 0
+            assert copy.exceptAll(table).count() == 0
+        plan = tables.read_distinct(spark, source, "loan_applications", ["Loan_Amount"])._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+    assert len(spark.catalog.listTables()) == before
