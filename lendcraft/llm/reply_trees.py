@@ -52,6 +52,12 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(formatted)]
 
 
+def _join_known(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join in which rows with a NULL key take no part, so that they don't all meet in one task."""
+    joined = table.where(F.col(key).isNotNull()).join(other, key, "left")
+    return joined.unionByName(table.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def chosen_paths(messages: DataFrame, folder: str, paths_per_tree: int = 1) -> DataFrame:
     """The messages on the best root-to-leaf paths, as columns path, depth, id.
 
@@ -61,7 +67,7 @@ def chosen_paths(messages: DataFrame, folder: str, paths_per_tree: int = 1) -> D
     exist are roots; those on a circle of replies belong to no tree.
     """
     known = messages.select("id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
-    up = known.join(known.select(F.col("id").alias("parent"), F.lit(True).alias("there")), "parent", "left")
+    up = _join_known(known, known.select(F.col("id").alias("parent"), F.lit(True).alias("there")), "parent")
     above = F.when(F.col("there"), F.col("parent"))
     # jumps[k]: the message 2^k above, with the number and the score of those passed
     jump = publish_parquet(up.select(
@@ -73,7 +79,7 @@ def chosen_paths(messages: DataFrame, folder: str, paths_per_tree: int = 1) -> D
         further = jump.select(
             F.col("id").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"),
             F.col("score").alias("added"), F.col("root").alias("next_root"))
-        jump = publish_parquet(jump.join(further, "to", "left").select(
+        jump = publish_parquet(_join_known(jump, further, "to").select(
             "id", F.col("next").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
             (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score"),
             F.coalesce("next_root", "root").alias("root"),

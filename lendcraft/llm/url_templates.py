@@ -3,7 +3,7 @@
 Path segments that vary on a host become wildcards. The remaining templates form
 a tree; branches whose share of blocked URLs cannot be told from their parent's
 are merged into it, and templates with a high smoothed share are rejected.
-Explicit rules come first and are also what the tree learns from.
+Explicit rules come first; their verdicts are the labels that the tree learns from.
 """
 
 from __future__ import annotations
@@ -66,10 +66,11 @@ def judge_urls(
 
     A segment stays in the template if at least ``least_urls`` URLs and a share
     of ``least_share`` of its host's URLs have it at that depth. A branch counts as
-    different from its parent beyond ``deviations`` standard deviations; its share
-    of blocked URLs is smoothed with its parent's, which weighs as much as
-    ``weight`` URLs. URLs without a rule count as not blocked. Templates with a
-    share of ``purity`` or more are rejected. NULL URLs and those without ``://``
+    different from its parent beyond ``deviations`` standard deviations; its purity,
+    the share of blocked URLs among those with a rule, is smoothed with its parent's,
+    which weighs as much as ``weight`` URLs. Branches without any such URL, and the top
+    of the tree, have the share of blocked URLs among all. Templates with a
+    purity of ``purity`` or more are rejected. NULL URLs and those without ``://``
     have an empty host and path and are judged like any other; repeated rows are
     each returned.
     """
@@ -101,22 +102,23 @@ def judge_urls(
         "template", F.concat_ws("\n", template)).drop("kept", "segments")
 
     blocked = F.count(F.when(F.col("found.verdict") == "block", 1))
-    templates = placed.groupBy("host", "template").agg(F.count("*").alias("urls"), blocked.alias("blocked"))
+    templates = placed.groupBy("host", "template").agg(
+        F.count("*").alias("urls"), F.count("found").alias("labelled"), blocked.alias("blocked"))
     parts = F.split("template", "\n")
     nodes = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.concat_ws("\n", F.slice(parts, F.lit(1), n)))
-    branches = templates.select("host", "template", "urls", "blocked", F.posexplode(nodes).alias("depth", "node"))
-    counts = branches.groupBy("host", "depth", "node").agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
+    branches = templates.select("host", "template", "labelled", "blocked", F.posexplode(nodes).alias("depth", "node"))
+    counts = branches.groupBy("host", "depth", "node").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     overall = templates.agg(((F.sum("blocked") + 0.5) / (F.sum("urls") + 1)).alias("share")).first()[0] or 0.5
 
     def descend(share: Column, branch: Column) -> Column:
         """The smoothed share of a branch, or its parent's where the two cannot be told apart."""
-        n, hits = branch["urls"], branch["blocked"]
+        n, hits = branch["labelled"], branch["blocked"]
         apart = F.abs(hits - n * share) > deviations * F.sqrt(n * share * (1 - share)) + 0.5
-        return F.when(apart, (hits + weight * share) / (n + weight)).otherwise(share)
+        return F.when(n == 0, overall).when(apart, (hits + weight * share) / (n + weight)).otherwise(share)
 
     judged = (
         branches.select("host", "template", "depth", "node").join(counts, ["host", "depth", "node"])
-        .groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("depth", "urls", "blocked"))).alias("way"))
+        .groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("depth", "labelled", "blocked"))).alias("way"))
         .select("host", "template", F.aggregate("way", F.lit(float(overall)), descend).alias("purity"))
     )
     verdict = F.when(F.col("purity") >= purity, "block").otherwise("allow")

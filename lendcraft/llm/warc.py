@@ -22,6 +22,8 @@ from lendcraft.sources.publish import publish_parquet
 
 #: Records up to this many bytes apart are fetched in one read of at most so many bytes.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: A task reads about this many bytes of archives.
+TASK_BYTES = 128 << 20
 #: A new archive begins once one has grown to this size.
 ARCHIVE_BYTES = 1 << 30
 
@@ -159,6 +161,8 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 first = last
 
     columns = "id string, record_type string, url string, payload_bytes long, payload_digest string, refers_to string"
-    placed = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions(
+    spark, stored = index.sparkSession, index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
+    placed = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions(
         "archive", "offset")
     return placed.mapInArrow(read, columns + ", payload binary" * payloads)
