@@ -35,6 +35,15 @@ def _part_keys(names: DataFrame, probing: bool) -> DataFrame:
     return placed.select("born", "node", "name", F.xxhash64("born", "_length", "_part", text).alias("key")).distinct()
 
 
+def _matches(names: DataFrame) -> DataFrame:
+    """Pairs a, b of nodes with one date of birth and names up to ``EDITS`` apart."""
+    whole, probes = _part_keys(names, False), _part_keys(names, True)
+    side = lambda keys, s: keys.select("key", "born", F.col("node").alias(s), F.col("name").alias(f"name_{s}"))
+    # a name has dozens of probes, which the size of its table does not tell, so they are never broadcast
+    near = side(probes, "b").join(side(whole, "a").hint("merge"), ["key", "born"])
+    return near.where((F.col("a") != F.col("b")) & (F.levenshtein("name_a", "name_b", EDITS) >= 0)).select("a", "b").distinct()
+
+
 def same_people(entries: DataFrame, id_column: str, name_column: str, born_column: str, folder: str) -> DataFrame:
     """Groups entries of one person, directly or through other entries.
 
@@ -45,12 +54,9 @@ def same_people(entries: DataFrame, id_column: str, name_column: str, born_colum
     rows = entries.select(F.col(id_column).alias("id"), plain_name(F.col(name_column)).alias("name"), F.col(born_column).alias("born"))
     # equal names on one date are a single node, so they are never paired with each other
     names = publish_parquet(rows.dropna().groupBy("born", "name").agg(F.min("id").alias("node")), f"{folder}/names")
-    whole, probes = _part_keys(names, False), _part_keys(names, True)
-    side = lambda keys, s: keys.select("key", F.col("born").alias(f"born_{s}"), F.col("node").alias(s), F.col("name").alias(f"name_{s}"))
-    links = side(whole, "a").join(side(probes, "b"), "key").where(
-        (F.col("a") != F.col("b")) & (F.col("born_a") == F.col("born_b")) & (F.levenshtein("name_a", "name_b", EDITS) >= 0))
-    found = components(spark, publish_parquet(links.select("a", "b").distinct(), f"{folder}/links"), f"{folder}/people")
+    found = components(spark, publish_parquet(_matches(names), f"{folder}/links"), f"{folder}/people")
     people = names.join(found, "node", "left").select("born", "name", F.coalesce("component", "node").alias("master"))
     placed = publish_parquet(
-        rows.join(people, ["born", "name"], "left").select("id", F.coalesce("master", "id").alias("master_id")), f"{folder}/entries")
-    return placed.join(placed.groupBy("master_id").agg(F.count("*").alias("entries")), "master_id").select("id", "master_id", "entries")
+        rows.join(people.hint("merge"), ["born", "name"], "left").select("id", F.coalesce("master", "id").alias("master_id")), f"{folder}/entries")
+    sizes = placed.groupBy("master_id").agg(F.count("*").alias("entries"))
+    return placed.join(sizes.hint("merge"), "master_id").select("id", "master_id", "entries")

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from lendcraft.operators.people import same_people
+from lendcraft.operators.people import _matches, same_people
 from lendcraft.plans import lake
 
 
@@ -48,3 +48,11 @@ def test_borrowers(spark, odd_root):
     rows = [(r.Borrower_ID, r.Full_Name, r.Date_Of_Birth) for r in spark.read.parquet(f"{odd_root}/borrowers.parquet").collect()]
     found = {r.Borrower_ID: (r.master_id, r.entries) for r in lake.borrower_master_ids(spark, odd_root).collect()}
     assert found == masters(rows)
+
+
+def test_probes_are_not_broadcast(spark, capsys):
+    df = spark.createDataFrame([(1, "ann lee", dt.date(1990, 5, 5)), (2, "anna lee", dt.date(1990, 5, 5))], "node long, name string, born date")
+    pairs = _matches(df)
+    assert {frozenset(r) for r in pairs.collect()} == {frozenset((1, 2))}
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
