@@ -34,10 +34,8 @@ MAX_DEPTH, MIN_DEPTH = 8, 5
 SETTLED = 3
 #: Neighbours to each side that members of larger regions are compared with.
 NEIGHBOURS = 4
-#: Texts whose shingles are counted to tell rare ones from frequent ones; of more, up to
-#: one in ``SPARSEST`` is counted. The counts set only the order of shingles, not what is found.
-COUNTED_TEXTS, SPARSEST = 20_000, 16
 #: Most frequent shingles whose counts every executor holds; all others count as rare.
+#: The counts set only the order in which shingles are compared, not what is found.
 FREQUENT_SHINGLES = 1 << 20
 #: A pair is checked in full unless its signatures agree this much less than asked
 #: for: over six standard deviations of the estimate.
@@ -160,10 +158,8 @@ def _shingle_counts(words: int):
 
 
 def _frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several texts share, ascending, and their counts; the most frequent ones if there are too many."""
-    one_in = min(SPARSEST, 1 + texts.count() // COUNTED_TEXTS)
-    counted = texts.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("text")
-    counts = counted.mapInArrow(_shingle_counts(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    """Shingles that several texts share, ascending, and in how many of all texts; the most frequent ones if there are too many."""
+    counts = texts.select("text").mapInArrow(_shingle_counts(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     shared = publish_parquet(counts.where("n > 1"), f"{run_folder(texts.sparkSession, 'shingle_counts')}/counts")
     step = F.floor(F.log2("n") * 4)
     room, lowest = FREQUENT_SHINGLES, 1 << 20

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lendcraft.llm.near_duplicates import near_duplicates
+from lendcraft.llm.near_duplicates import _frequent_shingles, near_duplicates
 
 SPACE = re.compile("[^\x20\x09-\x0d]+")
 
@@ -98,3 +98,9 @@ def test_pairs_among_many_texts_of_one_form(documents):
     rng.shuffle(rows)
     found = {r.id: r.component for r in near_duplicates(documents(rows), shingle_words=1).collect()}
     assert found == expected
+
+
+def test_shingles_of_all_texts_are_counted(spark):
+    texts = spark.range(45_000).selectExpr("id", "concat('all ', if(id % 3 = 0, 'third ', ''), 'own', id) AS text")
+    shingles, counts = _frequent_shingles(texts, 1)
+    assert list(shingles) == sorted(shingles) and sorted(counts) == [15_000, 45_000]
