@@ -9,6 +9,9 @@ with their neighbours in the order, that is, those with the longest common
 prefix, however deep it reaches there. Whatever crowded regions leave apart after
 that is joined exactly: two sets that are similar enough share one of their rarest
 shingles, so all pairs that do are compared unless they are in one group already.
+Where many members of a group share one, they are told apart by how they differ from
+the group's centre: a set that is similar to a member, but not to the centre, shares
+some of that member's differences.
 Candidates that pass a signature check are confirmed on their full shingle sets,
 and confirmed links make components.
 """
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcraft.llm.arrays import SLICE_BYTES, mix, row_sums, text_slices, word_hashes
@@ -34,6 +37,8 @@ MAX_DEPTH, MIN_DEPTH = 8, 5
 SETTLED = 3
 #: Neighbours to each side that members of larger regions are compared with.
 NEIGHBOURS = 4
+#: Up to this many members of a group that share a rare shingle are compared one by one.
+FEW_MEMBERS = 16
 #: Most frequent shingles whose counts every executor holds; all others count as rare.
 #: The counts set only the order in which shingles are compared, not what is found.
 FREQUENT_SHINGLES = 1 << 20
@@ -215,32 +220,100 @@ def _rarest(words: int, similarity: float, frequent: tuple[np.ndarray, np.ndarra
     return pick
 
 
-def _sharing_rare(rarest: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different groups that share one of their rarest shingles and may be similar by size.
+def _meeting_groups(rarest: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different groups that share a rarest shingle, with their members that hold it.
 
-    Groups meet first, so members of one group are never paired with each other, and only
-    groups whose sizes and places allow a link between some of their members go on. The
+    Only groups whose sizes and places allow a link between some of their members meet. The
     first shingle that two similar sets share leaves enough behind it in both of them.
     """
-    shared = lambda a, b: F.lit(similarity / (1 + similarity)) * (a + b) - 1e-6
     least = F.lit(similarity - 1e-9)
-    left = F.col("size") - F.col("place")
     held = rarest.groupBy("shingle", "grouped").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max(left).alias("left"),
-        F.min(F.when(F.col("early"), F.col("size"))).alias("early"))
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("place")).alias("left"),
+        F.min(F.when(F.col("early"), F.col("size"))).alias("early"), F.count("*").alias("members"),
+        F.min_by("node", F.struct("place", "node")).alias("centre"))
     a, b = (held.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in held.columns[2:]), F.col("grouped").alias(f"group_{side}")) for side in "ab")
-    met = a.where("early_a is not null").join(b, "shingle").where(
+    return a.where("early_a is not null").join(b, "shingle").where(
         (F.col("group_a") != F.col("group_b")) & (F.col("early_a") <= F.col("most_b")) & (F.col("most_a") >= least * F.col("least_b"))
-        & (F.least("left_a", "left_b") >= shared(F.col("early_a"), F.greatest("least_b", "early_a")))
-    ).select("shingle", "group_a", "group_b")
+        & (F.least("left_a", "left_b") >= _shared(similarity, F.col("early_a"), F.greatest("least_b", "early_a")))
+    ).select("shingle", *(f"{c}_{side}" for c in ("group", "members", "centre") for side in "ab"))
+
+
+def _shared(similarity: float, a: Column, b: Column) -> Column:
+    """How many shingles similar sets of these sizes have in common, less a rounding error."""
+    return F.lit(similarity / (1 + similarity)) * (a + b) - 1e-6
+
+
+def _sharing_rare(met: DataFrame, rarest: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of members of meeting groups that share the groups' shingle and may be similar by size."""
     smaller, larger = (
-        rarest.where(which).select("shingle", F.col("node").alias(f"node_{side}"), F.col("size").alias(f"size_{side}"), left.alias(f"left_{side}"),
-                                   F.col("grouped").alias(f"group_{side}"))
+        rarest.where(which).select("shingle", F.col("node").alias(f"node_{side}"), F.col("size").alias(f"size_{side}"),
+                                   (F.col("size") - F.col("place")).alias(f"left_{side}"), F.col("grouped").alias(f"group_{side}"))
         for side, which in (("a", "early"), ("b", "true"))
     )
-    near = met.join(smaller, ["shingle", "group_a"]).join(larger, ["shingle", "group_b"]).where(
-        (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= least * F.col("size_b"))
-        & (F.least("left_a", "left_b") >= shared(F.col("size_a"), F.col("size_b"))))
+    near = met.select("shingle", "group_a", "group_b").join(smaller, ["shingle", "group_a"]).join(larger, ["shingle", "group_b"]).where(
+        (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.lit(similarity - 1e-9) * F.col("size_b"))
+        & (F.least("left_a", "left_b") >= _shared(similarity, F.col("size_a"), F.col("size_b"))))
+    return _pairs(near.select(F.col("node_a").alias("node"), F.col("node_b").alias("other")))
+
+
+def _around_centres(met: DataFrame, rarest: DataFrame) -> DataFrame:
+    """The larger of two meeting groups: its members and the other's, each with the group's centre."""
+    larger = F.col("members_a") >= F.col("members_b")
+    crowds = met.select(
+        "shingle", F.greatest("members_a", "members_b").alias("members"), F.when(larger, F.col("centre_a")).otherwise(F.col("centre_b")).alias("centre"),
+        *(F.when(larger, F.col(f"group_{x}")).otherwise(F.col(f"group_{y}")).alias(name) for x, y, name in (("a", "b", "crowd"), ("b", "a", "grouped"))))
+    centres = crowds.groupBy("crowd").agg(F.max_by("centre", F.struct("members", "centre")).alias("centre"))
+    outsiders = crowds.select("shingle", "crowd", "grouped").join(rarest, ["shingle", "grouped"]).select("crowd", "node", F.lit(False).alias("member"))
+    members = rarest.select(F.col("grouped").alias("crowd"), "node", F.lit(True).alias("member"))
+    return outsiders.union(members).distinct().join(centres, "crowd").where("node != centre")
+
+
+def _differences(words: int, similarity: float):
+    """The shingles that only a text or only its centre has, as many as must hold one that a similar text shares.
+
+    With r = (1 - s) / (1 + s), sets x and y are similar if they differ in at most r * (x + y)
+    shingles. So they share at least (dx + dy - r * (x + y)) / 2 of their dx and dy differences
+    from a centre c. An outsider y that is not similar to c has dy > r * (y + c); of a member
+    only dx >= |x - c| is known.
+    """
+    ratio = _difference_ratio(similarity)
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 128):
+                part = batch.slice(start, 128)
+                texts, centres = (_sets(part.column(c), words) for c in ("text", "centre_text"))
+                size, centre = (np.fromiter(map(len, sets), np.int64, len(part)) for sets in (texts, centres))
+                apart = [np.r_[np.setdiff1d(x, c, True), np.setdiff1d(c, x, True)] for x, c in zip(texts, centres, strict=True)]
+                differing = np.fromiter(map(len, apart), np.int64, len(part))
+                member = part.column("member").to_numpy(zero_copy_only=False)
+                shared = (differing + ratio * np.where(member, centre - size, -centre - size)) / 2
+                taken = differing - np.maximum(1, np.ceil(shared - 1e-6).astype(np.int64)) + 1
+                row = np.repeat(np.arange(len(part)), taken)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+                shingle = np.concatenate([x[:n] for x, n in zip(apart, taken, strict=True)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(pa.array(row)) for c in ("crowd", "node", "member")), pa.array(size[row]),
+                     pa.array(differing[row]), pa.array(differing[row] - place), pa.array(shingle.view(np.int64))],
+                    ["crowd", "node", "member", "size", "differing", "left", "shingle"])
+
+    return differ
+
+
+def _difference_ratio(similarity: float) -> float:
+    """The largest share of both sizes by which similar sets differ."""
+    return (1 - similarity) / (1 + similarity) + 1e-9
+
+
+def _sharing_differences(differences: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a group's members and outsiders that share enough differences from its centre to be similar."""
+    member, outsider = (
+        differences.where(which).select("crowd", "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "differing", "left")))
+        for side, which in (("a", "member"), ("b", "not member")))
+    size = F.col("size_a") + F.col("size_b")
+    near = member.join(outsider, ["crowd", "shingle"]).where(
+        (F.least("size_a", "size_b") >= F.lit(similarity - 1e-9) * F.greatest("size_a", "size_b"))
+        & (2 * F.least("left_a", "left_b") >= F.col("differing_a") + F.col("differing_b") - F.lit(_difference_ratio(similarity)) * size - 1e-6))
     return _pairs(near.select(F.col("node_a").alias("node"), F.col("node_b").alias("other")))
 
 
@@ -259,6 +332,15 @@ def _alike(similarity: float):
     return check
 
 
+def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """The shingle set of each text."""
+    sets = []
+    for data, offsets in text_slices(texts):
+        flat, ends = shingle_sets(data, offsets, words)
+        sets += np.split(flat, ends[1:-1])
+    return sets
+
+
 def _linked(words: int, similarity: float):
     """Whether two texts' full shingle sets are similar enough."""
     percent = round(similarity * 10_000)
@@ -267,15 +349,7 @@ def _linked(words: int, similarity: float):
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
         found = []
         for i in range(0, len(a), 128):
-            sides = []
-            for side in (a, b):
-                part = side.slice(i, 128)
-                sets = []
-                for data, offsets in text_slices(part, SLICE_BYTES):
-                    flat, ends = shingle_sets(data, offsets, words)
-                    sets += np.split(flat, ends[1:-1])
-                sides.append(sets)
-            for x, y in zip(*sides, strict=True):
+            for x, y in zip(*(_sets(side.slice(i, 128), words) for side in (a, b)), strict=True):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 found.append(both > 0 and 10_000 * both >= percent * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
@@ -357,7 +431,19 @@ def near_duplicates(
             f"node {kind}, grouped {kind}, size long, shingle long, place long, early boolean"),
         f"{folder}/rarest",
     )
-    last = confirmed(alike(_sharing_rare(rarest, similarity), "rare"), "rare").union(joined.select("component", "node"))
+    met = publish_parquet(_meeting_groups(rarest, similarity), f"{folder}/meeting_groups")
+    few = F.greatest("members_a", "members_b") <= FEW_MEMBERS
+    around = publish_parquet(_around_centres(met.where(~few), rarest), f"{folder}/centres")
+    differences = publish_parquet(
+        around.join(full.select(F.col("id").alias("node"), "text"), "node")
+        .join(full.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
+        .mapInArrow(_differences(shingle_words, similarity),
+                    f"crowd {kind}, node {kind}, member boolean, size long, differing long, left long, shingle long"),
+        f"{folder}/differences",
+    )
+    to_centres = around.where("not member").select("node", F.col("centre").alias("other"))
+    rare = _sharing_rare(met.where(few), rarest, similarity).union(_sharing_differences(differences, similarity)).union(_pairs(to_centres))
+    last = confirmed(alike(rare.distinct(), "rare"), "rare").union(joined.select("component", "node"))
     found = components(spark, last, f"{folder}/components")
     groups = nodes.select(*key, "node").join(found, "node", "left").select(
         *key, F.coalesce("component", "node").alias("component")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lendcraft.llm.near_duplicates import _frequent_shingles, near_duplicates
+from lendcraft.llm.near_duplicates import _differences, _frequent_shingles, _sharing_differences, near_duplicates
 
 SPACE = re.compile("[^\x20\x09-\x0d]+")
 
@@ -104,3 +104,28 @@ def test_shingles_of_all_texts_are_counted(spark):
     texts = spark.range(45_000).selectExpr("id", "concat('all ', if(id % 3 = 0, 'third ', ''), 'own', id) AS text")
     shingles, counts = _frequent_shingles(texts, 1)
     assert list(shingles) == sorted(shingles) and sorted(counts) == [15_000, 45_000]
+
+
+def test_texts_near_a_large_group_meet_only_members_that_differ_alike(spark):
+    rng = random.Random(11)
+    centre = [f"w{i}" for i in range(100)]
+    fresh = iter(range(100, 10_000))
+
+    def edited(words, changes):
+        places = set(rng.sample(range(len(words)), changes))
+        return [f"w{next(fresh)}" if i in places else w for i, w in enumerate(words)]
+
+    members = [edited(centre, 5) for _ in range(80)]
+    # one in four is similar to a member, none to the centre
+    outsiders = [edited(members[i], 9) if i % 4 == 0 else edited(centre, 14) for i in range(80)]
+    texts = [*members, *outsiders]
+    rows = [(0, i, i < 80, " ".join(t), " ".join(centre)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "crowd long, node long, member boolean, text string, centre_text string")
+    differences = table.mapInArrow(
+        _differences(1, 0.8), "crowd long, node long, member boolean, size long, differing long, left long, shingle long")
+    found = {(r.a, r.b) for r in _sharing_differences(differences, 0.8).collect()}
+    similar = {(a, b) for a in range(80) for b in range(80, 160)
+               if len({*texts[a]} & {*texts[b]}) >= 0.8 * len({*texts[a]} | {*texts[b]})}
+    assert len(similar) >= 20
+    assert similar <= found
+    assert len(found) < 2 * len(similar)
