@@ -23,8 +23,6 @@ def normalized_type(event_type: Column) -> Column:
 
 def event_kind(event_type: Column) -> Column:
     """Kind of an event; case and surrounding white space never matter."""
-    t = normalized_type(event_type)
-    expr = None
-    for name, kind in KIND_OF_TYPE.items():
-        expr = (F.when(t == name, kind) if expr is None else expr.when(t == name, kind))
-    return expr.otherwise(UNKNOWN)
+    # a lookup, so that the type is normalized once for each event
+    kinds = F.create_map(*[F.lit(text) for pair in KIND_OF_TYPE.items() for text in pair])
+    return F.coalesce(F.try_element_at(kinds, normalized_type(event_type)), F.lit(UNKNOWN))

@@ -59,8 +59,12 @@ def rolling_count(
         key, t, (F.col(b) + F.col(ahead)).alias(b), own.alias("_own"),
         *[F.when(own, F.col(c)).alias(c) for c in others],
     )
-    frame = Window.partitionBy(key, b).orderBy(t).rangeBetween(-span_us, 0)
-    counted = combined.withColumn(out, F.count(F.lit(1)).over(frame))
+    # The difference of two running counts: unlike a moving frame, it costs the same
+    # for each row however many rows its span holds.
+    rows = Window.partitionBy(key, b).orderBy(t)
+    so_far = F.count(F.lit(1)).over(rows.rangeBetween(Window.unboundedPreceding, 0))
+    before_span = F.count(t).over(rows.rangeBetween(Window.unboundedPreceding, -span_us - 1))
+    counted = combined.withColumn(out, so_far - before_span)
     return counted.where(F.col("_own")).select(*df.columns, out)
 
 

@@ -270,8 +270,11 @@ def shared_source(spark: SparkSession, root: str, folder: str) -> Iterator[str]:
 
     Loans and repayments are written to ``folder`` once, divided by application.
     Dropping repeated rows and joining the two then needs no further shuffle in any job, and all
-    jobs see the same rows. The other tables are read where they are.
+    jobs see the same rows. The other tables are read where they are. Customer interactions are
+    labelled once for all reports about them.
     """
+    from lendcraft.plans import servicing
+
     paths = {name: tables.table_path(root, name) for name in schemas.TABLES}
     divided = ["loan_applications", "repayments"]
     count = buckets.bucket_count(spark, *(paths[name] for name in divided))
@@ -282,9 +285,10 @@ def shared_source(spark: SparkSession, root: str, folder: str) -> Iterator[str]:
         else:
             buckets.link_table(spark, tables.table_path(folder, name), source.schema, path)
     try:
+        servicing.share_labelled_interactions(spark, folder)
         yield folder
     finally:
-        buckets.forget_tables(spark, [tables.table_path(folder, name) for name in paths])
+        buckets.forget_tables(spark, [tables.table_path(folder, name) for name in [*paths, servicing.LABELLED_INTERACTIONS]])
 
 
 def nightly_lake_refresh(spark: SparkSession, root: str, out: str | None = None,

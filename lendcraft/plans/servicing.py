@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 from lendcraft.functions import kinds, payload, text, timeutil
 from lendcraft.functions.timeutil import MICROS_PER_SECOND
 from lendcraft.operators import sentiment, sketches, windows
-from lendcraft.sources import publish, tables
+from lendcraft.sources import buckets, publish, tables
 from lendcraft.streaming import servicing as streams
 
 
-def events(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
-    read = tables.read_distinct if distinct else tables.read_table
-    return read(spark, root, "servicing_events").withColumn("kind", kinds.event_kind(F.col("event_type")))
+def events(spark: SparkSession, root: str, distinct: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Servicing events with their kind; ``columns`` limits what distinct events are read and compared by."""
+    if distinct:
+        rows = tables.read_distinct(spark, root, "servicing_events", columns and ["event_type", *columns])
+    else:
+        rows = tables.read_table(spark, root, "servicing_events")
+    return rows.withColumn("kind", kinds.event_kind(F.col("event_type")))
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival day and kind: events, late (over an hour), future-dated and untimed."""
     late = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time")) > 3600 * MICROS_PER_SECOND
-    return events(spark, root).groupBy(timeutil.utc_date(F.col("received_at")).alias("day"), "kind").agg(
+    return events(spark, root, columns=["event_time", "received_at"]).groupBy(timeutil.utc_date(F.col("received_at")).alias("day"), "kind").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
         F.count_if(F.coalesce(F.col("event_time") > F.col("received_at"), F.lit(False))).alias("future"),
@@ -76,8 +80,23 @@ def lexicon(spark: SparkSession, root: str) -> "text.Lexicon | sentiment.Lexicon
     return sentiment.load_lexicon(tables.read_table(spark, root, "sentiment_lexicon"))
 
 
+LABELLED_INTERACTIONS = "labelled_interactions"
+
+
 def labelled_interactions(spark: SparkSession, root: str) -> DataFrame:
-    return streams.interaction_rows(events(spark, root), lexicon(spark, root), extra=["channel"])
+    """Distinct interactions with topic, channel and label, as ``share_labelled_interactions`` stored them if it did."""
+    shared = buckets.catalog_name(tables.table_path(root, LABELLED_INTERACTIONS))
+    if spark.catalog.tableExists(shared):
+        return spark.table(shared)
+    interactions = events(spark, root, columns=["Borrower_ID", "event_time", "payload"])
+    return streams.interaction_rows(interactions, lexicon(spark, root), extra=["channel"]).drop("text")
+
+
+def share_labelled_interactions(spark: SparkSession, root: str) -> None:
+    """Label the interactions once for all reports that read the tables folder ``root``, and store them in it."""
+    path = tables.table_path(root, LABELLED_INTERACTIONS)
+    labelled = publish.publish_parquet(labelled_interactions(spark, root), path)
+    buckets.link_table(spark, path, labelled.schema, path)
 
 
 def repeat_complainers(spark: SparkSession, root: str, days: int = 7, threshold: int = 3) -> DataFrame:
@@ -157,7 +176,7 @@ def repayment_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     amounts paid, so each update matches at most one row.
     """
     parsed = F.col("_parsed")
-    repayments = events(spark, root).where(F.col("kind") == "repayment").select(payload.parse(F.col("payload")).alias("_parsed"))
+    repayments = events(spark, root, columns=["payload"]).where(F.col("kind") == "repayment").select(payload.parse(F.col("payload")).alias("_parsed"))
     updates = repayments.select(
         payload.is_object(parsed).alias("_obj"),
         *[payload.integer_field(parsed, name).alias(name) for name in ("Application_Key", "installment_no", "amount")],

@@ -1,3 +1,5 @@
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendcraft import schemas
 from lendcraft.operators import ingest
-from lendcraft.plans import fraud, lake
+from lendcraft.plans import fraud, lake, servicing
 from lendcraft.sources import merge, tables
 from lendcraft.operators import fraud as fraud_ops
 
@@ -205,3 +207,20 @@ def test_shared_source_holds_the_same_rows_and_leaves_no_trace(spark, odd_root):
         plan = tables.read_distinct(spark, source, "loan_applications", ["Loan_Amount"])._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
     assert len(spark.catalog.listTables()) == before
+
+
+def test_shared_source_labels_interactions_once(spark):
+    """The events and texts are made up for this test."""
+    root, start = _scratch(), dt.datetime(2024, 1, 1)
+    texts = ["awful branch", "awful app", "awful queue", "great app", None]
+    events = [(i, start + dt.timedelta(days=i), start, 7, "customer_interaction", "app",
+               json.dumps({"topic": "service", "channel": "chat", "text": text})) for i, text in enumerate(texts)]
+    made = {"servicing_events": [*events, events[0]], "sentiment_lexicon": [("awful", -90, "polarity"), ("great", 80, "polarity")]}
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame(made.get(name, []), schema).write.parquet(tables.table_path(root, name))
+    with lake.shared_source(spark, root, _scratch()) as source:
+        topics, complainers = servicing.interaction_topic_sentiment(spark, source), servicing.repeat_complainers(spark, source)
+        assert [tuple(row) for row in topics.collect()] == [("service", "chat", 5, 1, 3, 1, 0.6)]
+        assert [tuple(row)[:2] for row in complainers.collect()] == [(7, 3)]
+        for report in (topics, complainers):
+            assert "parseJson" not in report._jdf.queryExecution().toString()

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 from lendcraft.operators import windows
 
@@ -32,6 +33,15 @@ def test_rolling_count_matches_brute_force(spark):
             assert got[i] == expected
 
 
+def test_rolling_count_has_no_moving_frame(spark):
+    """A moving frame is summed up anew for every row, which a busy key's long frames make slow."""
+    rows = [(1, BASE), (1, BASE + dt.timedelta(days=1)), (1, None), (1, None)]
+    counted = windows.rolling_count(spark.createDataFrame(rows, "k long, ts timestamp"), "k", "ts", 7 * DAY, "n")
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", counted._jdf.queryExecution().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+    assert sorted(r["n"] for r in counted.collect()) == [1, 2, 2, 2]
+
+
 def test_sessionize_matches_brute_force(spark):
     rows = _events(seed=5)
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp")
