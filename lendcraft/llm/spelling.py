@@ -2,10 +2,9 @@
 
 An edit touches one place of a word, so a word cut into ``SEGMENTS`` parts keeps all
 others: two near words share everything outside one of them. Words meet under what
-they share, sorted, and are compared in dense tiles: padded matrices of code points,
-one against another, give the common prefix and suffix of every pair at once. One
-edit apart are those whose prefix and suffix together reach all but one of the
-longer word's letters.
+they share, sorted, and are compared in dense tiles: code points read from both ends
+give the common prefix and suffix of every pair at once. One edit apart are those
+whose prefix and suffix together reach all but one of the longer word's letters.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -92,22 +92,33 @@ def _in_parts(keyed: DataFrame) -> DataFrame:
         "across", F.col("own") != F.col("other"))
 
 
-def _letters(words: np.ndarray) -> np.ndarray:
-    """Code points of words as a matrix, one row each, padded with zeros."""
-    return words.view(np.uint32).reshape(len(words), -1)
+def _tiles(meeting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of every two tiles to compare, in stacks of tiles of equal size.
 
+    A tile holds the words of one meeting, or up to ``TILE`` of a larger one, so words
+    that do not meet are not compared. Rows of a meeting stand together in ``meeting``.
+    """
+    first = np.flatnonzero(np.r_[True, meeting[1:] != meeting[:-1]])
+    sizes = np.diff(np.r_[first, len(meeting)])
+    for size in np.unique(sizes):
+        alike = first[sizes == size, None]
+        # a stack takes no more room than two full tiles
+        for stack in np.split(alike, range(0, len(alike), max(1, TILE**2 // size**2))[1:]):
+            tiles = [stack + np.arange(i, min(i + TILE, size)) for i in range(0, size, TILE)]
+            yield from combinations_with_replacement(tiles, 2)
 
-def _shared_letters(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of every word of one tile and every word of another."""
-    a, b = _letters(left), _letters(right)
-    shared = np.zeros((len(a), len(b)), np.int32)
-    same = np.ones(shared.shape, bool)
-    for at in range(min(a.shape[1], b.shape[1])):
-        # padding ends a word: a common one has been counted in full by then
-        same &= (a[:, at, None] == b[:, at]) & (a[:, at, None] != 0)
-        if not same.any():
-            break
+
+def _shared_letters(letters: np.ndarray, x: np.ndarray, y: np.ndarray, step: int, near: np.ndarray) -> np.ndarray:
+    """Number of equal letters from places ``x`` and ``y`` on, for all words of two tiles that may be near.
+
+    ``letters`` has a zero before and after every word. ``step`` is 1 to read forward, -1 to read backward.
+    """
+    shared, same = np.zeros(near.shape, np.int32), near.copy()
+    while same.any():
+        a, b = (letters.take(at, mode="clip") for at in (x, y))
+        same &= (a[:, :, None] == b[:, None]) & (a[:, :, None] != 0)
         shared += same
+        x, y = x + step, y + step
     return shared
 
 
@@ -119,32 +130,24 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meeting, longer, start, stop, own, across, n = (rows.column(c).to_numpy() for c in columns)
         words = rows.column("word").to_pylist()
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        tiles = [slice(i, i + TILE) for i in range(0, len(words), TILE)]
-        forward = [np.array(words[tile]) for tile in tiles]
-        backward = [np.array([word[::-1] for word in words[tile]]) for tile in tiles]
-        for i, x in enumerate(tiles):
-            for j in range(i, len(tiles)):
-                y = tiles[j]
-                if meeting[y][0] > meeting[x][-1]:
-                    break
-                prefix = _shared_letters(forward[i], forward[j])
-                least = longer[x][:, None] - 1
-                a, b = sizes[x][:, None], sizes[y]
-                near = (meeting[x][:, None] == meeting[y]) & (np.maximum(a, b) == longer[x][:, None])
-                # a pair counts where its first differing letter lies, and in one pair of parts
-                near &= (prefix >= start[x][:, None]) & (prefix < stop[x][:, None])
-                near &= ~across[x][:, None] | (own[x][:, None] != own[y])
-                if i == j:
-                    near &= np.arange(near.shape[0])[:, None] < np.arange(near.shape[1])
-                if not near.any():
-                    continue
-                near &= prefix + _shared_letters(backward[i], backward[j]) >= least
-                first, second = np.nonzero(near)
-                first, second = first + x.start, second + y.start
-                here, there = np.r_[first, second], np.r_[second, first]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("word").take(pa.array(here)).combine_chunks(), rows.column("word").take(pa.array(there)).combine_chunks(),
-                     pa.array(n[there])], ["word", "near", "near_n"])
+        letters = np.frombuffer("\0".join(["", *words, ""]).encode("utf-32-le"), "<u4")
+        ends = np.cumsum(sizes + 1)
+        first, last = ends - sizes, ends - 1
+        for x, y in _tiles(meeting):
+            left, right = x[:, :, None], y[:, None]
+            near = np.maximum(sizes[left], sizes[right]) == longer[left]
+            near &= (left < right) & (~across[left] | (own[left] != own[right]))
+            prefix = _shared_letters(letters, first[x], first[y], 1, near)
+            # a pair counts where its first differing letter lies, and in one pair of parts
+            near &= (prefix >= start[left]) & (prefix < stop[left])
+            near &= prefix + _shared_letters(letters, last[x], last[y], -1, near) >= longer[left] - 1
+            stack, i, j = np.nonzero(near)
+            if not len(stack):
+                continue
+            here, there = np.r_[x[stack, i], y[stack, j]], np.r_[y[stack, j], x[stack, i]]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("word").take(pa.array(here)).combine_chunks(), rows.column("word").take(pa.array(there)).combine_chunks(),
+                 pa.array(n[there])], ["word", "near", "near_n"])
 
     waiting = None
     for batch in batches:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lendcraft.llm import spelling
@@ -65,3 +66,23 @@ def test_words_of_texts(spark, documents):
     counts = {r.word: r.n for r in count_words(documents(texts), min_letters=3, min_count=2).collect()}
     # only A-Z are lower-cased
     assert counts == {"straße": 5, "été": 2, "a" * 200_000: 2}
+
+
+def test_only_words_that_meet_are_compared():
+    # 300 meetings of two words and one of 300
+    meeting = np.r_[np.repeat(np.arange(300), 2), np.full(300, 300)]
+    cells, pairs = 0, set()
+    for x, y in spelling._tiles(meeting):
+        a, b = np.broadcast_arrays(x[:, :, None], y[:, None])
+        assert (meeting[a] == meeting[b]).all()
+        assert a.size <= spelling.TILE**2
+        cells += a.size
+        pairs |= set(zip(a[a < b].tolist(), b[a < b].tolist(), strict=True))
+    assert cells <= 300 * 2**2 + 300**2
+    assert len(pairs) == 300 + 300 * 299 // 2
+
+
+def test_odd_words_are_compared_like_others(spark):
+    words = ["", "a", "abcdef", "abcdeff", "abcdéf", "ab\U0001f600def", "ab\U0001f600dex", "y" * 5000, "y" * 5001]
+    found = near_words(spark.createDataFrame([(word, 1) for word in words], "word string, n long")).collect()
+    assert sorted((r.word, r.near) for r in found) == sorted((a, b) for a in words for b in words if one_edit(a, b))
