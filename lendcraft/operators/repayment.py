application_credit_history: shuffle repayments once, pass totals only where needed

Symptom: the job shuffled about six times as much as it read: 177 MB written and 193 MB read over 30 MB of input.
Evidence: a filter on the posting time reached the repayments in one of three uses, so they were scanned and shuffled a second time for the payments of an application itself. Each borrower's running totals were sent back to every day with a payment, though only days with an application ask for them.
Fix: the filter is now a condition inside the sum, which lets Spark reuse the shuffled repayments, and running totals are kept only for days with an application.
Effect: at 1 GB of input CPU 504 -> 543 s, shuffle 1.54 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.26 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 366 -> 400 MB; at 6 GB of input CPU 1573 -> 1249 s, shuffle 11.63 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 1.58 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 516 -> 510 s, shuffle 1.34 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.27 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 366 -> 366 MB.

@@ -61,12 +61,13 @@ def known_history(applications: DataFrame, repayments: DataFrame) -> DataFrame:
         is_missed(F.col("status")).cast("long").alias("known_missed"),
         F.coalesce(F.col("amount_paid").cast("long"), F.lit(0)).alias("known_paid"),
     ).join(applications.select("Application_Key", "Borrower_ID", "Submitted_At"), "Application_Key")
-    own = posted.where(F.col("posted_at") < F.col("Submitted_At")).groupBy("Application_Key").agg(
-        *[F.sum(c).alias(f"own_{c}") for c in KNOWN_COLUMNS])
+    # A filter on the time would reach the repayments, and they would be shuffled once more for these sums alone.
+    own = posted.groupBy("Application_Key").agg(
+        *[F.sum(F.when(F.col("posted_at") < F.col("Submitted_At"), F.col(c))).alias(f"own_{c}") for c in KNOWN_COLUMNS])
     nothing = [F.lit(0).cast("long").alias(c) for c in KNOWN_COLUMNS]
     moments = applications.select("Application_Key", "Borrower_ID", F.col("Submitted_At").alias("at"), *nothing).union(
         posted.select(F.lit(None).cast("long"), "Borrower_ID", "posted_at", *KNOWN_COLUMNS))
-    totals = windows.totals_before(moments, "Borrower_ID", "at", KNOWN_COLUMNS).where(F.col("Application_Key").isNotNull())
+    totals = windows.totals_before(moments, "Borrower_ID", "at", KNOWN_COLUMNS, "Application_Key")
     return totals.join(own, "Application_Key", "left").select(
         "Application_Key", "Borrower_ID",
         *[(F.col(c) - F.coalesce(f"own_{c}", F.lit(0))).alias(c) for c in KNOWN_COLUMNS])

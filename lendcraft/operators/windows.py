@@ -8,8 +8,8 @@ straggler. The helpers here split each key by time bucket as well:
   ``[t - span, t]``. Rows are partitioned by (key, bucket); each row is also
   copied, as context only, into the next buckets that its span can reach, so
   every frame is complete inside one (key, bucket) partition.
-- ``totals_before`` sums, for every row, the earlier rows of its key: within the
-  row's own day by a window, and over earlier days by their totals.
+- ``totals_before`` sums, for every row asked for, the earlier rows of its key: within
+  the row's own day by a window, and over earlier days by their totals.
 - ``first_after`` finds the first event of a key within a span after each row.
 - ``sessionize`` splits each key's events into sessions separated by gaps
   longer than ``gap``. Sessions are first built inside (key, day) chunks and
@@ -95,18 +95,21 @@ def matches_before(df: DataFrame, key: str, ts: str, matches: Column, days: int,
         F.timestamp_micros(F.greatest("_near_last", "_whole_last")).alias(last))
 
 
-def totals_before(df: DataFrame, key: str, ts: str, values: list[str], chunk_us: int = MICROS_PER_DAY) -> DataFrame:
-    """Replaces each of ``values`` by its sum over rows of the same ``key`` at an earlier time; 0 without any."""
+def totals_before(df: DataFrame, key: str, ts: str, values: list[str], asked: str, chunk_us: int = MICROS_PER_DAY) -> DataFrame:
+    """Rows with a value in ``asked``, each of ``values`` replaced by its sum over all earlier rows of the same ``key``.
+
+    The sum is 0 without any. Totals of earlier days are passed on only to days with such a row.
+    """
     t, chunk = "_t", "_chunk"
     others = [c for c in df.columns if c not in values]
     base = df.withColumn(t, _micros(ts)).withColumn(chunk, F.floor(F.col(t) / F.lit(chunk_us)))
     same_chunk = Window.partitionBy(key, chunk).orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = base.groupBy(key, chunk).agg(*[F.sum(v).alias(v) for v in values]).select(
-        key, chunk, *[F.sum(v).over(earlier_chunks).alias(f"_before_{v}") for v in values])
+    chunks = base.groupBy(key, chunk).agg(F.max(F.col(asked).isNotNull()).alias("_asked"), *[F.sum(v).alias(v) for v in values]).select(
+        key, chunk, "_asked", *[F.sum(v).over(earlier_chunks).alias(f"_before_{v}") for v in values]).where("_asked").drop("_asked")
     summed = base.select(*others, chunk, *[F.sum(v).over(same_chunk).alias(v) for v in values])
     zero = F.lit(0)
-    return summed.join(chunks, [key, chunk], "left").select(
+    return summed.where(F.col(asked).isNotNull()).join(chunks, [key, chunk], "left").select(
         *others, *[(F.coalesce(v, zero) + F.coalesce(f"_before_{v}", zero)).alias(v) for v in values])
 
 

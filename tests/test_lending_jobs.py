@@ -1,5 +1,6 @@
 """Borrower rings, channel fraud shares, intake scores and loan versions by brute force."""
 
+import datetime
 import json
 import math
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendcraft.functions import scoring, timeutil
 from lendcraft.operators import fraud as fraud_rules
+from lendcraft.operators import repayment
 from lendcraft.plans import credit_risk, fraud, lake
 from lendcraft.schemas import FEATURES, INTAKE_TEXT_COLUMNS
 from lendcraft.sources import merge, tables
@@ -144,3 +146,28 @@ def test_tuning_keeps_the_best_penalty(spark, root, tmp_path):
     error = 1 / (1 + np.exp(-(saved["intercept"] + x @ w))) - y
     gradient = ((x - x.mean(0)) * error[:, None]).mean(0) / x.std(0) + best.penalty * w * x.std(0)
     assert abs(error.mean()) < 1e-6 and np.abs(gradient).max() < 1e-6
+
+
+def test_known_history_with_missing_and_equal_times(spark):
+    day = lambda d, hour=0: datetime.datetime(2024, 1, d, hour, tzinfo=datetime.UTC)
+    applications = spark.createDataFrame(
+        [(1, 7, day(1)), (2, 7, day(5)), (3, 7, day(9)), (4, 7, None), (5, 8, day(9)), (6, 9, day(9))],
+        "Application_Key long, Borrower_ID long, Submitted_At timestamp")
+    repayments = spark.createDataFrame(
+        [(1, "paid", 10, day(2)), (1, " Missed", None, day(5)), (1, None, 5, day(9, 1)), (2, "paid", 100, day(1, 1)), (2, "missed", 1000, day(8)),
+         (5, "paid", 7, None), (None, "paid", 1, day(1)), (99, "paid", 1, day(1))],
+        "Application_Key long, status string, amount_paid int, posted_at timestamp")
+    found = {r[0]: tuple(r)[1:] for r in repayment.known_history(applications, repayments).collect()}
+    assert found == {
+        1: (7, 0, 0, 0), 2: (7, 1, 0, 10), 3: (7, 4, 2, 1110), 4: (7, 0, 0, 0),
+        # a repayment without a time comes before all others
+        5: (8, 1, 0, 7), 6: (9, 0, 0, 0)}
+
+
+def test_credit_history_reads_repayments_once(spark, root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = credit_risk.application_credit_history(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet [payment_id") == 1
