fraud_patterns: join applications and borrowers once

Symptom: the job shuffled 174 MB and read back 187 MB over 10 MB of input.
Evidence: the joined traits are counted four times (all rows, single values, fraud share, combinations), and the tables were deduplicated and joined again for each job.
Fix: the joined traits are written to the run's folder once and counted from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 350 s, shuffle 0.67 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 142 -> 108 MB; at 6 GB of input CPU 748 -> 550 s, shuffle 3.82 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 279 -> 243 MB; with hot keys, at 1 GB of input CPU 342 -> 328 s, shuffle 0.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 142 -> 108 MB.

@@ -244,6 +244,7 @@ def fraud_patterns(spark: SparkSession, root: str) -> DataFrame:
     borrowers = tables.read_distinct(spark, root, "borrowers", ["Borrower_ID", "Customer_Segment", "City"])
     rows = flagged.join(borrowers, "Borrower_ID", "left").select(
         (F.col("Fraud_Flag") == fraud.FRAUD).alias("is_fraud"), *(F.lower(F.trim(F.col(t).cast("string"))).alias(t) for t in PATTERN_TRAITS))
+    rows = publish.publish_parquet(rows, f"{publish.output_folder(spark, 'fraud_patterns', None)}/traits")
     overall = rows.agg(F.avg(F.col("is_fraud").cast("double")).alias("overall"))
     return common_patterns(rows, PATTERN_TRAITS, "is_fraud").crossJoin(F.broadcast(overall)).select(
         "pattern", F.col("rows").alias("applications"), F.col("hits").alias("frauds"),

@@ -92,3 +92,9 @@ def test_patterns_equal_brute_force(spark, odd_root):
     assert set(found) == set(expected) and len(found) > 500
     for pattern, values in expected.items():
         assert found[pattern] == pytest.approx(values)
+
+
+def test_patterns_join_borrowers_once(spark, odd_root):
+    # what the patterns are counted from is written once, not joined again for each count
+    plan = fraud.fraud_patterns(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Borrower_ID" not in plan
