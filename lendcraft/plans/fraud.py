fraud_patterns: leave out pairs of values that are too rare

Symptom: with the tables joined once, the job still shuffled 142 MB over 10 MB of input.
Evidence: most of it were combinations of traits on their way to being summed: 612,453 rows reached the last sum, and 3,438 of them were common enough to be reported.
Fix: common pairs of values are counted first. When a value is combined, others that are rarely seen with it are blanked, since no common pattern can hold both. Traits with many values come first. The list of pairs has a bound that follows from the least share, not from the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 350 s, shuffle 0.67 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 142 -> 108 MB; at 6 GB of input CPU 748 -> 550 s, shuffle 3.82 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 279 -> 243 MB; with hot keys, at 1 GB of input CPU 342 -> 328 s, shuffle 0.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 142 -> 108 MB.

@@ -7,7 +7,9 @@ report over the message log equals one over the published alert stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcraft.functions import timeutil
@@ -209,12 +211,24 @@ def linked_borrower_rings(spark: SparkSession, root: str, out: str | None = None
     return members.join(sizes, "ring_id").join(loans, "ring_id").select("Borrower_ID", "ring_id", "borrowers", "loans")
 
 
+def _common_pairs(rows: DataFrame, traits: list[str], enough: Column) -> dict[tuple[str, str], list[Column]]:
+    """For every two traits, the pairs of values that at least ``enough`` rows have."""
+    pairs = {pair: [] for pair in combinations(traits, 2)}
+    each = F.explode(F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs)))
+    found = rows.select(each.alias("pair")).select("pair.*").where("x is not null and y is not null").groupBy("a", "b", "x", "y").agg(F.count("*").alias("n"))
+    # as with single values, their number has a bound that does not depend on the rows
+    for row in found.where(F.col("n") >= enough).collect():
+        pairs[row["a"], row["b"]].append(F.struct(F.lit(row["x"]), F.lit(row["y"])))
+    return pairs
+
+
 def common_patterns(rows: DataFrame, traits: list[str], hit: str, min_share: float = 0.01) -> DataFrame:
     """Every combination of trait values that at least ``min_share`` of all rows have, with its rows and hits.
 
-    A combination is never more common than each of its values, so rarer values are
-    blanked before any are combined. Rows with equal traits left are then counted as one, and all
-    subsets of their traits are summed from these counts. NULL values are no traits.
+    A combination is never more common than each of its values or pairs of values. Rarer values are
+    blanked before any are combined, and a value is blanked beside one that it is rarely seen with.
+    Rows with equal traits left are then counted as one, and all subsets of their traits are summed
+    from these counts. NULL values are no traits. ``rows`` is read several times.
     """
     total = rows.count()
     enough = F.lit(min_share) * total - 1e-9
@@ -225,10 +239,15 @@ def common_patterns(rows: DataFrame, traits: list[str], hit: str, min_share: flo
         common[row["trait"]].append(row["value"])
     kept = rows.select(hit, *(F.when(F.col(t).isin(common[t]), F.col(t)).alias(t) for t in traits))
     counted = kept.groupBy(*traits).agg(F.count("*").alias("rows"), F.count_if(hit).alias("hits"))
-    for trait in traits:
+    # A trait with many values leaves fewest others beside each of them, so it is combined first.
+    order = sorted(traits, key=lambda t: -len(common[t]))
+    together = _common_pairs(kept, order, enough)
+    for i, trait in enumerate(order):
         # with and without the trait; halves that coincide are added up before the next one
-        both = F.explode(F.when(F.col(trait).isNull(), F.array(F.col(trait))).otherwise(F.array(F.col(trait), F.lit(None))))
-        counted = counted.withColumn(trait, both).groupBy(*traits).agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
+        both = counted.withColumn("with", F.explode(F.array(F.lit(True), F.lit(False)))).where(F.col(trait).isNotNull() | ~F.col("with"))
+        fits = {t: F.struct(trait, t).isin(together[trait, t]) for t in order[i + 1 :]}
+        counted = both.withColumns({trait: F.when(F.col("with"), F.col(trait))} | {
+            t: F.when(~F.col("with") | fits[t], F.col(t)) for t in fits}).groupBy(*traits).agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
     pattern = F.array_join(F.array(*(F.concat(F.lit(f"{t}="), F.col(t)) for t in traits)), ";")
     return counted.where(F.col("rows") >= enough).select(pattern.alias("pattern"), "rows", "hits").where("pattern != ''")
 

@@ -94,6 +94,25 @@ def test_patterns_equal_brute_force(spark, odd_root):
         assert found[pattern] == pytest.approx(values)
 
 
+def test_patterns_of_missing_and_rarely_paired_values(spark):
+    # b and c are common with every a, but some of their pairs are not
+    values = [("x" if i % 2 else "y", str(i % 3) if i % 7 else None, str((i % 3 + (i % 11 == 0)) % 3), None, i % 5 == 0) for i in range(120)]
+    rows = spark.createDataFrame(values, "a string, b string, c string, d string, bad boolean")
+    found = {r.pattern: (r.rows, r.hits) for r in fraud.common_patterns(rows, ["a", "b", "c", "d"], "bad", 0.1).collect()}
+    counts, hits = Counter(), Counter()
+    for *traits, bad in values:
+        held = [f"{t}={v}" for t, v in zip("abcd", traits, strict=True) if v is not None]
+        for size in range(1, len(held) + 1):
+            for pattern in itertools.combinations(held, size):
+                counts[";".join(pattern)] += 1
+                hits[";".join(pattern)] += bad
+    assert found == {p: (n, hits[p]) for p, n in counts.items() if n >= 12}
+    assert len(found) < len(counts)
+    pairs = fraud._common_pairs(rows, ["a", "b", "c"], F.lit(12))
+    assert sum(map(len, pairs.values())) == sum(p.count(";") == 1 for p in found)
+    assert fraud.common_patterns(rows.limit(0), ["a", "b", "c", "d"], "bad").isEmpty()
+
+
 def test_patterns_join_borrowers_once(spark, odd_root):
     # what the patterns are counted from is written once, not joined again for each count
     plan = fraud.fraud_patterns(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
