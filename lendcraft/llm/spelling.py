@@ -29,9 +29,6 @@ TILE, PART = 128, 4096
 #: Distinct words counted in a task before their counts are passed on.
 HELD_WORDS = 1 << 18
 
-#: A word after lower-casing: a maximal run of Latin letters up to U+00FF.
-LETTERS = re.compile("[a-zÀ-ÿ]+")
-
 
 def lower_ascii(text: str) -> str:
     """The text with A-Z lower-cased and all other letters as they are."""
@@ -44,20 +41,23 @@ def count_words(docs: DataFrame, text_column: str = "text", min_letters: int = 6
     A word is a maximal run of A-Z, a-z and U+00C0 to U+00FF, with A-Z lower-cased.
     Returns ``word`` and ``n``. NULL and empty texts have no words. Each task adds
     up its own words before they are shuffled, so a frequent word costs little.
+    Shorter words are passed over while a text is read and never counted.
     """
+    long_words = re.compile(f"[a-zÀ-ÿ]{{{max(min_letters, 1)},}}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         rows = lambda: pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
         for batch in batches:
             for text in batch.column("text"):
-                found.update(LETTERS.findall(lower_ascii(text.as_py() or "")))
+                found.update(long_words.findall(lower_ascii(text.as_py() or "")))
                 if len(found) > HELD_WORDS:
                     yield rows()
                     found.clear()
         yield rows()
 
     counts = docs.select(F.col(text_column).alias("text")).mapInArrow(count, "word string, n long")
-    return counts.where(F.length("word") >= min_letters).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def _meeting_keys(words: DataFrame) -> DataFrame:

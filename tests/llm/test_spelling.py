@@ -68,6 +68,16 @@ def test_words_of_texts(spark, documents):
     assert counts == {"straße": 5, "été": 2, "a" * 200_000: 2}
 
 
+def test_short_words_are_left_out_while_reading(spark, documents):
+    texts = ["abcde abcdef ABCDEFG", "abcdé-abcdéf1abcdefg", "abcde", None, ""]
+    counts = count_words(documents(texts), min_count=1)
+    assert {r.word: r.n for r in counts.collect()} == {"abcdef": 1, "abcdefg": 2, "abcdéf": 1}
+    # no shorter word reaches the aggregation, so none has to be filtered out before it
+    assert "length(word" not in counts._jdf.queryExecution().executedPlan().toString()
+    every = {r.word: r.n for r in count_words(documents(["a bb, a"]), min_letters=0, min_count=1).collect()}
+    assert every == {"a": 2, "bb": 1}
+
+
 def test_only_words_that_meet_are_compared():
     # 300 meetings of two words and one of 300
     meeting = np.r_[np.repeat(np.arange(300), 2), np.full(300, 300)]
